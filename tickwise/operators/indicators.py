@@ -114,11 +114,23 @@ def with_sharpe(
     )
 
 
-def with_drawdown(df: DataFrame, price: str = "close", key: str | list[str] = "ticker", order: str = "date") -> DataFrame:
-    """``max_drawdown = (close - peak) / peak * 100``, peak the running max close."""
+def with_drawdown(
+    df: DataFrame,
+    price: str = "close",
+    key: str | list[str] = "ticker",
+    order: str = "date",
+    prior_peak: str | None = None,
+) -> DataFrame:
+    """``max_drawdown = (close - peak) / peak * 100``, peak the running max close.
+
+    ``prior_peak`` names a column holding the peak of earlier rows that are
+    not in ``df`` (used when only the tail of a series is recomputed).
+    """
     peak = F.max(price).over(
         series_window(key, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    if prior_peak is not None:
+        peak = F.greatest(peak, F.col(prior_peak))
     return df.withColumn("max_drawdown", safe_divide(F.col(price) - peak, peak) * F.lit(100.0))
 
 
@@ -147,7 +159,9 @@ def with_rsi_zone(df: DataFrame, overbought: float = config.RSI_OVERBOUGHT, over
     return df.withColumn("zone", rsi_zone_expr("rsi", overbought, oversold))
 
 
-def kpi_table(bars: DataFrame, key: str | list[str] = "ticker", order: str = "date") -> DataFrame:
+def kpi_table(
+    bars: DataFrame, key: str | list[str] = "ticker", order: str = "date", prior_peak: str | None = None
+) -> DataFrame:
     """Bars with the seven indicator columns appended, in the published order.
 
     One hash shuffle by ticker and one sort by date feed two Window layers:
@@ -158,8 +172,8 @@ def kpi_table(bars: DataFrame, key: str | list[str] = "ticker", order: str = "da
         .transform(with_moving_averages, key=key, order=order)
         .transform(with_volatility, key=key, order=order)
         .transform(with_sharpe, key=key, order=order)
-        .transform(with_drawdown, key=key, order=order)
+        .transform(with_drawdown, key=key, order=order, prior_peak=prior_peak)
         .transform(with_rsi, key=key, order=order)
     )
-    base = [c for c in bars.columns if c not in KPI_COLUMNS]
+    base = [c for c in bars.columns if c not in KPI_COLUMNS and c != prior_peak]
     return out.select(*base, *KPI_COLUMNS)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.plans import correlations, indicators, quality, refresh, traffic, views
+from tickwise.plans import correlations, incremental, indicators, quality, refresh, traffic, views
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -71,4 +71,7 @@ JOBS: dict[str, Job] = {
     "publish_tables": refresh.publish_tables,
     "full_refresh": refresh.full_refresh,
     "dashboard_snapshot_history": refresh.dashboard_snapshot_history,
+    # upserts and incremental refresh
+    "upsert_bars": incremental.upsert_bars,
+    "incremental_refresh": incremental.incremental_refresh,
 }
