@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.plans import correlations, incremental, indicators, quality, refresh, traffic, views
+from tickwise.plans import correlations, incremental, indicators, quality, refresh, streams, traffic, views
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -74,4 +74,12 @@ JOBS: dict[str, Job] = {
     # upserts and incremental refresh
     "upsert_bars": incremental.upsert_bars,
     "incremental_refresh": incremental.incremental_refresh,
+    # streaming
+    "stream_upsert_bars": streams.stream_upsert_bars,
+    "stream_kpis": streams.stream_kpis,
+    "stream_latest_snapshot": streams.stream_latest_snapshot,
+    "stream_rsi_alerts": streams.stream_rsi_alerts,
+    "stream_late_bar_filter": streams.stream_late_bar_filter,
+    "stream_validate_bars": streams.stream_validate_bars,
+    "stream_request_counts": streams.stream_request_counts,
 }
