@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.plans import correlations, incremental, indicators, quality, refresh, streams, traffic, views
+from tickwise.plans import analytics, correlations, incremental, indicators, quality, refresh, streams, traffic, views
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -74,6 +74,11 @@ JOBS: dict[str, Job] = {
     # upserts and incremental refresh
     "upsert_bars": incremental.upsert_bars,
     "incremental_refresh": incremental.incremental_refresh,
+    # approximate and model-based reports
+    "approx_return_quantiles": analytics.approx_return_quantiles,
+    "approx_correlation_screen": analytics.approx_correlation_screen,
+    "return_factors": analytics.return_factors,
+    "risk_clusters": analytics.risk_clusters,
     # streaming
     "stream_upsert_bars": streams.stream_upsert_bars,
     "stream_kpis": streams.stream_kpis,
