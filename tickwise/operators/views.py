@@ -34,10 +34,15 @@ def risk_series(kpis: DataFrame, ticker: str) -> DataFrame:
 
 
 def latest_rows(kpis: DataFrame, key: str | list[str] = "ticker") -> DataFrame:
-    """Each series' row with the latest date."""
+    """Each series' row with the latest date.
+
+    The last row is the one without a successor in the series' own
+    ``(key, date)`` order, so this reuses the sort of the indicator windows
+    instead of sorting again by descending date. Dates are unique per key.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(F.col("date").desc())
-    return kpis.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    w = Window.partitionBy(*keys).orderBy("date")
+    return kpis.withColumn("_next", F.lead("date").over(w)).where(F.col("_next").isNull()).drop("_next")
 
 
 def latest_snapshot(kpis: DataFrame) -> DataFrame:

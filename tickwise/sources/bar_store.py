@@ -59,9 +59,14 @@ def partition_filter(parts: list[tuple[int, int]]) -> F.Column:
 
 
 def overwrite_partitions(df: DataFrame, path: str) -> None:
-    """Replaces the ``(year, bucket)`` partitions present in ``df``, nothing else."""
+    """Replaces the ``(year, bucket)`` partitions present in ``df``, nothing else.
+
+    Rows are first shuffled by partition, so each partition folder gets its
+    files from one task instead of one small file from every task.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(*PARTITION_COLUMNS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
@@ -99,13 +104,17 @@ class BarStore:
         return self.read().select(*[f.name for f in STORED_BAR_SCHEMA.fields])
 
     def merge(self, deliveries: DataFrame) -> DataFrame:
-        """Upserts delivered rows; returns the incoming keys, one row per
-        ``(ticker, date)``, as a checkpointed DataFrame.
+        """Upserts delivered rows; returns the incoming rows, one per
+        ``(ticker, date)`` (cached; the caller may ``unpersist`` it).
 
         ``deliveries`` has the bar columns plus ``landed_at`` and ``source_file``.
+        The incoming rows derive from landed files that never change, so they
+        are cached rather than checkpointed (a lost block is recomputed); the
+        merged partitions read the store they replace, so they are
+        checkpointed before the write.
         """
         ensure_checkpoint_dir(self.spark)
-        incoming = with_partition(latest_deliveries(deliveries, keep_delivery=True), self.buckets).checkpoint()
+        incoming = with_partition(latest_deliveries(deliveries, keep_delivery=True), self.buckets).cache()
         parts = [(r["year"], r["bucket"]) for r in incoming.select("year", "bucket").distinct().collect()]
         if not parts:
             return incoming

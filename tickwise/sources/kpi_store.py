@@ -54,9 +54,10 @@ class KpiStore:
         """
         ensure_checkpoint_dir(self.spark)
         cols = [f.name for f in KPI_SCHEMA.fields]
-        fresh = with_partition(recomputed.select(*cols), self.buckets).checkpoint()
+        fresh = with_partition(recomputed.select(*cols), self.buckets).cache()
         parts = [(r["year"], r["bucket"]) for r in fresh.select("year", "bucket").distinct().collect()]
         if not parts:
+            fresh.unpersist()
             return
         old = self.read().where(partition_filter(parts))
         c = changes.select(F.col("ticker").alias("_t"), "from_date")
@@ -64,3 +65,4 @@ class KpiStore:
             c, (old["ticker"] == c["_t"]) & (old["date"] >= c["from_date"]), "left_anti"
         ).select(*cols, *PARTITION_COLUMNS)
         overwrite_partitions(kept.unionByName(fresh).checkpoint(), self.path)
+        fresh.unpersist()

@@ -85,7 +85,10 @@ def stream_upsert_bars(spark: SparkSession, feed_path: str, root: str, files_per
     """Keeps the stored bars table current from the landed-file stream."""
     ensure_checkpoint_dir(spark)
     store = BarStore(spark, f"{root}/bars")
-    _run(feed_stream(spark, feed_path, files_per_batch), f"{root}/_stream", lambda df, _: store.merge(feed_deliveries(df)))
+    def batch(df: DataFrame, _):
+        store.merge(feed_deliveries(df)).unpersist()
+
+    _run(feed_stream(spark, feed_path, files_per_batch), f"{root}/_stream", batch)
     return store.bars()
 
 
@@ -153,7 +156,7 @@ def stream_rsi_alerts(spark: SparkSession, feed_path: str, root: str, files_per_
 
     def batch(df: DataFrame, _):
         incoming = bars.merge(feed_deliveries(df))
-        changes = incoming.groupBy("ticker").agg(F.min("date").alias("from_date")).checkpoint()
+        changes = incoming.groupBy("ticker").agg(F.min("date").alias("from_date")).cache()
         kpis.replace_tails(recompute_tail(bars.bars(), changes), changes)
         series = kpis.kpis().join(changes, "ticker", "left_semi")
         fresh = (
@@ -168,6 +171,8 @@ def stream_rsi_alerts(spark: SparkSession, feed_path: str, root: str, files_per_
             return old.join(c, (old["ticker"] == c["_t"]) & (old["date"] >= c["from_date"]), "left_anti")
 
         alerts.replace(changes, fresh, keep)
+        changes.unpersist()
+        incoming.unpersist()
 
     _run(feed_stream(spark, feed_path, files_per_batch), f"{root}/_stream", batch)
     return alerts.rows()
@@ -188,7 +193,7 @@ def stream_late_bar_filter(
 
     def batch(df: DataFrame, batch_id: int):
         tagged = df.withColumn("_on_time", on_time).cache()
-        store.merge(feed_deliveries(tagged.where("_on_time")))
+        store.merge(feed_deliveries(tagged.where("_on_time"))).unpersist()
         (
             tagged.where(~F.col("_on_time"))
             .agg(F.count(F.lit(1)).alias("late_rows"))
