@@ -57,19 +57,29 @@ def duplicate_deliveries(feed: DataFrame) -> DataFrame:
 def bar_revisions(deliveries: DataFrame) -> DataFrame:
     """Bars whose close differs across deliveries: first and final value.
 
-    ``deliveries`` is the landed feed in bar form (NaN already NULL).
+    ``deliveries`` is the landed feed in bar form (NaN already NULL). A file
+    holds at most one bar per ticker and date, so rows equal in
+    ``(ticker, date, source_file)`` are copies; the first aggregate keeps one
+    per file, the second compares the files of each bar. A bar has more than
+    one distinct close when its smallest and largest closes differ, or when
+    NULL and non-NULL closes mix, so no distinct count is needed. Both
+    aggregates combine map-side before their shuffles.
     """
-    per_file = deliveries.select("ticker", "date", "landed_at", "source_file", "close").distinct()
+    per_file = deliveries.groupBy("ticker", "date", "source_file").agg(
+        F.max(F.struct("landed_at", "close")).alias("_f")
+    ).select("ticker", "date", "source_file", F.col("_f.landed_at").alias("landed_at"), F.col("_f.close").alias("close"))
+    revised = (F.col("_lo") < F.col("_hi")) | ((F.col("_with_close") > 0) & (F.col("_with_close") < F.col("deliveries")))
     return (
         per_file.groupBy("ticker", "date")
         .agg(
-            F.countDistinct("source_file").alias("deliveries"),
-            F.countDistinct("close").alias("_values"),
-            F.max(F.col("close").isNull().cast("int")).alias("_has_null"),
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count("close").alias("_with_close"),
+            F.min("close").alias("_lo"),
+            F.max("close").alias("_hi"),
             F.min(F.struct("landed_at", "source_file", "close")).alias("_first"),
             F.max(F.struct("landed_at", "source_file", "close")).alias("_last"),
         )
-        .where(F.col("_values") + F.col("_has_null") > 1)
+        .where(revised)
         .select(
             "ticker",
             "date",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions import utc_date
+from tickwise.operators.indicators import kpi_table
 
 
 def with_day(requests: DataFrame) -> DataFrame:
@@ -73,27 +74,39 @@ def request_heavy_hitters(requests: DataFrame, min_share: float = 0.01) -> DataF
     return counts.where(F.col("requests") >= F.lit(min_share * total))
 
 
-def as_of_lookup(kpis: DataFrame, last_day) -> DataFrame:
+def as_of_lookup(kpis: DataFrame, first_day, last_day) -> DataFrame:
     """Maps each (ticker, day) to the ticker's latest indicator row before it.
 
-    An indicator row dated ``d`` answers request days ``d+1`` up to the next
+    An indicator row dated ``d`` answers the days after ``d`` up to the next
     row's date (or ``last_day`` for the ticker's last row). Expanding the rows
-    to the days they answer turns the as-of lookup into an equi-join on
-    ``(ticker, day)``; the expanded table is about one row per calendar day
-    of each ticker's span.
+    to the days they answer within ``[first_day, last_day]`` turns the as-of
+    lookup into an equi-join on ``(ticker, day)``; the expanded table holds
+    at most one row per ticker and day of that span.
     """
     w = Window.partitionBy("ticker").orderBy("date")
-    nxt = F.coalesce(F.lead("date").over(w), F.greatest(F.lit(last_day).cast("date"), F.date_add("date", 1)))
-    ranged = kpis.withColumn("_until", nxt)
-    return ranged.withColumn("day", F.explode(F.sequence(F.date_add("date", 1), F.col("_until")))).drop("_until")
+    lo, hi = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    start = F.greatest(F.date_add("date", 1), lo)
+    until = F.least(F.coalesce(F.lead("date").over(w), hi), hi)
+    ranged = kpis.withColumn("_from", start).withColumn("_until", until).where(F.col("_from") <= F.col("_until"))
+    return ranged.withColumn("day", F.explode(F.sequence("_from", "_until"))).drop("_from", "_until")
 
 
-def request_snapshot(requests: DataFrame, kpis: DataFrame) -> DataFrame:
-    """For each request naming a ticker, its indicators as of the day before."""
+def request_snapshot(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """For each request naming a ticker, its indicators as of the day before.
+
+    A ticker's indicators depend on its own bars only, so they are computed
+    for requested tickers alone (a semi join on the distinct requested
+    tickers, applied to the bars before the windows), then expanded over the
+    days the requests span.
+    """
     named = with_day(requests).where(F.col("ticker").isNotNull())
-    last_day = named.agg(F.max("day")).first()[0]
+    span = named.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     cols = ["date", "close", "daily_return", "sharpe_ratio", "volatility_30d", "max_drawdown"]
-    if last_day is None:
-        return named.select("request_id", "ticker", *[F.lit(None).cast("date" if c == "date" else "double").alias(c) for c in cols])
-    lookup = as_of_lookup(kpis.select("ticker", *cols), last_day)
+    if span["hi"] is None:
+        return named.select(
+            "request_id", "ticker", *[F.lit(None).cast("date" if c == "date" else "double").alias(c) for c in cols]
+        )
+    requested = bars.join(named.select("ticker").distinct(), "ticker", "left_semi")
+    wanted = kpi_table(requested).select("ticker", *cols)
+    lookup = as_of_lookup(wanted, span["lo"], span["hi"])
     return named.join(lookup, ["ticker", "day"], "left").select("request_id", "ticker", *cols)

@@ -27,7 +27,7 @@ def unknown_ticker_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's ticker indicators as known before the request's day."""
     inp = Inputs(spark, data_dir)
-    return t.request_snapshot(inp.requests, inp.kpis)
+    return t.request_snapshot(inp.requests, inp.bars)
 
 
 def approx_distinct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
