@@ -20,6 +20,8 @@ JOBS: dict[str, Job] = {
     "rsi": indicators.rsi,
     "rsi_zone": indicators.rsi_zone,
     "kpi_table": indicators.kpi_table,
+    "rolling_beta": indicators.rolling_beta,
+    "volume_spikes": indicators.volume_spikes,
     # dashboard views
     "ticker_history": views.ticker_history,
     "price_trend_series": views.price_trend_series,

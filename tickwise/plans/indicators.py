@@ -70,3 +70,17 @@ def rsi_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars of all tickers with the seven indicator columns."""
     return Inputs(spark, data_dir).kpis
+
+
+def rolling_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-row beta of each ticker's daily returns against the benchmark index."""
+    from tickwise.operators.signals import rolling_beta as beta
+
+    return beta(Inputs(spark, data_dir).bars)
+
+
+def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which volume reaches three times the median of the previous 30 rows."""
+    from tickwise.operators.signals import volume_spikes as spikes
+
+    return spikes(Inputs(spark, data_dir).bars)
