@@ -88,7 +88,11 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_coverage(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Bars per tracked ticker in the lookback window, index rows included."""
     inp = Inputs(spark, data_dir)
-    return q.watchlist_coverage(inp.bars_and_index, inp.watchlist, as_of)
+    days = config.LOOKBACK_DAYS
+    combined = b.bars_over_index_rows(
+        b.lookback_filter(inp.bars, as_of, days), b.lookback_filter(inp.index_rows, as_of, days), inp.index_tickers
+    )
+    return q.watchlist_coverage(combined, inp.watchlist, as_of, days)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,9 +36,16 @@ COUNT_SCHEMA = T.StructType(
 
 
 def raw_bars(inp: Inputs, as_of=config.DEFAULT_AS_OF, days: int = config.LOOKBACK_DAYS) -> DataFrame:
-    """Tracked tickers' bars (feed first, index frames for missing keys) in the lookback."""
-    tracked = b.universe_filter(inp.bars_and_index, inp.watchlist)
-    return b.lookback_filter(tracked, as_of, days).select(*b.BAR_COLUMNS)
+    """Tracked tickers' bars (feed first, index frames for missing keys) in the lookback.
+
+    The lookback is applied to both sources before they are combined, so
+    every feed scan, the one that decides which index rows the feed already
+    covers included, reads only the window's dates.
+    """
+    feed_bars = b.lookback_filter(inp.bars, as_of, days)
+    index_bars = b.lookback_filter(inp.index_rows, as_of, days)
+    combined = b.bars_over_index_rows(feed_bars, index_bars, inp.index_tickers)
+    return b.universe_filter(combined, inp.watchlist).select(*b.BAR_COLUMNS)
 
 
 def _as_of_tag(as_of) -> str:
@@ -124,7 +131,13 @@ def dashboard_snapshot_history(
     """
     as_of_dates = as_of_dates or month_starts(2025)
     inp = Inputs(spark, data_dir)
-    tracked = b.universe_filter(inp.bars_and_index, inp.watchlist).select(*b.BAR_COLUMNS)
+    # All windows together span [earliest as_of - days, latest as_of).
+    first, last = min(as_of_dates), max(as_of_dates)
+    span = days + (last - first).days
+    feed_bars = b.lookback_filter(inp.bars, last, span)
+    index_bars = b.lookback_filter(inp.index_rows, last, span)
+    combined = b.bars_over_index_rows(feed_bars, index_bars, inp.index_tickers)
+    tracked = b.universe_filter(combined, inp.watchlist).select(*b.BAR_COLUMNS)
     refreshes = F.array(*[F.lit(d) for d in as_of_dates])
     copies = tracked.withColumn(
         "as_of",
