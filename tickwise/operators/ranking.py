@@ -17,8 +17,14 @@ from tickwise.session import ensure_checkpoint_dir
 
 
 def ordinal(df: DataFrame, order: list[Column], name: str = "rank", start: int = 1) -> DataFrame:
-    """``df`` with ``name`` = position of each row in ``order`` (from ``start``)."""
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    """``df`` with ``name`` = position of each row in ``order`` (from ``start``).
+
+    The range-partitioned rows are checkpointed once, so the partition sizes
+    and the numbering inside partitions come from the same materialized
+    partitioning (and ``df`` is computed once).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
@@ -44,9 +50,8 @@ def ordered_pairs(items: DataFrame, key: str, order: str) -> DataFrame:
     K(K-1)/2 output rows, spread over the cluster, with no nested-loop join.
     Returns ``<key>1, <order>1, <key>2, <order>2``.
     """
-    ensure_checkpoint_dir(items.sparkSession)
     k = items.select(key, order).distinct()
-    idx = ordinal(k, [F.col(order).asc(), F.col(key).asc()], name="_i", start=0).checkpoint()
+    idx = ordinal(k, [F.col(order).asc(), F.col(key).asc()], name="_i", start=0)
     last = idx.count() - 1
     left = idx.where(F.col("_i") < F.lit(last)).select(
         F.col(key).alias(f"{key}1"),
