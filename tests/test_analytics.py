@@ -27,7 +27,7 @@ def panel(spark, closes_by_ticker):
 
 
 def made_up_prices(seed=7, days=300):
-    """Made-up price paths for the test: three that share one driver, one that
+    """Made-up price paths for the test: three that share one common factor, one that
     follows it loosely, two independent ones and a flat one."""
     rng = np.random.default_rng(seed)
     common = rng.normal(0, 1, days)

@@ -13,7 +13,6 @@ from tickwise.plans.incremental import landing_bounds
 from tickwise.sources import read_feed, read_view_requests, table_path
 from tickwise.streaming import jobs
 
-ROUNDS = 2
 
 
 def split_by_landing(spark, df, column, parts, folder):
@@ -45,7 +44,7 @@ def con(sf001):
     return duck(sf001)
 
 
-def run_in_two_rounds(spark, sf001, job, table="bar_feed", column="landed_at"):
+def run_with_restart(spark, sf001, job, table="bar_feed", column="landed_at"):
     scratch = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
@@ -72,14 +71,14 @@ def run_in_two_rounds(spark, sf001, job, table="bar_feed", column="landed_at"):
 def test_feed_stream_matches_batch(spark, sf001, con, name):
     job = getattr(jobs, name)
     if name in ("stream_validate_bars",):
-        df = run_in_two_rounds(spark, sf001, lambda s, p, r: job(s, p, r))
+        df = run_with_restart(spark, sf001, lambda s, p, r: job(s, p, r))
     else:
-        df = run_in_two_rounds(spark, sf001, lambda s, p, r: job(s, p, r, files_per_batch=1))
+        df = run_with_restart(spark, sf001, lambda s, p, r: job(s, p, r, files_per_batch=1))
     assert_same_rows(rows_of_spark(df), rows_of_duck(con, sql.load(name), df.columns))
 
 
 def test_request_stream_matches_batch(spark, sf001, con):
-    df = run_in_two_rounds(
+    df = run_with_restart(
         spark, sf001, lambda s, p, r: jobs.stream_request_counts(s, p, r, files_per_batch=1), "view_requests", "requested_at"
     )
     assert_same_rows(rows_of_spark(df), rows_of_duck(con, sql.load("stream_request_counts"), df.columns))
