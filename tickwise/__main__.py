@@ -19,7 +19,7 @@ def main() -> None:
     parser.add_argument("data_dir", help="folder holding bar_feed.parquet, index_frames.parquet, ...")
     parser.add_argument("out_dir", nargs="?", help="write the result here as Parquet")
     args = parser.parse_args()
-    spark = SparkSession.builder.appName(f"tickwise-{args.name}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tickwise-{args.name}").config("spark.ui.enabled", "false").getOrCreate()
     df = JOBS[args.name](spark, args.data_dir)
     if args.out_dir:
         df.write.mode("overwrite").parquet(args.out_dir)
