@@ -142,6 +142,22 @@ def rsi_expr(gain_mean: Column, loss_mean: Column) -> Column:
     )
 
 
+def gain_expr(r: Column) -> Column:
+    """The return when positive, else 0 (NULL gives 0)."""
+    return F.when(r > 0, r).otherwise(F.lit(0.0))
+
+
+def loss_expr(r: Column) -> Column:
+    """The return's magnitude when negative, else 0 (NULL gives 0)."""
+    return F.when(r < 0, -r).otherwise(F.lit(0.0))
+
+
+def with_gain_loss(df: DataFrame) -> DataFrame:
+    """``gain`` and ``loss`` columns from ``daily_return``."""
+    r = F.col("daily_return")
+    return df.withColumns({"gain": gain_expr(r), "loss": loss_expr(r)})
+
+
 def with_rsi(df: DataFrame, rows: int = config.RSI_ROWS, key: str | list[str] = "ticker", order: str = "date") -> DataFrame:
     """``rsi`` from the simple means of gains and losses over the window.
 
@@ -149,8 +165,7 @@ def with_rsi(df: DataFrame, rows: int = config.RSI_ROWS, key: str | list[str] =
     and a NULL return counts as 0 for both.
     """
     r = F.col("daily_return")
-    gain = F.when(r > 0, r).otherwise(F.lit(0.0))
-    loss = F.when(r < 0, -r).otherwise(F.lit(0.0))
+    gain, loss = gain_expr(r), loss_expr(r)
     w = rows_window(rows, key, order)
     return df.withColumn("rsi", rsi_expr(F.avg(gain).over(w), F.avg(loss).over(w)))
 

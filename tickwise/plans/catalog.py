@@ -21,6 +21,7 @@ JOBS: dict[str, Job] = {
     "rsi_zone": indicators.rsi_zone,
     "kpi_table": indicators.kpi_table,
     "rolling_beta": indicators.rolling_beta,
+    "gain_loss_split": indicators.gain_loss_split,
     "volume_spikes": indicators.volume_spikes,
     # dashboard views
     "ticker_history": views.ticker_history,
@@ -73,6 +74,7 @@ JOBS: dict[str, Job] = {
     "publish_tables": refresh.publish_tables,
     "full_refresh": refresh.full_refresh,
     "dashboard_snapshot_history": refresh.dashboard_snapshot_history,
+    "scan_correlations": refresh.scan_correlations,
     # upserts and incremental refresh
     "upsert_bars": incremental.upsert_bars,
     "incremental_refresh": incremental.incremental_refresh,

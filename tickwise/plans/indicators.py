@@ -84,3 +84,13 @@ def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickwise.operators.signals import volume_spikes as spikes
 
     return spikes(Inputs(spark, data_dir).bars)
+
+
+def gain_loss_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bar's return split into the gain and loss the RSI averages."""
+    bars = Inputs(spark, data_dir).bars
+    return (
+        bars.transform(ind.with_daily_return)
+        .transform(ind.with_gain_loss)
+        .select("ticker", "date", "daily_return", "gain", "loss")
+    )

@@ -29,6 +29,7 @@ from tickwise.operators.indicators import kpi_table
 from tickwise.plans.inputs import Inputs
 from tickwise.session import job_dir
 from tickwise.sources import BAR_SCHEMA, publish_tables as _publish, read_layer, read_watchlist, write_layer
+from tickwise.sources.layers import read_table
 
 COUNT_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
@@ -150,3 +151,13 @@ def dashboard_snapshot_history(
     )
     kpis = kpi_table(copies, key=["as_of", "ticker"])
     return v.latest_rows(kpis, ["as_of", "ticker"]).select("as_of", *v.SNAPSHOT_COLUMNS)
+
+
+def scan_correlations(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """The published ``correlations`` table, whole, after a loading run.
+
+    Runs the loading job (extract, transform, publish) and reads the table
+    back through the catalog, as the dashboard's correlation page does.
+    """
+    publish_tables(spark, data_dir, as_of)
+    return read_table(spark, "correlations")

@@ -56,6 +56,19 @@ def feed_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
+def tag_ticker(df: DataFrame, ticker: str) -> DataFrame:
+    """Adds the ticker of a single-ticker vendor file as a column."""
+    return df.withColumn("ticker", F.lit(ticker))
+
+
+def ticker_from_path(path: str | F.Column = "source_file") -> F.Column:
+    """Ticker named by a landed file's folder (``.../<TICKER>/<file>``), for
+    vendor files that carry no symbol column; use with
+    ``F.col("_metadata.file_path")`` when reading such files."""
+    c = F.col(path) if isinstance(path, str) else path
+    return F.regexp_extract(c, r"/([^/]+)/[^/]+$", 1)
+
+
 def ingest_bars(feed: DataFrame) -> DataFrame:
     """Every landed row as a bar, duplicates and re-deliveries all kept."""
     return feed_deliveries(feed).select(

@@ -70,3 +70,8 @@ def publish_tables(
         )
         counts[name] = int(obs.get["rows"])
     return counts
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A published table, whole, as the dashboard reads it."""
+    return spark.table(name)
