@@ -41,11 +41,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
+# Layout version of the stored state (stores, progress logs, stream
+# checkpoints); a new layout gets new folders instead of reading old ones.
+STATE_LAYOUT = "1"
+
+
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """Folder of one job's layers for one input folder.
 
     Different input folders get different job folders, so jobs over two
-    datasets in one session never replace each other's outputs.
+    datasets in one session never replace each other's outputs; a rerun
+    with the same folder resumes from (or replaces) what the last run left.
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/tickwise/{tag}/{job}"
+    return f"{checkpoint_root(spark)}/tickwise/state-v{STATE_LAYOUT}/{tag}/{job}"
