@@ -1,10 +1,17 @@
 """Recomputing indicators from the earliest changed date of each ticker.
 
 When bars of a ticker change from date ``d`` on, its indicators before ``d``
-stay valid. Rows from ``d`` on are recomputed from the stored bars of that
-ticker starting ``CONTEXT_ROWS`` rows before ``d`` (the longest rolling
-window plus the lag), with the running peak of all earlier rows carried in,
-so the result equals a full recompute.
+stay valid. Rows from ``d`` on are recomputed from the ``CONTEXT_ROWS`` rows
+before ``d`` (the longest rolling window plus the lag) and the stored bars
+from ``d`` on, with the running peak of all earlier rows carried in, so the
+result equals a full recompute.
+
+The stored indicator rows keep each row's running ``peak`` and its position
+``seq`` in the series. That lets a batch take the context rows and the
+prior peak from the stored indicators of the year before ``d`` onward, so a
+daily batch reads only recent partitions. A ticker whose context does not
+fit in that range (a long gap before ``d``, or no earlier rows found) is
+recomputed from its whole stored history instead.
 """
 
 from __future__ import annotations
@@ -19,13 +26,25 @@ from tickwise.operators.indicators import kpi_table
 # rolling window over returns (30) needs one more close for the first return.
 CONTEXT_ROWS = max(config.MA_LONG_ROWS, config.VOLATILITY_ROWS, config.RSI_ROWS) + 1
 
+BAR_COLS = ["ticker", "date", "open", "high", "low", "close", "volume"]
 
-def recompute_tail(bars: DataFrame, changes: DataFrame) -> DataFrame:
-    """Indicator rows of each changed ticker from its ``from_date`` on.
 
-    ``bars``: all stored bars (bar columns); ``changes``: ``ticker, from_date``.
-    """
-    touched = bars.join(changes, "ticker", "inner")
+def _tails(window_rows: DataFrame) -> DataFrame:
+    """Indicators over ``window_rows`` (bar columns, ``from_date``,
+    ``_prior_peak``, ``_seq_base``), kept from ``from_date`` on, with the
+    running ``peak`` and the series position ``seq``."""
+    w = Window.partitionBy("ticker").orderBy("date")
+    kpis = kpi_table(
+        window_rows.select(*BAR_COLS, "from_date", "_prior_peak", "_seq_base"),
+        prior_peak="_prior_peak",
+        peak_out="peak",
+    ).withColumn("seq", (F.col("_seq_base") + F.row_number().over(w)).cast("long"))
+    return kpis.where(F.col("date") >= F.col("from_date")).drop("from_date", "_seq_base")
+
+
+def recompute_full(bars: DataFrame, changes: DataFrame) -> DataFrame:
+    """Tails of the changed tickers from their whole stored bar history."""
+    touched = bars.select(*BAR_COLS).join(changes, "ticker", "inner")
     before = touched.where(F.col("date") < F.col("from_date"))
     newest_first = Window.partitionBy("ticker").orderBy(F.col("date").desc())
     starts = (
@@ -34,13 +53,62 @@ def recompute_tail(bars: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("ticker")
         .agg(F.min("date").alias("_start"))
     )
-    framed = touched.join(starts, "ticker", "left").withColumn(
-        "_start", F.coalesce("_start", "from_date")
+    framed = touched.join(starts, "ticker", "left").withColumn("_start", F.coalesce("_start", "from_date"))
+    earlier = framed.where(F.col("date") < F.col("_start")).groupBy("ticker").agg(
+        F.max("close").alias("_prior_peak"), F.count(F.lit(1)).alias("_seq_base")
+    )
+    rows = (
+        framed.where(F.col("date") >= F.col("_start"))
+        .join(earlier, "ticker", "left")
+        .withColumn("_seq_base", F.coalesce("_seq_base", F.lit(0)))
+    )
+    return _tails(rows)
+
+
+def recompute_tail(bars: DataFrame, kpis: DataFrame, changes: DataFrame) -> DataFrame:
+    """Indicator rows of each changed ticker from its ``from_date`` on.
+
+    ``bars``: stored bars (with ``year``); ``kpis``: stored indicators with
+    ``peak``, ``seq`` and ``year``; ``changes``: ``ticker, from_date``.
+
+    When every change lies in the batch's last two years (daily bars and
+    recent fixes), the stores are read from the year before the earliest
+    change on; a batch reaching further back (a backfill) reads the whole
+    history of its tickers in one plan, since pruning would save nothing.
+    """
+    span = changes.agg(F.min("from_date").alias("lo"), F.max("from_date").alias("hi")).first()
+    if span["lo"] is None:
+        return recompute_full(bars, changes)
+    if span["lo"].year < span["hi"].year - 1:
+        return recompute_full(bars, changes)
+    return _recompute_recent(bars, kpis, changes, span["lo"].year)
+
+
+def _recompute_recent(bars: DataFrame, kpis: DataFrame, changes: DataFrame, min_year: int) -> DataFrame:
+    ch = changes.withColumn("_y0", F.year("from_date") - 1)
+    recent = kpis.where(F.col("year") >= min_year - 1)
+    near = recent.join(ch, "ticker").where((F.col("date") < F.col("from_date")) & (F.col("year") >= F.col("_y0")))
+    newest_first = Window.partitionBy("ticker").orderBy(F.col("date").desc())
+    ctx = near.withColumn("_k", F.row_number().over(newest_first)).where(F.col("_k") <= CONTEXT_ROWS)
+    status = ctx.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("seq").alias("_min_seq"),
+        F.max_by("peak", "date").alias("_prior_peak"),
+    )
+    complete = status.where((F.col("_n") >= CONTEXT_ROWS) | (F.col("_min_seq") == 1))
+    fast = changes.join(complete, "ticker", "inner")
+    slow = changes.join(complete.select("ticker"), "ticker", "left_anti")
+
+    new_bars = bars.where(F.col("year") >= min_year)
+    after = new_bars.select(*BAR_COLS).join(fast.select("ticker", "from_date"), "ticker").where(
+        F.col("date") >= F.col("from_date")
     )
-    peaks = (
-        framed.where(F.col("date") < F.col("_start")).groupBy("ticker").agg(F.max("close").alias("_prior_peak"))
+    ctx_rows = ctx.join(fast.select("ticker"), "ticker", "left_semi").select(*BAR_COLS, "from_date")
+    fast_rows = (
+        ctx_rows.unionByName(after)
+        .join(fast.select("ticker", "_prior_peak", (F.col("_min_seq") - 1).alias("_seq_base")), "ticker")
     )
-    window_rows = framed.where(F.col("date") >= F.col("_start")).join(peaks, "ticker", "left")
-    cols = ["ticker", "date", "open", "high", "low", "close", "volume"]
-    kpis = kpi_table(window_rows.select(*cols, "from_date", "_prior_peak"), prior_peak="_prior_peak")
-    return kpis.where(F.col("date") >= F.col("from_date")).drop("from_date")
+    tails = _tails(fast_rows)
+    if slow.limit(1).count() == 0:
+        return tails
+    return tails.unionByName(recompute_full(bars, slow))

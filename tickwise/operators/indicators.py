@@ -120,18 +120,23 @@ def with_drawdown(
     key: str | list[str] = "ticker",
     order: str = "date",
     prior_peak: str | None = None,
+    peak_out: str | None = None,
 ) -> DataFrame:
     """``max_drawdown = (close - peak) / peak * 100``, peak the running max close.
 
     ``prior_peak`` names a column holding the peak of earlier rows that are
-    not in ``df`` (used when only the tail of a series is recomputed).
+    not in ``df`` (used when only the tail of a series is recomputed);
+    ``peak_out`` names a column to keep the running peak in.
     """
     peak = F.max(price).over(
         series_window(key, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     if prior_peak is not None:
         peak = F.greatest(peak, F.col(prior_peak))
-    return df.withColumn("max_drawdown", safe_divide(F.col(price) - peak, peak) * F.lit(100.0))
+    out = df.withColumn("max_drawdown", safe_divide(F.col(price) - peak, peak) * F.lit(100.0))
+    if peak_out is not None:
+        out = out.withColumn(peak_out, peak)
+    return out
 
 
 def rsi_expr(gain_mean: Column, loss_mean: Column) -> Column:
@@ -175,7 +180,11 @@ def with_rsi_zone(df: DataFrame, overbought: float = config.RSI_OVERBOUGHT, over
 
 
 def kpi_table(
-    bars: DataFrame, key: str | list[str] = "ticker", order: str = "date", prior_peak: str | None = None
+    bars: DataFrame,
+    key: str | list[str] = "ticker",
+    order: str = "date",
+    prior_peak: str | None = None,
+    peak_out: str | None = None,
 ) -> DataFrame:
     """Bars with the seven indicator columns appended, in the published order.
 
@@ -187,8 +196,9 @@ def kpi_table(
         .transform(with_moving_averages, key=key, order=order)
         .transform(with_volatility, key=key, order=order)
         .transform(with_sharpe, key=key, order=order)
-        .transform(with_drawdown, key=key, order=order, prior_peak=prior_peak)
+        .transform(with_drawdown, key=key, order=order, prior_peak=prior_peak, peak_out=peak_out)
         .transform(with_rsi, key=key, order=order)
     )
     base = [c for c in bars.columns if c not in KPI_COLUMNS and c != prior_peak]
-    return out.select(*base, *KPI_COLUMNS)
+    extra = [peak_out] if peak_out is not None else []
+    return out.select(*base, *KPI_COLUMNS, *extra)

@@ -116,7 +116,7 @@ def refresh_step(bar_store: BarStore, kpi_store: KpiStore):
     def step(deliveries: DataFrame) -> None:
         incoming = bar_store.merge(deliveries)
         changes = incoming.groupBy("ticker").agg(F.min("date").alias("from_date")).cache()
-        kpi_store.replace_tails(recompute_tail(bar_store.bars(), changes), changes)
+        kpi_store.replace_tails(recompute_tail(bar_store.read(), kpi_store.read(), changes), changes)
         changes.unpersist()
         incoming.unpersist()
 

@@ -19,6 +19,10 @@ from tickwise.session import ensure_checkpoint_dir
 
 KPI_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField(c, T.DoubleType(), True) for c in KPI_COLUMNS])
 
+# Kept with each stored row so a later batch can resume the series from any
+# date: the running peak through the row and the row's position in its series.
+RESUME_FIELDS = [T.StructField("peak", T.DoubleType(), True), T.StructField("seq", T.LongType(), True)]
+
 
 class KpiStore:
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
@@ -28,7 +32,9 @@ class KpiStore:
 
     def _schema(self) -> T.StructType:
         return T.StructType(
-            KPI_SCHEMA.fields + [T.StructField("year", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
+            KPI_SCHEMA.fields
+            + RESUME_FIELDS
+            + [T.StructField("year", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
         )
 
     def exists(self) -> bool:
@@ -53,7 +59,7 @@ class KpiStore:
         so the partitions it touches are all that change.
         """
         ensure_checkpoint_dir(self.spark)
-        cols = [f.name for f in KPI_SCHEMA.fields]
+        cols = [f.name for f in KPI_SCHEMA.fields + RESUME_FIELDS]
         fresh = with_partition(recomputed.select(*cols), self.buckets).cache()
         parts = [(r["year"], r["bucket"]) for r in fresh.select("year", "bucket").distinct().collect()]
         if not parts:

@@ -157,7 +157,7 @@ def stream_rsi_alerts(spark: SparkSession, feed_path: str, root: str, files_per_
     def batch(df: DataFrame, _):
         incoming = bars.merge(feed_deliveries(df))
         changes = incoming.groupBy("ticker").agg(F.min("date").alias("from_date")).cache()
-        kpis.replace_tails(recompute_tail(bars.bars(), changes), changes)
+        kpis.replace_tails(recompute_tail(bars.read(), kpis.read(), changes), changes)
         series = kpis.kpis().join(changes, "ticker", "left_semi")
         fresh = (
             rsi_zone_changes(series)
