@@ -119,6 +119,10 @@ class BarStore:
         if not parts:
             return incoming
         cols = [f.name for f in STORED_BAR_SCHEMA.fields]
+        if not self.exists():
+            # Nothing stored yet: the write reads no file it replaces.
+            overwrite_partitions(incoming.select(*cols, *PARTITION_COLUMNS), self.path)
+            return incoming
         stored = self.read().where(partition_filter(parts)).select(*cols)
         merged = with_partition(
             latest_deliveries(stored.unionByName(incoming.select(*cols)), keep_delivery=True), self.buckets

@@ -65,6 +65,11 @@ class KpiStore:
         if not parts:
             fresh.unpersist()
             return
+        if not self.exists():
+            # Nothing stored yet: the write reads no file it replaces.
+            overwrite_partitions(fresh.select(*cols, *PARTITION_COLUMNS), self.path)
+            fresh.unpersist()
+            return
         old = self.read().where(partition_filter(parts))
         c = changes.select(F.col("ticker").alias("_t"), "from_date")
         kept = old.join(
