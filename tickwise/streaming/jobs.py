@@ -239,14 +239,15 @@ COUNTS_SCHEMA = T.StructType(
 
 
 def stream_request_counts(
-    spark: SparkSession, requests_path: str, root: str, files_per_batch: int | None = None, lateness: str = "1 hour"
+    spark: SparkSession, requests_path: str, root: str, files_per_batch: int | None = None, lateness: str = "1 day"
 ) -> DataFrame:
     """Hourly requests and distinct sessions per page from the request stream.
 
     A streaming aggregate keeps one count per (hour, page, session) in its
-    state store (expired by the watermark) and emits updated counts; each
-    batch upserts them into a table partitioned by day, from which the
-    hourly totals are read.
+    state store and emits updated counts; each batch upserts them into a
+    table partitioned by day, from which the hourly totals are read. State
+    expires with the watermark, ``lateness`` behind the latest request seen,
+    so requests arriving later than that are not counted.
     """
     ensure_checkpoint_dir(spark)
     path = f"{root}/session_counts"
