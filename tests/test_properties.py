@@ -47,3 +47,18 @@ def test_published_tables_hold_the_clean_outputs(spark, sf001):
     clean = JOBS["transform_clean"](spark, sf001)
     assert counts["kpis"] == clean.count() == spark.table("kpis").count()
     assert_same_rows(rows_of_spark(spark.table("kpis").select(*clean.columns)), rows_of_spark(clean))
+
+
+def test_wide_matrix_matches_long_form(spark, sf001):
+    from tickwise.operators.correlation import correlation_matrix_wide
+    from tickwise.plans.correlations import watchlist_tickers
+
+    inp = Inputs(spark, sf001)
+    long = JOBS["correlation_matrix"](spark, sf001)
+    tickers = watchlist_tickers(inp.watchlist)
+    wide = correlation_matrix_wide(long, tickers)
+    assert wide.columns == ["ticker", *tickers]
+    cells = {(r.row_ticker, r.col_ticker): r.correlation for r in long.collect()}
+    for row in wide.collect():
+        for t in tickers:
+            assert row[t] == cells[(row.ticker, t)]

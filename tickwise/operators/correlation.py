@@ -270,3 +270,14 @@ def returns_grid(watch_bars: DataFrame, tickers: list[str]) -> DataFrame:
         F.coalesce("daily_return", F.lit(0.0)).alias("daily_return"),
         F.coalesce("_present", F.lit(False)).alias("present"),
     )
+
+
+def correlation_matrix_wide(matrix: DataFrame, tickers: list[str]) -> DataFrame:
+    """The long matrix pivoted to one row per ticker and one column per ticker,
+    in the given order (for small universes, such as a heatmap)."""
+    return (
+        matrix.groupBy("row_ticker")
+        .pivot("col_ticker", tickers)
+        .agg(F.first("correlation"))
+        .withColumnRenamed("row_ticker", "ticker")
+    )
