@@ -179,15 +179,22 @@ def watchlist_coverage(bars: DataFrame, watchlist: DataFrame, as_of, days: int =
 
 
 def table_row_counts(feed: DataFrame, bars: DataFrame) -> DataFrame:
-    """Rows landed, distinct landed rows, bars and tickers, as one small table."""
+    """Rows landed, distinct landed rows, bars and tickers, as one small table.
 
-    def measure(name: str, df: DataFrame, value) -> DataFrame:
-        return df.agg(value.alias("value")).select(F.lit(name).alias("measure"), F.col("value").cast("bigint"))
-
-    one = F.count(F.lit(1))
-    return (
-        measure("landed_rows", feed, one)
-        .unionByName(measure("distinct_rows", feed.distinct(), one))
-        .unionByName(measure("bars", bars, one))
-        .unionByName(measure("tickers", bars.select("ticker").distinct(), one))
+    Two passes: the landed rows grouped into copies give both landed and
+    distinct counts; the bars give their count and their distinct tickers.
+    """
+    copies = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    landed = copies.agg(
+        F.sum("_n").cast("bigint").alias("landed_rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows")
     )
+    per_ticker = bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n"))
+    panel = per_ticker.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("bars"), F.count(F.lit(1)).cast("bigint").alias("tickers")
+    )
+
+    def unpivot(df: DataFrame, names: list[str]) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(n).alias("measure"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("value")) for n in names])
+        return df.select(F.explode(pairs).alias("m")).select("m.measure", "m.value")
+
+    return unpivot(landed, ["landed_rows", "distinct_rows"]).unionByName(unpivot(panel, ["bars", "tickers"]))
