@@ -123,9 +123,13 @@ def stream_latest_snapshot(spark: SparkSession, feed_path: str, root: str, files
 
     def batch(df: DataFrame, _):
         d = feed_deliveries(df).cache()
+        first = d.agg(F.min("date")).first()[0]
         step(d)
         touched = d.select("ticker").distinct()
-        fresh = latest_rows(kpis.kpis().join(touched, "ticker", "left_semi")).select(*SNAPSHOT_COLUMNS)
+        # A changed ticker's latest row is at or after its earliest changed
+        # date, so only the partitions from that year on are read.
+        recent = kpis.read().where(F.col("year") >= first.year) if first is not None else kpis.read()
+        fresh = latest_rows(recent.join(touched, "ticker", "left_semi")).select(*SNAPSHOT_COLUMNS)
         snap.replace(touched, fresh)
         d.unpersist()
 
