@@ -148,6 +148,27 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
+def _series_from_changes(kpis: KpiStore, changes: DataFrame) -> DataFrame:
+    """Stored indicator rows of the changed tickers, enough to find zone
+    changes from each ``from_date`` on: the partitions from the year before
+    the earliest change when they hold the row before ``from_date`` (or the
+    series' first row), the whole history otherwise."""
+    first = changes.agg(F.min("from_date")).first()[0]
+    store = kpis.read().join(changes.select("ticker"), "ticker", "left_semi")
+    if first is None:
+        return store
+    recent = store.where(F.col("year") >= first.year - 1)
+    seen = recent.join(changes, "ticker").groupBy("ticker").agg(
+        F.max((F.col("date") < F.col("from_date")).cast("int")).alias("_before"), F.min("seq").alias("_min_seq")
+    )
+    ok = seen.where((F.col("_before") == 1) | (F.col("_min_seq") == 1)).select("ticker")
+    rest = changes.select("ticker").join(ok, "ticker", "left_anti")
+    out = recent.join(ok, "ticker", "left_semi")
+    if rest.limit(1).count() > 0:
+        out = out.unionByName(store.join(rest, "ticker", "left_semi"))
+    return out
+
+
 def stream_rsi_alerts(spark: SparkSession, feed_path: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Alerts for RSI entering overbought or oversold, restated on corrections.
 
@@ -162,7 +183,7 @@ def stream_rsi_alerts(spark: SparkSession, feed_path: str, root: str, files_per_
         incoming = bars.merge(feed_deliveries(df))
         changes = incoming.groupBy("ticker").agg(F.min("date").alias("from_date")).cache()
         kpis.replace_tails(recompute_tail(bars.read(), kpis.read(), changes), changes)
-        series = kpis.kpis().join(changes, "ticker", "left_semi")
+        series = _series_from_changes(kpis, changes)
         fresh = (
             rsi_zone_changes(series)
             .where(F.col("zone").isin("overbought", "oversold"))
