@@ -82,3 +82,35 @@ def test_request_stream_matches_batch(spark, sf001, con):
         spark, sf001, lambda s, p, r: jobs.stream_request_counts(s, p, r, files_per_batch=1), "view_requests", "requested_at"
     )
     assert_same_rows(rows_of_spark(df), rows_of_duck(con, sql.load("stream_request_counts"), df.columns))
+
+
+def test_alert_stream_after_a_long_gap(spark):
+    """Made-up feed: a ticker with a two-year gap, then a fix of the first
+    bar after the gap; the alerts equal those of the final bars."""
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tests.edge_tables import FEED_TYPES
+    from tickwise.operators.bars import latest_deliveries
+    from tickwise.operators.indicators import kpi_table
+    from tickwise.operators.views import rsi_zone_changes
+    from tickwise.sources.feed import feed_deliveries
+
+    days = list(range(0, 40)) + list(range(800, 830))
+    base, landed = dt.datetime(2020, 1, 1), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    closes = [50 + (i * 5) % 11 for i in range(len(days))]
+    first = [("G", base + dt.timedelta(days=d), None, None, None, float(c), 1, "g/backfill.parquet", landed) for d, c in zip(days, closes)]
+    fix = [("G", base + dt.timedelta(days=800), None, None, None, 20.0, 1, "g/fix.parquet", landed + dt.timedelta(days=1))]
+    scratch = tempfile.mkdtemp(prefix="gap-", dir="/tmp")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for name, rows in (("a.parquet", first), ("b.parquet", fix)):
+        table = pa.Table.from_pylist([dict(zip(FEED_TYPES.names, r)) for r in rows], FEED_TYPES)
+        pq.write_table(table, os.path.join(landing, name))
+        got = jobs.stream_rsi_alerts(spark, landing, os.path.join(scratch, "job"), files_per_batch=1)
+    feed = spark.read.parquet(landing)
+    bars = latest_deliveries(feed_deliveries(feed))
+    want = rsi_zone_changes(kpi_table(bars)).where(F.col("zone").isin("overbought", "oversold"))
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want.select(*got.columns)))
