@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, language, line_dedup, mixing, quality_rules, toxicity, warc
+from tickwise.llm import decontaminate, jaccard_join, language, line_dedup, mixing, quality_rules, surrogates, toxicity, warc
 from tickwise.session import checkpoint_root
 
 
@@ -66,3 +66,18 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}"
     warc.write_archives(table(spark, data_dir, "pages"), folder, "page_id", "url", "html")
     return warc.page_records(warc.read_archives(spark, folder))
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data and secrets replaced.
+
+    The secret key is read from the session setting ``tickwise.surrogate.key``; where
+    that is unset, each run draws a new one.
+    """
+    key = spark.conf.get("tickwise.surrogate.key", None) or uuid.uuid4().hex
+    return surrogates.replace_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard_join.similar_groups(table(spark, data_dir, "documents"))
