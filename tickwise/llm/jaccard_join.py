@@ -33,6 +33,8 @@ from tickwise.llm.text import saved
 
 #: Shingle counters: a fixed number, whatever the size of the corpus.
 COUNTERS, COUNTERS_IN_ROW = 1 << 22, 1 << 12
+#: Hash ranges of a profile, those of a set of LONG or more shingles, and the largest region whose profiles are compared.
+PROFILE, FINE_PROFILE, LONG, PROFILED_SETS = 64, 512, 2000, 2000
 #: Shingles of the sets that a task joins at once; larger regions are split.
 REGION_SHINGLES = 1 << 21
 
@@ -62,17 +64,24 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mixed(np.array([mixed(shingles ^ np.uint64(0x5BF03635)).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0].view(np.int64))
 
 
+def profile(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles are in each of equal ranges of hashes."""
+    parts = FINE_PROFILE if len(shingles) >= LONG else PROFILE
+    return np.bincount(shingles >> np.uint64(65 - parts.bit_length()), minlength=parts).astype(np.uint16)
+
+
 def describe_sets(docs: DataFrame, key: str, text: str, measure: Measure) -> tuple[DataFrame, np.ndarray]:
-    """``(key, set, n_shingles)`` of every document, and which counters are frequent.
+    """``(key, set, n_shingles, profile)`` of every document, and which counters are frequent.
+
 
     Each task counts shingles in ``COUNTERS`` counters, which are then added up.
     Frequent shingles come last in the order that cells follow, so passages that
     many documents share don't throw these into one cell. The order affects the
     work only, not the result.
     """
-    schema = "key long, set long, n_shingles long, row int, counts binary"
-    names = ["key", "set", "n_shingles", "row", "counts"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+    schema = "key long, set long, n_shingles long, profile binary, row int, counts binary"
+    names = ["key", "set", "n_shingles", "profile", "row", "counts"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
@@ -81,14 +90,15 @@ def describe_sets(docs: DataFrame, key: str, text: str, measure: Measure) -> tup
             for s in sets:
                 counts[s >> np.uint64(42)] += np.uint32(1)  # a repeated counter within a set counts once
             sizes = [len(s) for s in sets]
-            columns = [b.column(0), [set_id(s) if len(s) else None for s in sets], sizes, [None] * len(sets), [None] * len(sets)]
+            profiles = [profile(s).tobytes() if 0 < len(s) < 1 << 16 else None for s in sets]
+            columns = [b.column(0), [set_id(s) if len(s) else None for s in sets], sizes, profiles, [None] * len(sets), [None] * len(sets)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) if isinstance(c, list) else c for c, t in zip(columns, types)], names)
         rows = counts.reshape(-1, COUNTERS_IN_ROW)
         used = np.flatnonzero(rows.any(1))
         for at in range(0, len(used), 256):
             part = used[at : at + 256]
             empty = [None] * len(part)
-            columns = [empty, empty, empty, part.tolist(), [zlib.compress(rows[r].tobytes(), 1) for r in part]]
+            columns = [empty, empty, empty, empty, part.tolist(), [zlib.compress(rows[r].tobytes(), 1) for r in part]]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +111,7 @@ def describe_sets(docs: DataFrame, key: str, text: str, measure: Measure) -> tup
             yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(bits, pa.binary())], ["row", "bits"])
 
     found = saved(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(describe, schema))
-    sets = found.where(F.col("row").isNull()).select("key", "set", "n_shingles")
+    sets = found.where(F.col("row").isNull()).select("key", "set", "n_shingles", "profile")
     mean = (sets.agg(F.sum("n_shingles")).first()[0] or 0) / COUNTERS
     often = mean + 6 * mean**0.5 + 8
     frequent = np.zeros((COUNTERS // COUNTERS_IN_ROW, COUNTERS_IN_ROW // 8), np.uint8)
@@ -112,7 +122,7 @@ def describe_sets(docs: DataFrame, key: str, text: str, measure: Measure) -> tup
 
 
 def regions(docs: DataFrame, text: str, frequent: np.ndarray, measure: Measure) -> DataFrame:
-    """``(pivot, set, size)``: which sets are in the regions of other sets, the pivots.
+    """``(pivot, set)``: which sets are in the regions of other sets, the pivots.
 
     A cell's sets are taken by size and cut where the next is too large to link to
     the one before; the first of each part is the pivot of the others.
@@ -149,10 +159,48 @@ def regions(docs: DataFrame, text: str, frequent: np.ndarray, measure: Measure)
             new = np.flatnonzero(pivot != sets)
             new = new[new >= last.shape[1]]
             last = np.array([[cell[-1]], [size[-1]], [sets[-1]], [pivot[-1]]])
-            yield pa.RecordBatch.from_arrays([pa.array(x[new]) for x in (pivot, sets, size)], ["pivot", "set", "size"])
+            yield pa.RecordBatch.from_arrays([pa.array(pivot[new]), pa.array(sets[new])], ["pivot", "set"])
 
     rows = docs.select(text).mapInArrow(cells, "cell long, size int, set long").repartition("cell")
-    return rows.sortWithinPartitions("cell", "size", "set").mapInArrow(members, "pivot long, set long, size long").distinct()
+    return rows.sortWithinPartitions("cell", "size", "set").mapInArrow(members, "pivot long, set long").distinct()
+
+
+def possible_members(members: DataFrame, sets: DataFrame, measure: Measure) -> DataFrame:
+    """``(pivot, set, size)`` of the sets, pivots included, that may link to another in their region.
+
+    Two sets share at most the sum of the lesser counts of their profiles. Sets without
+    a profile and regions of more than ``PROFILED_SETS`` stay whole. The smallest set
+    that remains becomes the pivot.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby((r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))), key=lambda r: r[0]):
+            rows = list(rows)
+            if len(rows) <= PROFILED_SETS and all(r[3] for r in rows):
+                profiles = [np.frombuffer(r[3], np.uint16).astype(np.int64) for r in rows]
+                counts = np.array([p.reshape(PROFILE, -1).sum(1) for p in profiles])
+                long = np.flatnonzero([len(p) > PROFILE for p in profiles])
+                fine = np.array([profiles[i] for i in long])
+                size = counts.sum(1)
+                kept = []
+                for i, r in enumerate(rows):
+                    most = np.minimum(counts, counts[i]).sum(1)
+                    if len(profiles[i]) > PROFILE:
+                        most[long] = np.minimum(fine, profiles[i]).sum(1)
+                    may = measure.links(most, size + size[i] - most)
+                    may[i] = False
+                    if may.any():
+                        kept.append(r)
+                rows = kept
+            if rows:
+                _, ids, sizes, _ = zip(*rows)
+                columns = [[min(ids)] * len(ids), ids, sizes]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["pivot", "set", "size"])
+
+    each = sets.groupBy("set").agg(F.max("n_shingles").alias("size"), F.max("profile").alias("profile"))
+    rows = members.select("pivot", "set").union(members.select("pivot", F.col("pivot").alias("set")).distinct())
+    dealt = rows.join(each, "set").select("pivot", "set", "size", "profile").repartition("pivot").sortWithinPartitions("pivot")
+    return dealt.mapInArrow(compare, "pivot long, set long, size long").distinct()
 
 
 class Region:
@@ -201,7 +249,7 @@ def _with_texts(rows: DataFrame, sets: DataFrame, docs: DataFrame, key: str, tex
     """``rows`` with the text of one document of each ``set``."""
     chosen = sets.groupBy("set").agg(F.min("key").alias("key"))
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    return rows.join(chosen, "set").join(texts, "key").drop("key")
+    return texts.join(rows.join(chosen, "set").hint("merge"), "key").drop("key")
 
 
 def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
@@ -251,7 +299,7 @@ def region_links(members: DataFrame, sets: DataFrame, docs: DataFrame, key: str,
         return F.ceil(F.sum(size) / REGION_SHINGLES).cast("int").alias("parts")
 
     split = members.groupBy("pivot").agg(parts("size"))
-    rows = members.join(split, "pivot").select(
+    rows = members.join(split, "pivot").where("set <> pivot").select(
         "pivot", F.pmod(F.hash("set"), F.col("parts")).alias("part"), F.lit(1).alias("place"), "set", "parts"
     )
     pivots = split.select("pivot", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("place"), F.col("pivot").alias("set"), "parts")
@@ -284,7 +332,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", mea
     rows that repeat a key are kept. Sets are compared by 64-bit hashes.
     """
     sets, frequent = describe_sets(docs, key, text, measure)
-    members = saved(regions(docs, text, frequent, measure))
+    members = saved(possible_members(regions(docs, text, frequent, measure), sets, measure))
     groups = connected_components(region_links(members, sets, docs, key, text, measure))
     grouped = sets.join(groups, sets["set"] == groups["node"], "left").select(
         "key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set")).alias("component")
