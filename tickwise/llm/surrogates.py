@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.text import saved
+from tickwise.llm.text import bound, saved
 
 #: Titles that introduce a name.
 TITLES = [
@@ -59,14 +59,14 @@ def kind_of(value: Column) -> Column:
 
 def _scrambled(value: Column, draws: Column) -> Column:
     """``value`` with each letter and digit replaced by another of its kind."""
-    pools = ["0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"]
 
-    hexadecimal = value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
+    span = F.when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), 6).otherwise(26)  # hexadecimal stays so
 
     def change(c: Column, i: Column) -> Column:
-        draw = F.get(draws, i % 64) % F.when(hexadecimal & c.rlike("[a-fA-F]"), 6).otherwise(256)
-        pick = lambda pool: F.substr(F.lit(pool), draw % len(pool) + 1, F.lit(1))
-        return F.when(c.rlike("[0-9]"), pick(pools[0])).when(c.rlike(r"\p{Lu}"), pick(pools[1])).when(c.rlike(r"\p{L}"), pick(pools[2])).otherwise(c)
+        draw = F.get(draws, i % 64)
+        pick = lambda pool, n: F.substr(F.lit(pool), draw % n + 1, F.lit(1))
+        letter = F.when(c.rlike(r"\p{Lu}"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", span)).otherwise(pick("abcdefghijklmnopqrstuvwxyz", span))
+        return F.when(c.rlike("[0-9]"), pick("0123456789", F.lit(10))).when(c.rlike(r"\p{L}"), letter).otherwise(c)
 
     return F.array_join(F.transform(F.split(value, ""), change), "")
 
@@ -89,7 +89,12 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
     From the eighth draw on, surrogates grow longer, so that a free one is always found.
     """
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), value, attempt.cast("string")), 512)
-    draws = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.conv(F.substr(digest, 2 * i + 1, F.lit(2)), 16, 10).cast("int"))
+    byte = lambda hexadecimal, i: F.conv(F.substr(hexadecimal, 2 * i + 1, F.lit(2)), 16, 10).cast("int")
+    draws = bound(digest, lambda d: F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: byte(d, i)))
+    return bound(draws, lambda d: _drawn(value, attempt, d))
+
+
+def _drawn(value: Column, attempt: Column, draws: Column) -> Column:
     kind, more = kind_of(value), F.repeat(F.lit("0"), F.greatest(F.lit(0), attempt - 7))
     fixed = F.regexp_extract(value, r"^(\+\d{1,3}(?=\D)|)", 1)
     end = F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0)).otherwise("")
