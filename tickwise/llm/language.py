@@ -62,22 +62,27 @@ class LanguageModel:
     offsets: np.ndarray
 
     @classmethod
-    def fit(cls, bits: np.ndarray, languages: list[str], landmarks: int = 256, ridge: float = 1e-2) -> LanguageModel:
-        """Fit on rows of presence bits; every k-th row serves as a landmark."""
+    def fit(cls, packed: list[bytes], languages: list[str], landmarks: int = 256, ridge: float = 1e-2) -> LanguageModel:
+        """Fit on packed presence bits; every k-th text serves as a landmark."""
         names = sorted(set(languages))
         if not names:
             return cls([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
-        unit = bits.astype(np.float32) / np.sqrt(bits.sum(1, keepdims=True))
-        marks = unit[:: max(1, -(-len(unit) // landmarks))]
+
+        def unit(rows: list[bytes]) -> np.ndarray:
+            bits = np.unpackbits(np.frombuffer(b"".join(rows), np.uint8)).reshape(-1, BUCKETS)
+            return bits / np.sqrt(bits.sum(1, keepdims=True, dtype=np.float32))
+
+        marks = unit(packed[:: -(-len(packed) // landmarks)])
         values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
         good = values > 1e-6 * values[-1]
         nystrom = vectors[:, good] / np.sqrt(values[good])
-        features = (unit @ marks.T) @ nystrom
+        kernel = np.concatenate([unit(packed[at : at + 64]) @ marks.T for at in range(0, len(packed), 64)])
+        features = kernel @ nystrom
         wanted = np.array([[x == n for n in names] for x in languages], float)
         offsets = wanted.mean(0)
-        gram = features.T @ features + ridge * len(unit) * np.eye(features.shape[1]) / len(marks)
+        gram = features.T @ features + ridge * len(packed) / len(marks) * np.eye(features.shape[1])
         solved = np.linalg.solve(gram, features.T @ (wanted - offsets))
-        return cls(names, (marks.T @ (nystrom @ solved)).astype(np.float32), offsets)
+        return cls(names, marks.T @ (nystrom @ solved).astype(np.float32), offsets)
 
     def scores(self, bits: np.ndarray) -> np.ndarray:
         return (bits.astype(np.float32) @ self.weights) / np.sqrt(bits.sum(1, keepdims=True)) + self.offsets
@@ -104,7 +109,7 @@ def train(labelled: DataFrame, key: str, text: str = "text", lang: str = "lang",
     labelled = labelled.where(F.col(lang).isNotNull())
     counts = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
     if not counts:
-        return LanguageModel.fit(np.zeros((0, BUCKETS), bool), [])
+        return LanguageModel.fit([], [])
     span = 1 << 30
     part = F.lit(0)
     for name, n in sorted(counts.items()):
@@ -118,8 +123,7 @@ def train(labelled: DataFrame, key: str, text: str = "text", lang: str = "lang",
 
     rows = drawn.select(F.xxhash64(F.lit(seed), key).alias("key"), lang, text).mapInPandas(pack, "key long, lang string, bits binary").collect()
     rows.sort(key=lambda r: (r.key, r.lang, bytes(r.bits)))
-    bits = np.array([np.unpackbits(np.frombuffer(r.bits, np.uint8)) for r in rows], bool).reshape(-1, BUCKETS)
-    return LanguageModel.fit(bits, [r.lang for r in rows])
+    return LanguageModel.fit([bytes(r.bits) for r in rows], [r.lang for r in rows])
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str | Column], text: str = "text") -> DataFrame:
