@@ -7,6 +7,7 @@ one), goes on from there, and reports the bytes it passed over.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -84,7 +85,7 @@ def _member(data: bytes, at: int) -> tuple[bytes, int]:
 def salvage(data: bytes) -> Iterator[Record | Gap]:
     """All intact records of an archive in order, and the gaps between them.
 
-    Records may be plain or gzip members of one record each. Positions count bytes
+    Records may be plain or gzip members of one record each; empty members are skipped. Positions count bytes
     of ``data``. An empty archive has neither records nor gaps.
     """
     at, lost, reason = 0, None, ""
@@ -92,6 +93,9 @@ def salvage(data: bytes) -> Iterator[Record | Gap]:
         try:
             if data.startswith(MEMBER, at):
                 content, end = _member(data, at)
+                if not content and lost is None:
+                    at = end
+                    continue
                 record = _record(content, 0)
                 if record.end != len(content):
                     raise Damaged("more than one record in a gzip member")
@@ -113,14 +117,15 @@ def salvage(data: bytes) -> Iterator[Record | Gap]:
         yield Gap(lost, len(data), reason)
 
 
-def plan_revisits(pages: DataFrame, key: str, payload: str, min_bytes: int = 1000) -> DataFrame:
-    """``key``, ``payload`` (binary), its size and digest, and ``refers_to``.
+def plan_revisits(pages: DataFrame, key: str, url: str, payload: str, min_bytes: int = 1000) -> DataFrame:
+    """``key``, ``url``, ``payload`` (binary), its size and digest, and ``refers_to``.
 
     Of equal payloads of at least ``min_bytes``, the one with the largest ``key``
     is stored; the others refer to it. NULL payloads count as empty. Payloads are
     compared by size and SHA-1. Only keys and digests are shuffled to find them.
     """
-    rows = pages.select(F.col(key).alias("key"), F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload"))
+    address = F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]", "")
+    rows = pages.select(F.col(key).alias("key"), address.alias("url"), F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload"))
     sized = rows.withColumns({"bytes": F.length("payload").cast("long"), "digest": F.sha1("payload")})
     large = sized.where(F.col("bytes") >= min_bytes).select("key", "bytes", "digest")
     stored = large.groupBy("digest", "bytes").agg(F.max("key").alias("refers_to"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
@@ -129,14 +134,13 @@ def plan_revisits(pages: DataFrame, key: str, payload: str, min_bytes: int = 100
 
 
 def write_archives(pages: DataFrame, folder: str, key: str, url: str, payload: str, min_bytes: int = 1000, records_per_file: int = 2000) -> None:
-    """Write one record for each page to uncompressed archives in ``folder``.
+    """Write one record for each page, as a gzip member of its own, to archives in ``folder``.
 
     ``folder`` must not exist. Spark commits the files, so a lost executor leaves no
     partial archive. A revisit record has no block; its headers give the size and
     digest of the page's payload and the record that holds it.
     """
-    plan = plan_revisits(pages, key, payload, min_bytes)
-    urls = pages.select(F.col(key).alias("key"), F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]", "").alias("url")).dropDuplicates(["key"])
+    plan = plan_revisits(pages, key, url, payload, min_bytes)
     revisit = F.col("refers_to").isNotNull()
     header = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(NEWLINE))
     optional = lambda name, value: F.when(revisit, header(name, value)).otherwise("")
@@ -153,9 +157,17 @@ def write_archives(pages: DataFrame, folder: str, key: str, url: str, payload: s
         F.lit(NEWLINE),
     )
     block = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
-    # The text writer adds the last newline of each record.
-    record = F.concat(head.cast("binary"), block, F.lit(b"\r\n\r")).cast("string").alias("value")
-    plan.join(urls, "key").select(record).write.option("lineSep", "\n").option("maxRecordsPerFile", records_per_file).text(folder)
+    record = F.concat(head.cast("binary"), block, F.lit(b"\r\n\r\n"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A member ends with the highest byte of its size, mostly 0. The text writer adds that byte."""
+        for b in batches:
+            members = [gzip.compress(r.as_py(), 6, mtime=0) for r in b.column(0)]
+            whole = [m if m[-1] == 0 else m + gzip.compress(b"", mtime=0) for m in members]
+            yield pa.RecordBatch.from_arrays([pa.array([m[:-1] for m in whole], pa.binary())], ["value"])
+
+    members = plan.select(record.alias("value")).mapInArrow(pack, "value binary")
+    members.select(F.col("value").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
