@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.text import WORD_SPACE
+from tickwise.llm.text import WORD_SPACE, stored
 
 
 def _line_key(line: Column) -> Column:
@@ -44,7 +44,7 @@ def drop_boilerplate_lines(
     stays, with an empty text if all its lines go; a NULL text stays NULL. Rows
     without a host form a host of their own.
     """
-    known = boilerplate_lines(docs, host, text, max_share, min_pages)
+    known = stored(boilerplate_lines(docs, host, text, max_share, min_pages))
     joined = docs.join(known, docs[host].eqNullSafe(known["_host"]), "left")
     lines = F.split(docs[text], "\n")
     kept = F.filter(lines, lambda x: ~F.array_contains(F.col("_boilerplate"), _line_key(x)))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.session import ensure_checkpoint_dir
+from tickwise.session import checkpoint_root, ensure_checkpoint_dir
 
 #: Characters that separate words: space and U+0009 to U+000D.
 WORD_SPACE = " \t\n\x0b\x0c\r"
@@ -37,3 +38,13 @@ def saved(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back from there."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder as Parquet and read back.
+
+    Spark then knows its size, and broadcasts it in a join only if it is small.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
