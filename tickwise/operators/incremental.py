@@ -68,24 +68,29 @@ def recompute_full(bars: DataFrame, changes: DataFrame) -> DataFrame:
 def recompute_tail(bars: DataFrame, kpis: DataFrame, changes: DataFrame) -> DataFrame:
     """Indicator rows of each changed ticker from its ``from_date`` on.
 
-    ``bars``: stored bars (with ``year``); ``kpis``: stored indicators with
-    ``peak``, ``seq`` and ``year``; ``changes``: ``ticker, from_date``.
+    ``bars``: stored bars (with ``year`` and ``bucket``); ``kpis``: stored indicators
+    with ``peak``, ``seq`` and ``year``; ``changes``: ``ticker, bucket, from_date``.
 
-    When every change lies in the batch's last two years (daily bars and
-    recent fixes), the stores are read from the year before the earliest
-    change on; a batch reaching further back (a backfill) reads the whole
-    history of its tickers in one plan, since pruning would save nothing.
+    A ticker whose change lies in the batch's last two years (daily bars and recent
+    fixes) reads the stores from the year before on; only tickers changed further
+    back read their whole history, from the buckets that hold them.
     """
-    span = changes.agg(F.min("from_date").alias("lo"), F.max("from_date").alias("hi")).first()
-    if span["lo"] is None:
-        return recompute_full(bars, changes)
-    if span["lo"].year < span["hi"].year - 1:
-        return recompute_full(bars, changes)
-    return _recompute_recent(bars, kpis, changes, span["lo"].year)
+    last = changes.agg(F.max("from_date")).first()[0]
+    if last is None:
+        return recompute_full(bars, changes.drop("bucket"))
+    is_recent = F.year("from_date") >= last.year - 1
+    recent, old = changes.where(is_recent), changes.where(~is_recent)
+    tails = _recompute_recent(bars, kpis, recent, recent.agg(F.min("from_date")).first()[0].year)
+    return tails.unionByName(_whole_history(bars, old))
+
+
+def _whole_history(bars: DataFrame, changes: DataFrame) -> DataFrame:
+    buckets = [r[0] for r in changes.select("bucket").distinct().collect()]
+    return recompute_full(bars.where(F.col("bucket").isin(buckets)), changes.drop("bucket"))
 
 
 def _recompute_recent(bars: DataFrame, kpis: DataFrame, changes: DataFrame, min_year: int) -> DataFrame:
-    ch = changes.withColumn("_y0", F.year("from_date") - 1)
+    ch = changes.drop("bucket").withColumn("_y0", F.year("from_date") - 1)
     recent = kpis.where(F.col("year") >= min_year - 1)
     near = recent.join(ch, "ticker").where((F.col("date") < F.col("from_date")) & (F.col("year") >= F.col("_y0")))
     newest_first = Window.partitionBy("ticker").orderBy(F.col("date").desc())
@@ -109,6 +114,4 @@ def _recompute_recent(bars: DataFrame, kpis: DataFrame, changes: DataFrame, min_
         .join(fast.select("ticker", "_prior_peak", (F.col("_min_seq") - 1).alias("_seq_base")), "ticker")
     )
     tails = _tails(fast_rows)
-    if slow.limit(1).count() == 0:
-        return tails
-    return tails.unionByName(recompute_full(bars, slow))
+    return tails.unionByName(_whole_history(bars, slow))

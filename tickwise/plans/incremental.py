@@ -1,8 +1,8 @@
 """Upserts and incremental indicator refreshes over landed batches.
 
 The landed feed is processed in batches by ``landed_at``. After each batch
-the upper ``landed_at`` bound is appended to a progress log; a restarted run
-resumes after the last recorded bound. A batch interrupted before its bound
+the upper ``landed_at`` bound is appended to a progress log; a later run resumes
+at the last recorded bound, that instant included, since more files may have landed in it. A batch interrupted before its bound
 was recorded is processed again, which changes nothing because every merge
 keeps the latest delivery per key.
 """
@@ -67,30 +67,30 @@ def landing_bounds(feed: DataFrame, batches: int) -> list[int]:
     return sorted(set([int(x) for x in (row["q"] or [])] + [int(row["m"])]))
 
 
-def batch_rows(feed: DataFrame, lower: int | None, upper: int) -> DataFrame:
-    """Rows landed in ``(lower, upper]`` (bounds in microseconds since epoch).
+def landed_between(feed: DataFrame, lower: int | None, upper: int | None, with_lower: bool = False) -> DataFrame:
+    """Rows landed after ``lower``, or in that instant too, up to ``upper`` (microseconds since epoch).
 
     The bounds become timestamp literals, so the filter reaches the scan.
     """
-    cond = F.col("landed_at") <= F.timestamp_micros(F.lit(upper))
+    landed = F.col("landed_at")
+    if upper is not None:
+        feed = feed.where(landed <= F.timestamp_micros(F.lit(upper)))
     if lower is not None:
-        cond = cond & (F.col("landed_at") > F.timestamp_micros(F.lit(lower)))
-    return feed.where(cond)
+        after = F.timestamp_micros(F.lit(lower))
+        feed = feed.where(landed >= after if with_lower else landed > after)
+    return feed
 
 
 def run_batches(spark: SparkSession, feed: DataFrame, log: ProgressLog, step, batches: int, stop_after: int | None = None) -> None:
     """Feeds each unprocessed landed batch to ``step(deliveries)`` and logs it."""
     done, mark = log.last()
-    n = 0
-    for upper in landing_bounds(feed, batches):
-        if mark is not None and upper <= mark:
-            continue
-        step(feed_deliveries(batch_rows(feed, mark, upper)))
-        done += 1
-        log.record(done, upper)
+    feed = landed_between(feed, mark, None, with_lower=True)
+    mark = None
+    for n, upper in enumerate(landing_bounds(feed, batches), 1):
+        step(feed_deliveries(landed_between(feed, mark, upper)))
+        log.record(done + n, upper)
         mark = upper
-        n += 1
-        if stop_after is not None and n >= stop_after:
+        if n == stop_after:
             return
 
 
@@ -115,7 +115,7 @@ def refresh_step(bar_store: BarStore, kpi_store: KpiStore):
 
     def step(deliveries: DataFrame) -> None:
         incoming = bar_store.merge(deliveries)
-        changes = incoming.groupBy("ticker").agg(F.min("date").alias("from_date")).cache()
+        changes = incoming.groupBy("ticker", "bucket").agg(F.min("date").alias("from_date")).cache()
         kpi_store.replace_tails(recompute_tail(bar_store.read(), kpi_store.read(), changes), changes)
         changes.unpersist()
         incoming.unpersist()

@@ -43,7 +43,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 # Layout version of the stored state (stores, progress logs, stream
 # checkpoints); a new layout gets new folders instead of reading old ones.
-STATE_LAYOUT = "2"
+STATE_LAYOUT = "3"
 
 
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:

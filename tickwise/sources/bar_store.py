@@ -1,26 +1,18 @@
 """A stored bars table kept current by upserts keyed by ``(ticker, date)``.
 
-Layout: Parquet partitioned by ``year`` of the bar date and a hash ``bucket``
-of the ticker. A merge rewrites only the partitions its rows fall in (a daily
-batch touches the current year), using dynamic partition overwrite.
-
-A merge keeps, per key, the delivery with the greatest
-``(landed_at, source_file)`` among the stored row and the incoming rows, so
-merging the same rows again, in any batches or order, changes nothing. That
-makes a replayed batch after a failure harmless. The merged partitions are
-checkpointed before they replace the old files, so the write never reads the
-files it is replacing.
+A merge keeps, per key, the delivery with the greatest ``(landed_at, source_file)``
+among the stored row and the incoming rows, so merging the same rows again, in any
+batches or order, changes nothing. It replaces only the partitions its rows fall in
+(a daily batch touches the current year), all at once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tickwise.operators.bars import latest_deliveries
-from tickwise.session import ensure_checkpoint_dir
+from tickwise.sources.versions import VersionedTable, partitions_of, with_partition
 
 STORED_BAR_SCHEMA = T.StructType(
     [
@@ -36,96 +28,30 @@ STORED_BAR_SCHEMA = T.StructType(
     ]
 )
 
-PARTITION_COLUMNS = ("year", "bucket")
-
-
-def with_partition(df: DataFrame, buckets: int, key: str = "ticker", date_col: str = "date") -> DataFrame:
-    return df.withColumns(
-        {
-            "year": F.year(date_col),
-            "bucket": F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"),
-        }
-    )
-
-
-_YEAR_STRIDE = 1_000_000
-
-
-def partition_filter(parts: list[tuple[int, int]]) -> F.Column:
-    """``(year, bucket) in parts`` on partition columns only, so Spark prunes
-    the other partitions before listing their files."""
-    codes = sorted({int(y) * _YEAR_STRIDE + int(b) for y, b in parts})
-    return (F.col("year") * F.lit(_YEAR_STRIDE) + F.col("bucket")).isin(codes)
-
-
-def overwrite_partitions(df: DataFrame, path: str) -> None:
-    """Replaces the ``(year, bucket)`` partitions present in ``df``, nothing else.
-
-    Rows are first shuffled by partition, so each partition folder gets its
-    files from one task instead of one small file from every task.
-    """
-    (
-        df.repartition(*PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
-
 
 class BarStore:
     """Upsertable bars table at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self.spark = spark
-        self.path = path
         self.buckets = buckets
-
-    def exists(self) -> bool:
-        try:
-            self.spark.read.schema(self._schema()).parquet(self.path).limit(0).collect()
-            return True
-        except AnalysisException:
-            return False
-
-    def _schema(self) -> T.StructType:
-        return T.StructType(
-            STORED_BAR_SCHEMA.fields
-            + [T.StructField("year", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
-        )
+        self.table = VersionedTable(spark, path, STORED_BAR_SCHEMA)
 
     def read(self) -> DataFrame:
         """Stored bars (with the ``year`` and ``bucket`` partition columns)."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self._schema())
-        return self.spark.read.schema(self._schema()).parquet(self.path)
+        return self.table.read()
 
     def bars(self) -> DataFrame:
-        return self.read().select(*[f.name for f in STORED_BAR_SCHEMA.fields])
+        return self.read().select(*self.table.columns)
 
     def merge(self, deliveries: DataFrame) -> DataFrame:
         """Upserts delivered rows; returns the incoming rows, one per
         ``(ticker, date)`` (cached; the caller may ``unpersist`` it).
 
         ``deliveries`` has the bar columns plus ``landed_at`` and ``source_file``.
-        The incoming rows derive from landed files that never change, so they
-        are cached rather than checkpointed (a lost block is recomputed); the
-        merged partitions read the store they replace, so they are
-        checkpointed before the write.
         """
-        ensure_checkpoint_dir(self.spark)
         incoming = with_partition(latest_deliveries(deliveries, keep_delivery=True), self.buckets).cache()
-        parts = [(r["year"], r["bucket"]) for r in incoming.select("year", "bucket").distinct().collect()]
-        if not parts:
-            return incoming
-        cols = [f.name for f in STORED_BAR_SCHEMA.fields]
-        if not self.exists():
-            # Nothing stored yet: the write reads no file it replaces.
-            overwrite_partitions(incoming.select(*cols, *PARTITION_COLUMNS), self.path)
-            return incoming
-        stored = self.read().where(partition_filter(parts)).select(*cols)
-        merged = with_partition(
-            latest_deliveries(stored.unionByName(incoming.select(*cols)), keep_delivery=True), self.buckets
-        ).select(*cols, *PARTITION_COLUMNS)
-        overwrite_partitions(merged.checkpoint(), self.path)
+        parts = partitions_of(incoming)
+        if parts:
+            both = self.table.read(parts).select(*self.table.columns).unionByName(incoming.select(*self.table.columns))
+            self.table.replace(with_partition(latest_deliveries(both, keep_delivery=True), self.buckets), parts)
         return incoming

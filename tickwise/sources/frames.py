@@ -18,17 +18,13 @@ _FIELD_COLUMN = re.compile(r"^(open|high|low|close|volume)_([a-z0-9]+)$")
 
 
 def index_columns(columns: list[str]) -> list[str]:
-    """Index suffixes ``x`` that have all five field columns, in first-seen order."""
-    seen: dict[str, set[str]] = {}
-    for name in columns:
-        m = _FIELD_COLUMN.match(name.lower())
-        if m:
-            seen.setdefault(m.group(2), set()).add(m.group(1))
-    return [x for x, fields in seen.items() if fields == set(FIELDS)]
+    """Index suffixes ``x`` with any field column, in first-seen order."""
+    found = [m.group(2) for name in columns if (m := _FIELD_COLUMN.match(name.lower()))]
+    return list(dict.fromkeys(found))
 
 
 def frame_schema(indices: list[str]) -> T.StructType:
-    """Declared schema of a wide frame holding the given index suffixes."""
+    """Declared schema of a wide frame holding the given index suffixes; a field the file lacks reads as NULL."""
     fields = [T.StructField("date", T.TimestampNTZType(), True)]
     for f in FIELDS:
         for x in indices:

@@ -1,4 +1,4 @@
-"""A stored indicator table whose per-ticker tails are replaced in place.
+"""A stored indicator table whose per-ticker tails are replaced.
 
 Same layout as the bar store (``year`` and ticker ``bucket`` partitions).
 Replacing the rows of a ticker from a date on rewrites only the partitions
@@ -10,12 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tickwise.operators.indicators import KPI_COLUMNS
-from tickwise.sources.bar_store import PARTITION_COLUMNS, overwrite_partitions, partition_filter, with_partition
 from tickwise.sources.layers import BAR_SCHEMA
-from tickwise.session import ensure_checkpoint_dir
+from tickwise.sources.versions import VersionedTable, partitions_of, with_partition
 
 KPI_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField(c, T.DoubleType(), True) for c in KPI_COLUMNS])
 
@@ -26,28 +24,11 @@ RESUME_FIELDS = [T.StructField("peak", T.DoubleType(), True), T.StructField("seq
 
 class KpiStore:
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self.spark = spark
-        self.path = path
         self.buckets = buckets
-
-    def _schema(self) -> T.StructType:
-        return T.StructType(
-            KPI_SCHEMA.fields
-            + RESUME_FIELDS
-            + [T.StructField("year", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
-        )
-
-    def exists(self) -> bool:
-        try:
-            self.spark.read.schema(self._schema()).parquet(self.path).limit(0).collect()
-            return True
-        except AnalysisException:
-            return False
+        self.table = VersionedTable(spark, path, T.StructType(KPI_SCHEMA.fields + RESUME_FIELDS))
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], self._schema())
-        return self.spark.read.schema(self._schema()).parquet(self.path)
+        return self.table.read()
 
     def kpis(self) -> DataFrame:
         return self.read().select(*[f.name for f in KPI_SCHEMA.fields])
@@ -58,22 +39,11 @@ class KpiStore:
         ``recomputed`` covers every stored bar of the ticker from that date,
         so the partitions it touches are all that change.
         """
-        ensure_checkpoint_dir(self.spark)
-        cols = [f.name for f in KPI_SCHEMA.fields + RESUME_FIELDS]
-        fresh = with_partition(recomputed.select(*cols), self.buckets).cache()
-        parts = [(r["year"], r["bucket"]) for r in fresh.select("year", "bucket").distinct().collect()]
-        if not parts:
-            fresh.unpersist()
-            return
-        if not self.exists():
-            # Nothing stored yet: the write reads no file it replaces.
-            overwrite_partitions(fresh.select(*cols, *PARTITION_COLUMNS), self.path)
-            fresh.unpersist()
-            return
-        old = self.read().where(partition_filter(parts))
-        c = changes.select(F.col("ticker").alias("_t"), "from_date")
-        kept = old.join(
-            c, (old["ticker"] == c["_t"]) & (old["date"] >= c["from_date"]), "left_anti"
-        ).select(*cols, *PARTITION_COLUMNS)
-        overwrite_partitions(kept.unionByName(fresh).checkpoint(), self.path)
+        fresh = with_partition(recomputed.select(*self.table.columns), self.buckets).cache()
+        parts = partitions_of(fresh)
+        if parts:
+            old = self.table.read(parts)
+            c = changes.select(F.col("ticker").alias("_t"), "from_date")
+            kept = old.join(c, (old["ticker"] == c["_t"]) & (old["date"] >= c["from_date"]), "left_anti")
+            self.table.replace(kept.unionByName(fresh), parts)
         fresh.unpersist()

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tickwise.functions import unix_day, utc_date
+from tickwise.functions import unix_day
 from tickwise.operators.quality import FEED_COLUMNS, rejection_reason
 from tickwise.operators.views import SNAPSHOT_COLUMNS, latest_rows, rsi_zone_changes
 from tickwise.plans.incremental import refresh_step
 from tickwise.session import ensure_checkpoint_dir
 from tickwise.operators.incremental import recompute_tail
-from tickwise.sources.bar_store import BarStore, overwrite_partitions, partition_filter
+from tickwise.sources.bar_store import BarStore
 from tickwise.sources.feed import feed_deliveries
 from tickwise.sources.kpi_store import KpiStore
+from tickwise.sources.versions import VersionedTable, partitions_of
 from tickwise.streaming.sources import feed_stream, request_stream
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -41,44 +42,26 @@ class _TickerTable:
     """Small table keyed by ticker whose rows for given tickers are replaced."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, buckets: int = 16):
-        self.spark, self.path, self.schema, self.buckets = spark, path, schema, buckets
-
-    def _full(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField("year", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
-
-    def read(self) -> DataFrame:
-        try:
-            df = self.spark.read.schema(self._full()).parquet(self.path)
-            df.limit(0).collect()
-            return df
-        except AnalysisException:
-            return self.spark.createDataFrame([], self._full())
+        self.buckets, self.table = buckets, VersionedTable(spark, path, schema)
 
     def rows(self) -> DataFrame:
-        return self.read().select(*[f.name for f in self.schema.fields])
+        return self.table.read().select(*self.table.columns)
 
     def replace(self, tickers: DataFrame, rows: DataFrame, keep=None) -> None:
         """Rows of ``tickers`` (optionally only those matching ``keep``'s
         complement) become ``rows``. Partitioned by ticker bucket alone."""
-        cols = [f.name for f in self.schema.fields]
 
         def keyed(df: DataFrame) -> DataFrame:
             return df.withColumns(
                 {"year": F.lit(0), "bucket": F.pmod(F.xxhash64("ticker"), F.lit(self.buckets)).cast("int")}
             )
 
-        t = keyed(tickers.select("ticker").distinct()).cache()
-        parts = [(r["year"], r["bucket"]) for r in t.select("year", "bucket").distinct().collect()]
-        if not parts:
-            return
-        old = self.read().where(partition_filter(parts))
-        if keep is None:
-            kept = old.join(t.select("ticker"), "ticker", "left_anti")
-        else:
-            kept = keep(old)
-        new = kept.select(*cols).unionByName(rows.select(*cols))
-        overwrite_partitions(keyed(new).checkpoint(), self.path)
-        t.unpersist()
+        t = tickers.select("ticker").distinct()
+        parts = partitions_of(keyed(t))
+        if parts:
+            old = self.table.read(parts)
+            kept = old.join(t, "ticker", "left_anti") if keep is None else keep(old)
+            self.table.replace(keyed(kept.select(*self.table.columns).unionByName(rows.select(*self.table.columns))), parts)
 
 
 def stream_upsert_bars(spark: SparkSession, feed_path: str, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -153,6 +136,7 @@ def _series_from_changes(kpis: KpiStore, changes: DataFrame) -> DataFrame:
     changes from each ``from_date`` on: the partitions from the year before
     the earliest change when they hold the row before ``from_date`` (or the
     series' first row), the whole history otherwise."""
+    changes = changes.drop("bucket")
     first = changes.agg(F.min("from_date")).first()[0]
     store = kpis.read().join(changes.select("ticker"), "ticker", "left_semi")
     if first is None:
@@ -181,13 +165,13 @@ def stream_rsi_alerts(spark: SparkSession, feed_path: str, root: str, files_per_
 
     def batch(df: DataFrame, _):
         incoming = bars.merge(feed_deliveries(df))
-        changes = incoming.groupBy("ticker").agg(F.min("date").alias("from_date")).cache()
+        changes = incoming.groupBy("ticker", "bucket").agg(F.min("date").alias("from_date")).cache()
         kpis.replace_tails(recompute_tail(bars.read(), kpis.read(), changes), changes)
         series = _series_from_changes(kpis, changes)
         fresh = (
             rsi_zone_changes(series)
             .where(F.col("zone").isin("overbought", "oversold"))
-            .join(changes, "ticker")
+            .join(changes.drop("bucket"), "ticker")
             .where(F.col("date") >= F.col("from_date"))
         )
         c = changes.select(F.col("ticker").alias("_t"), "from_date")
@@ -253,59 +237,29 @@ def stream_validate_bars(spark: SparkSession, feed_path: str, root: str, files_p
     return spark.read.parquet(f"{root}/quarantine")
 
 
-COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("page", T.StringType()),
-        T.StructField("session_id", T.StringType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
-
-
-def stream_request_counts(
-    spark: SparkSession, requests_path: str, root: str, files_per_batch: int | None = None, lateness: str = "1 day"
-) -> DataFrame:
+def stream_request_counts(spark: SparkSession, requests_path: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Hourly requests and distinct sessions per page from the request stream.
 
-    A streaming aggregate keeps one count per (hour, page, session) in its
-    state store and emits updated counts; each batch upserts them into a
-    table partitioned by day, from which the hourly totals are read. State
-    expires with the watermark, ``lateness`` behind the latest request seen,
-    so requests arriving later than that are not counted.
+    Each batch writes its counts per (hour, page, session) into a partition of its
+    own, which a replay of the batch writes anew. The hourly totals are summed up
+    from all batches, so a request counts however late it arrives.
     """
-    ensure_checkpoint_dir(spark)
     path = f"{root}/session_counts"
-    per_session = (
-        request_stream(spark, requests_path, files_per_batch)
-        .withWatermark("requested_at", lateness)
-        .groupBy(F.window("requested_at", "1 hour").alias("w"), "page", "session_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.col("w.start").alias("window_start"), "page", "session_id", "rows")
-    )
-
-    def read_counts() -> DataFrame:
-        schema = T.StructType(COUNTS_SCHEMA.fields + [T.StructField("year", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
-        try:
-            df = spark.read.schema(schema).parquet(path)
-            df.limit(0).collect()
-            return df
-        except AnalysisException:
-            return spark.createDataFrame([], schema)
+    schema = "window_start timestamp, page string, session_id string, rows long, batch long"
 
-    def batch(df: DataFrame, _):
-        upd = df.withColumns({"year": F.lit(0), "bucket": F.unix_date(utc_date("window_start"))}).cache()
-        parts = [(r["year"], r["bucket"]) for r in upd.select("year", "bucket").distinct().collect()]
-        if parts:
-            old = read_counts().where(partition_filter(parts))
-            kept = old.join(upd.select("window_start", "page", "session_id"), ["window_start", "page", "session_id"], "left_anti")
-            overwrite_partitions(kept.unionByName(upd.select(*kept.columns)).checkpoint(), path)
-        upd.unpersist()
-
-    writer = per_session.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_stream").foreachBatch(batch)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    def batch(df: DataFrame, batch_id: int):
+        hour = F.window("requested_at", "1 hour")["start"].alias("window_start")
+        counts = df.groupBy(hour, "page", "session_id").agg(F.count(F.lit(1)).alias("rows"))
+        counts.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    _run(request_stream(spark, requests_path, files_per_batch), f"{root}/_stream", batch)
+    try:
+        counts = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        counts = spark.createDataFrame([], schema)
     return (
-        read_counts()
+        counts.groupBy("window_start", "page", "session_id")
+        .agg(F.sum("rows").alias("rows"))
         .groupBy("window_start", "page")
         .agg(F.sum("rows").cast("bigint").alias("requests"), F.count(F.lit(1)).alias("sessions"))
     )
