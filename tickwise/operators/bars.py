@@ -23,18 +23,19 @@ BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume")
 VALUE_COLUMNS = ("open", "high", "low", "close", "volume")
 
 
-def latest_deliveries(deliveries: DataFrame, keep_delivery: bool = False) -> DataFrame:
+def latest_deliveries(deliveries: DataFrame, keep_delivery: bool = False, values: tuple[str, ...] = VALUE_COLUMNS) -> DataFrame:
     """One row per ``(ticker, date)``: the latest landed delivery's values.
 
     ``deliveries`` has the bar columns plus ``landed_at`` and ``source_file``
     (see ``sources.feed_deliveries``). With ``keep_delivery`` the chosen
-    row's ``landed_at`` and ``source_file`` are kept as well.
+    row's ``landed_at`` and ``source_file`` are kept as well. Only the columns
+    ``values`` are read and moved.
     """
     pick = F.max(
-        F.struct("landed_at", "source_file", *VALUE_COLUMNS)
+        F.struct("landed_at", "source_file", *values)
     ).alias("pick")
     out = deliveries.groupBy("ticker", "date").agg(pick)
-    cols = [F.col("ticker"), F.col("date")] + [F.col(f"pick.{c}").alias(c) for c in VALUE_COLUMNS]
+    cols = [F.col("ticker"), F.col("date")] + [F.col(f"pick.{c}").alias(c) for c in values]
     if keep_delivery:
         cols += [F.col("pick.landed_at").alias("landed_at"), F.col("pick.source_file").alias("source_file")]
     return out.select(*cols)

@@ -200,7 +200,6 @@ def correlated_groups(
     correlations: DataFrame,
     watchlist: DataFrame,
     min_correlation: float = config.GROUP_MIN_CORRELATION,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """Connected components of the graph of strongly correlated pairs.
 
@@ -219,7 +218,8 @@ def correlated_groups(
     labels = watchlist.select(
         "ticker", F.struct("position", "ticker").alias("label")
     ).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         offered = edges.join(labels.withColumnRenamed("ticker", "src"), "src").select(
             F.col("dst").alias("ticker"), "label"
         )
@@ -236,8 +236,6 @@ def correlated_groups(
             .count()
         )
         labels = new
-        if changed == 0:
-            break
     return labels.select("ticker", F.col("label.ticker").alias("group_ticker"))
 
 

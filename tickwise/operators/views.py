@@ -2,9 +2,8 @@
 
 Per-ticker views filter on the ticker first; the filter is on the window's
 partition key, so Catalyst pushes it below the windows and the dedup down to
-the feed scan. "Latest row per ticker" is a ``row_number`` per ticker that
-Spark plans as a group limit inside the ticker partitioning the indicators
-already use, so it adds no shuffle.
+the feed scan. "Latest row per ticker" is the row without a successor in the
+ticker partitioning that the indicators already use, so it adds no shuffle.
 """
 
 from __future__ import annotations
@@ -151,3 +150,23 @@ def drawdown_episodes(dd: DataFrame) -> DataFrame:
             "end_date",
         )
     )
+
+
+def drawdown_recovery_days(dd: DataFrame) -> DataFrame:
+    """How many of its bars each drawdown episode took from trough to recovery.
+
+    ``mean_recovery_days`` is the ticker's mean over its recovered episodes, and
+    ``speed_rank`` its place among all tickers, fastest first; equal means share a
+    place. Both are NULL for a ticker that never recovered.
+    """
+    places = dd.select("ticker", "date", F.row_number().over(Window.partitionBy("ticker").orderBy("date")).alias("place"))
+    at = lambda column: places.select("ticker", F.col("date").alias(column), F.col("place").cast("long").alias(f"_{column}"))
+    episodes = drawdown_episodes(dd).join(at("trough_date"), ["ticker", "trough_date"]).join(at("end_date"), ["ticker", "end_date"], "left")
+    days = episodes.withColumn("recovery_days", F.col("_end_date") - F.col("_trough_date"))
+    means = days.groupBy("ticker").agg(F.avg("recovery_days").alias("mean_recovery_days")).where("mean_recovery_days is not null")
+    ranked = ordinal(means, [F.col("mean_recovery_days").asc(), F.col("ticker").asc()], "speed_rank")
+    ranks = ranked.groupBy("mean_recovery_days").agg(F.min("speed_rank").cast("long").alias("speed_rank"))
+    speeds = ranked.drop("speed_rank").join(ranks, "mean_recovery_days")
+    return days.join(speeds, "ticker", "left").select(
+        "ticker", "start_date", "trough_date", "end_date", "recovery_days", "mean_recovery_days", "speed_rank"
+    )

@@ -35,6 +35,8 @@ JOBS: dict[str, Job] = {
     "latest_sharpe_ranking": views.latest_sharpe_ranking,
     "worst_drawdown": views.worst_drawdown,
     "drawdown_episodes": views.drawdown_episodes,
+    "drawdown_recovery_days": views.drawdown_recovery_days,
+    "weekly_monthly_bars": views.weekly_monthly_bars,
     # correlations
     "ticker_pairs": correlations.ticker_pairs,
     "pairwise_correlation": correlations.pairwise_correlation,
@@ -75,6 +77,7 @@ JOBS: dict[str, Job] = {
     "full_refresh": refresh.full_refresh,
     "dashboard_snapshot_history": refresh.dashboard_snapshot_history,
     "scan_correlations": refresh.scan_correlations,
+    "scan_kpis": refresh.scan_kpis,
     # upserts and incremental refresh
     "upsert_bars": incremental.upsert_bars,
     "incremental_refresh": incremental.incremental_refresh,

@@ -10,19 +10,19 @@ from tickwise.plans.inputs import Inputs
 
 def daily_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentage change of each ticker's close from its previous bar."""
-    bars = Inputs(spark, data_dir).bars
+    bars = Inputs(spark, data_dir).closes
     return bars.transform(ind.with_daily_return).select("ticker", "date", "close", "daily_return")
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """7-row and 30-row simple moving averages of each ticker's close."""
-    bars = Inputs(spark, data_dir).bars
+    bars = Inputs(spark, data_dir).closes
     return bars.transform(ind.with_moving_averages).select("ticker", "date", "close", "ma7", "ma30")
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-row rolling sample deviation of daily returns, not annualized."""
-    bars = Inputs(spark, data_dir).bars
+    bars = Inputs(spark, data_dir).closes
     return (
         bars.transform(ind.with_daily_return)
         .transform(ind.with_volatility)
@@ -32,7 +32,7 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-row rolling Sharpe ratio of percent returns against a 2% annual rate."""
-    bars = Inputs(spark, data_dir).bars
+    bars = Inputs(spark, data_dir).closes
     return (
         bars.transform(ind.with_daily_return)
         .transform(ind.with_sharpe)
@@ -42,13 +42,13 @@ def rolling_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current drawdown of each ticker's close from its running peak."""
-    bars = Inputs(spark, data_dir).bars
+    bars = Inputs(spark, data_dir).closes
     return bars.transform(ind.with_drawdown).select("ticker", "date", "close", "max_drawdown")
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """14-row RSI from simple means of percentage gains and losses."""
-    bars = Inputs(spark, data_dir).bars
+    bars = Inputs(spark, data_dir).closes
     return (
         bars.transform(ind.with_daily_return)
         .transform(ind.with_rsi)

@@ -10,6 +10,7 @@ from tickwise.operators.bars import (
     bars_over_index_rows,
     flatten_index_frames,
     latest_deliveries,
+    universe_filter,
 )
 from tickwise.operators.indicators import kpi_table
 from tickwise.sources import (
@@ -51,6 +52,16 @@ class Inputs:
         """One bar per (ticker, date): the latest delivery, NaN as NULL."""
         return latest_deliveries(self.deliveries)
 
+    @cached_property
+    def closes(self) -> DataFrame:
+        """Bars with their close alone, for reports that need no other value."""
+        return latest_deliveries(self.deliveries, values=("close",))
+
+    @cached_property
+    def tracked_bars(self) -> DataFrame:
+        """Bars of watchlist tickers; other tickers are dropped before the feed is shuffled."""
+        return latest_deliveries(universe_filter(self.deliveries, self.watchlist))
+
     @cached_property
     def bars_with_delivery(self) -> DataFrame:
         """Bars with the chosen delivery's ``landed_at`` and ``source_file``."""

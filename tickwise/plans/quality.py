@@ -36,8 +36,7 @@ def lookback_filter(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_
 
 def universe_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars of watchlist tickers only."""
-    inp = Inputs(spark, data_dir)
-    return b.universe_filter(inp.bars, inp.watchlist)
+    return Inputs(spark, data_dir).tracked_bars
 
 
 def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading dates missing inside each ticker's history."""
-    return q.calendar_gaps(Inputs(spark, data_dir).bars)
+    return q.calendar_gaps(Inputs(spark, data_dir).closes)
 
 
 def benchmark_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +89,7 @@ def watchlist_coverage(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_
     inp = Inputs(spark, data_dir)
     days = config.LOOKBACK_DAYS
     combined = b.bars_over_index_rows(
-        b.lookback_filter(inp.bars, as_of, days), b.lookback_filter(inp.index_rows, as_of, days), inp.index_tickers
+        b.lookback_filter(inp.tracked_bars, as_of, days), b.lookback_filter(inp.index_rows, as_of, days), inp.index_tickers
     )
     return q.watchlist_coverage(combined, inp.watchlist, as_of, days)
 

@@ -7,7 +7,8 @@ Layers (all replaced as a whole on each run):
 * ``clean/kpis`` and ``clean/correlations``: indicators and pair
   correlations computed on the raw bars only;
 * catalog tables ``kpis`` and ``correlations``, copied from the clean layer
-  only once both clean outputs are written.
+  only once both clean outputs are written. Readers of a publication see both
+  tables of the last one that finished.
 
 Each step reads the previous step's written layer, so a step can be rerun on
 its own, and a rerun after a failure rewrites the same files.
@@ -29,7 +30,7 @@ from tickwise.operators.indicators import kpi_table
 from tickwise.plans.inputs import Inputs
 from tickwise.session import job_dir
 from tickwise.sources import BAR_SCHEMA, publish_tables as _publish, read_layer, read_watchlist, write_layer
-from tickwise.sources.layers import read_table
+from tickwise.sources.layers import last_publication
 
 COUNT_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
@@ -43,7 +44,7 @@ def raw_bars(inp: Inputs, as_of=config.DEFAULT_AS_OF, days: int = config.LOOKBAC
     every feed scan, the one that decides which index rows the feed already
     covers included, reads only the window's dates.
     """
-    feed_bars = b.lookback_filter(inp.bars, as_of, days)
+    feed_bars = b.lookback_filter(inp.tracked_bars, as_of, days)
     index_bars = b.lookback_filter(inp.index_rows, as_of, days)
     combined = b.bars_over_index_rows(feed_bars, index_bars, inp.index_tickers)
     return b.universe_filter(combined, inp.watchlist).select(*b.BAR_COLUMNS)
@@ -135,7 +136,7 @@ def dashboard_snapshot_history(
     # All windows together span [earliest as_of - days, latest as_of).
     first, last = min(as_of_dates), max(as_of_dates)
     span = days + (last - first).days
-    feed_bars = b.lookback_filter(inp.bars, last, span)
+    feed_bars = b.lookback_filter(inp.tracked_bars, last, span)
     index_bars = b.lookback_filter(inp.index_rows, last, span)
     combined = b.bars_over_index_rows(feed_bars, index_bars, inp.index_tickers)
     tracked = b.universe_filter(combined, inp.watchlist).select(*b.BAR_COLUMNS)
@@ -153,11 +154,25 @@ def dashboard_snapshot_history(
     return v.latest_rows(kpis, ["as_of", "ticker"]).select("as_of", *v.SNAPSHOT_COLUMNS)
 
 
+def _published(spark: SparkSession, data_dir: str, name: str, as_of) -> DataFrame:
+    root = f"{job_dir(spark, data_dir, f'refresh/{_as_of_tag(as_of)}')}/tables"
+    if last_publication(spark, root) is None:
+        publish_tables(spark, data_dir, as_of)
+    return spark.read.parquet(f"{last_publication(spark, root)}/{name}")
+
+
 def scan_correlations(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """The published ``correlations`` table, whole, after a loading run.
+    """The ``correlations`` table as last published, as the correlation page reads it.
+
+    Publishes first only if these inputs never were.
+    """
+    return _published(spark, data_dir, "correlations", as_of)
+
+
+def scan_kpis(spark: SparkSession, data_dir: str, ticker: str = config.BENCHMARK_TICKER, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """One ticker's rows of the ``kpis`` table as last published, oldest first.
 
-    Runs the loading job (extract, transform, publish) and reads the table
-    back through the catalog, as the dashboard's correlation page does.
+    Reads the published table only; landed data is read only if these inputs were
+    never published.
     """
-    publish_tables(spark, data_dir, as_of)
-    return read_table(spark, "correlations")
+    return _published(spark, data_dir, "kpis", as_of).where(F.col("ticker") == F.lit(ticker)).orderBy("date")

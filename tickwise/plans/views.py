@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise import config
 from tickwise.operators import indicators as ind
+from tickwise.operators import periods
 from tickwise.operators import views as v
 from tickwise.plans.inputs import Inputs
 
@@ -63,3 +64,13 @@ def worst_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each period a ticker spent below its running peak."""
     return v.drawdown_episodes(Inputs(spark, data_dir).bars.transform(ind.with_drawdown))
+
+
+def drawdown_recovery_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days from trough to recovery of each drawdown, and each ticker's speed."""
+    return v.drawdown_recovery_days(Inputs(spark, data_dir).closes.transform(ind.with_drawdown))
+
+
+def weekly_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly bars of every ticker, with the return over each period."""
+    return periods.weekly_monthly_bars(Inputs(spark, data_dir).bars)

@@ -7,9 +7,13 @@ are catalog tables copied from the clean layer.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 BAR_SCHEMA = T.StructType(
     [
@@ -24,6 +28,9 @@ BAR_SCHEMA = T.StructType(
 )
 
 
+PUBLICATION_SCHEMA = "at long, folder string"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a landed table ``name`` in an input folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -52,12 +59,12 @@ def publish_tables(
 ) -> dict[str, int]:
     """Creates or replaces each catalog table from its clean Parquet folder.
 
-    ``sources`` maps table name to clean folder; each table's data is copied
-    to ``location_root/<name>`` (so later clean runs do not change a published
-    table) and registered under its name. Call it only after every clean
-    output is written, so no table is replaced from a half-finished run.
-    Returns the rows now in each table.
+    ``sources`` maps table name to clean folder. Each publication copies the tables
+    to a new folder below ``location_root`` and registers them under their names; its
+    log entry comes last, so a stop in between leaves the publication before it as
+    the last one. Returns the rows now in each table.
     """
+    folder = f"{location_root.rstrip('/')}/{uuid.uuid4().hex}"
     counts: dict[str, int] = {}
     for name, path in sources.items():
         obs = Observation(f"published_{name}")
@@ -65,13 +72,19 @@ def publish_tables(
             spark.read.parquet(path)
             .observe(obs, F.count(F.lit(1)).alias("rows"))
             .write.mode("overwrite")
-            .option("path", f"{location_root.rstrip('/')}/{name}")
+            .option("path", f"{folder}/{name}")
             .saveAsTable(name)
         )
         counts[name] = int(obs.get["rows"])
+    entry = spark.createDataFrame([(time.time_ns(), folder)], PUBLICATION_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{location_root.rstrip('/')}/log")
     return counts
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """A published table, whole, as the dashboard reads it."""
-    return spark.table(name)
+def last_publication(spark: SparkSession, location_root: str) -> str | None:
+    """Folder of the last finished publication, or None."""
+    try:
+        log = spark.read.schema(PUBLICATION_SCHEMA).parquet(f"{location_root.rstrip('/')}/log")
+        return log.agg(F.max_by("folder", "at")).first()[0]
+    except AnalysisException:
+        return None
