@@ -108,7 +108,8 @@ def train(docs: DataFrame, grades: DataFrame, key: str = "doc_id", text: str = "
         for b in batches:
             yield pd.DataFrame({"key": b["key"], "grade": b["grade"], "words": [" ".join(sorted(features(t))) for t in b["text"]]})
 
-    texts = docs.select(F.col(key), F.col(text).alias("text")).join(drawn, key).select(F.col(key).cast("string").alias("key"), "grade", "text")
+    # Broadcast: ``per_grade`` bounds the drawn rows.
+    texts = docs.select(F.col(key), F.col(text).alias("text")).join(F.broadcast(drawn), key).select(F.col(key).cast("string").alias("key"), "grade", "text")
     rows = sorted(texts.mapInPandas(distinct, "key string, grade int, words string").collect())
     grade = np.array([r.grade for r in rows], int)
     drawn_counts = np.bincount(grade, minlength=levels)
