@@ -166,9 +166,11 @@ def groups_by_hand(texts, width=4):
     return {(k, len(sets[k]), g) for k, g in group.items()}
 
 
-@pytest.mark.parametrize("region", [1 << 21, 300])
-def test_similar_groups_equal_all_pairs(spark, monkeypatch, region):
+@pytest.mark.parametrize("region, cell, profiled", [(1 << 21, 1 << 20, 2000), (300, 1 << 20, 2000), (300, 1, 4)])
+def test_similar_groups_equal_all_pairs(spark, monkeypatch, region, cell, profiled):
     monkeypatch.setattr(jaccard_join, "REGION_SHINGLES", region)
+    monkeypatch.setattr(jaccard_join, "CELL_SETS", cell)
+    monkeypatch.setattr(jaccard_join, "PROFILED_SETS", profiled)
     rng, texts = random.Random(5), {0: None, 1: "", 2: " \n", 3: "One two", 4: "one  TWO", 5: "É a", 6: "é a"}
     for base in range(12):
         words = made_words(f"b{base}", rng.choice([8, 40, 150]), 10**6)

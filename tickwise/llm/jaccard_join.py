@@ -37,6 +37,10 @@ COUNTERS, COUNTERS_IN_ROW = 1 << 22, 1 << 12
 PROFILE, FINE_PROFILE, LONG, PROFILED_SETS = 64, 512, 2000, 2000
 #: Shingles of the sets that a task joins at once; larger regions are split.
 REGION_SHINGLES = 1 << 21
+#: Sets that a task takes from one cell; larger cells are split.
+CELL_SETS = 1 << 20
+#: A cell is named by the upper bits of its shingle; the others number the parts of a split one.
+PART = np.uint64(0xFFFF)
 
 
 @dataclass(frozen=True)
@@ -71,9 +75,9 @@ def profile(shingles: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, key: str, text: str, measure: Measure) -> tuple[DataFrame, np.ndarray]:
-    """``(key, set, n_shingles, profile)`` of every document, and which counters are frequent.
-
+    """``(key, set, n_shingles, profile)`` of every document, and a number for each counter.
 
+    That is 0 for rare shingles, else the parts into which the counter's cells are split.
     Each task counts shingles in ``COUNTERS`` counters, which are then added up.
     Frequent shingles come last in the order that cells follow, so passages that
     many documents share don't throw these into one cell. The order affects the
@@ -107,17 +111,18 @@ def describe_sets(docs: DataFrame, key: str, text: str, measure: Measure) -> tup
             for r, c in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
                 sums[r] = sums.get(r, 0) + np.frombuffer(zlib.decompress(c), np.uint32).astype(np.int64)
         if sums:
-            bits = [np.packbits(x > often).tobytes() for x in sums.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(bits, pa.binary())], ["row", "bits"])
+            parts = [np.where(x > often, 1 + (x - often) // CELL_SETS, 0).clip(0, int(PART)) for x in sums.values()]
+            packed = [zlib.compress(x.astype(np.uint16).tobytes(), 1) for x in parts]
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(packed, pa.binary())], ["row", "parts"])
 
     found = saved(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(describe, schema))
     sets = found.where(F.col("row").isNull()).select("key", "set", "n_shingles", "profile")
     mean = (sets.agg(F.sum("n_shingles")).first()[0] or 0) / COUNTERS
     often = mean + 6 * mean**0.5 + 8
-    frequent = np.zeros((COUNTERS // COUNTERS_IN_ROW, COUNTERS_IN_ROW // 8), np.uint8)
+    frequent = np.zeros((COUNTERS // COUNTERS_IN_ROW, COUNTERS_IN_ROW), np.uint16)
     counted = found.where(F.col("row").isNotNull()).select("row", "counts").repartition("row")
-    for r in counted.mapInArrow(add_up, "row int, bits binary").collect():  # half a megabyte in all
-        frequent[r.row] = np.frombuffer(r.bits, np.uint8)
+    for r in counted.mapInArrow(add_up, "row int, parts binary").collect():  # 8 MB at most in all
+        frequent[r.row] = np.frombuffer(zlib.decompress(r.parts), np.uint16)
     return sets, frequent.reshape(-1)
 
 
@@ -125,26 +130,30 @@ def regions(docs: DataFrame, text: str, frequent: np.ndarray, measure: Measure)
     """``(pivot, set)``: which sets are in the regions of other sets, the pivots.
 
     A cell's sets are taken by size and cut where the next is too large to link to
-    the one before; the first of each part is the pivot of the others.
+    the one before; the first of each part is the pivot of the others. Large cells are
+    dealt over several tasks, whose pivots then go through the same steps.
     """
-    marks = docs.sparkSession.sparkContext.broadcast(frequent)  # COUNTERS bits
+    marks = docs.sparkSession.sparkContext.broadcast(frequent)  # COUNTERS small numbers
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # the task's own sets: copies add nothing
         for b in batches:
             ids, sizes, first = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
             for t in b.column(0).to_pylist():
                 s = shingle_set(t, measure.width)
-                if len(s):
-                    counter = s >> np.uint64(42)
-                    late = (marks.value[counter >> np.uint64(3)] >> (np.uint8(7) - (counter & np.uint64(7)).astype(np.uint8))) & np.uint8(1)
-                    n, rare = measure.prefix(len(s)), s[late == 0]
-                    first.append(rare[:n] if len(rare) >= n else np.concatenate((rare, s[late == 1][: n - len(rare)])))
-                    ids.append(np.full(n, set_id(s)))
+                if len(s) and (own := set_id(s)) not in seen:
+                    seen.add(own)
+                    parts = marks.value[s >> np.uint64(42)].astype(np.uint64)
+                    n, rare = measure.prefix(len(s)), parts == 0
+                    s = (s & ~PART) | (np.uint64(own & int(PART)) % np.maximum(parts, np.uint64(1)))
+                    first.append(np.concatenate((s[rare][:n], s[~rare][: max(0, n - rare.sum())])))
+                    ids.append(np.full(n, own))
                     sizes.append(np.full(n, len(s), np.int32))
             columns = [np.concatenate(first).view(np.int64), np.concatenate(sizes), np.concatenate(ids)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["cell", "size", "set"])
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def members(batches: Iterator[pa.RecordBatch], split: bool = True) -> Iterator[pa.RecordBatch]:
+        """``split``: also report the pivots of split cells, with cell and size."""
         last = np.zeros((4, 0), np.int64)  # the row before: cell, size, set, pivot
         for b in batches:
             if not b.num_rows:
@@ -156,27 +165,50 @@ def regions(docs: DataFrame, text: str, frequent: np.ndarray, measure: Measure)
             heads = sets.copy()
             heads[:1] = last[3] if last.size else sets[:1]
             pivot = heads[np.maximum.accumulate(np.where(begins, np.arange(len(cell)), 0))]
-            new = np.flatnonzero(pivot != sets)
-            new = new[new >= last.shape[1]]
+            fresh = np.arange(len(cell)) >= last.shape[1]
             last = np.array([[cell[-1]], [size[-1]], [sets[-1]], [pivot[-1]]])
-            yield pa.RecordBatch.from_arrays([pa.array(pivot[new]), pa.array(sets[new])], ["pivot", "set"])
-
-    rows = docs.select(text).mapInArrow(cells, "cell long, size int, set long").repartition("cell")
-    return rows.sortWithinPartitions("cell", "size", "set").mapInArrow(members, "pivot long, set long").distinct()
+            if split:
+                new = np.flatnonzero(fresh & (pivot != sets))
+                whole = np.full(len(new), None)
+                yield pa.RecordBatch.from_arrays([pa.array(pivot[new]), pa.array(sets[new]), pa.array(whole, pa.int64()), pa.array(whole, pa.int32())], names)
+                sizes_change = np.ones(len(cell), bool)
+                sizes_change[1:] = begins[1:] | (size[1:] != size[:-1])
+                shingle = cell.view(np.uint64)
+                some = np.flatnonzero(fresh & sizes_change & (marks.value[shingle >> np.uint64(42)] > 1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pivot[some]), pa.array(pivot[some]), pa.array((shingle[some] & ~PART).view(np.int64)), pa.array(size[some].astype(np.int32))], names
+                )
+            else:
+                yield pa.RecordBatch.from_arrays([pa.array(pivot[fresh]), pa.array(sets[fresh])], names[:2])
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        return rows.repartition("cell").sortWithinPartitions("cell", "size", "set")
+
+    names = ["pivot", "set", "cell", "size"]
+    rows = docs.select(text).mapInArrow(cells, "cell long, size int, set long")
+    found = saved(in_order(rows).mapInArrow(members, "pivot long, set long, cell long, size int").distinct())
+    plain = found.where(F.col("cell").isNull()).select("pivot", "set")
+    parts = found.where(F.col("cell").isNotNull()).select("cell", "size", "set")
+    if parts.isEmpty():
+        return plain
+    # A split cell's first pivot takes over what its other pivots hold.
+    above = in_order(parts).mapInArrow(lambda b: members(b, False), "pivot long, set long").distinct().toDF("above", "pivot")
+    moved = plain.join(above, "pivot", "left").select(F.coalesce("above", "pivot").alias("pivot"), "set")
+    return moved.union(above.select("above", "pivot")).where("pivot <> set").distinct()
 
 
 def possible_members(members: DataFrame, sets: DataFrame, measure: Measure) -> DataFrame:
     """``(pivot, set, size)`` of the sets, pivots included, that may link to another in their region.
 
-    Two sets share at most the sum of the lesser counts of their profiles. Sets without
-    a profile and regions of more than ``PROFILED_SETS`` stay whole. The smallest set
-    that remains becomes the pivot.
+    Two sets share at most the sum of the lesser counts of their profiles. Regions that
+    hold a set without a profile or more than ``PROFILED_SETS`` stay whole; the latter
+    never come together in one task. The smallest set that remains becomes the pivot.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby((r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))), key=lambda r: r[0]):
             rows = list(rows)
-            if len(rows) <= PROFILED_SETS and all(r[3] for r in rows):
+            if all(r[3] for r in rows):
                 profiles = [np.frombuffer(r[3], np.uint16).astype(np.int64) for r in rows]
                 counts = np.array([p.reshape(PROFILE, -1).sum(1) for p in profiles])
                 long = np.flatnonzero([len(p) > PROFILE for p in profiles])
@@ -199,8 +231,11 @@ def possible_members(members: DataFrame, sets: DataFrame, measure: Measure) -> D
 
     each = sets.groupBy("set").agg(F.max("n_shingles").alias("size"), F.max("profile").alias("profile"))
     rows = members.select("pivot", "set").union(members.select("pivot", F.col("pivot").alias("set")).distinct())
-    dealt = rows.join(each, "set").select("pivot", "set", "size", "profile").repartition("pivot").sortWithinPartitions("pivot")
-    return dealt.mapInArrow(compare, "pivot long, set long, size long").distinct()
+    held = rows.groupBy("pivot").agg(F.count(F.lit(1)).alias("held"), F.min("set").alias("least"))
+    dealt = rows.join(held, "pivot").join(each, "set")
+    large = dealt.where(F.col("held") > PROFILED_SETS).select(F.col("least").alias("pivot"), "set", F.col("size").cast("long"))
+    small = dealt.where(F.col("held") <= PROFILED_SETS).select("pivot", "set", "size", "profile").repartition("pivot").sortWithinPartitions("pivot")
+    return small.mapInArrow(compare, "pivot long, set long, size long").union(large).distinct()
 
 
 class Region:
