@@ -13,6 +13,8 @@ one row per map task before the shuffle, and the shuffle key is the pair
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,13 @@ BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume")
 VALUE_COLUMNS = ("open", "high", "low", "close", "volume")
 
 
-def latest_deliveries(deliveries: DataFrame, keep_delivery: bool = False, values: tuple[str, ...] = VALUE_COLUMNS) -> DataFrame:
-    """One row per ``(ticker, date)``: the latest landed delivery's values.
+def latest_deliveries(
+    deliveries: DataFrame,
+    keep_delivery: bool = False,
+    values: tuple[str, ...] = VALUE_COLUMNS,
+    key: Sequence[str] = ("ticker", "date"),
+) -> DataFrame:
+    """One row per ``key``: the latest landed delivery's values.
 
     ``deliveries`` has the bar columns plus ``landed_at`` and ``source_file``
     (see ``sources.feed_deliveries``). With ``keep_delivery`` the chosen
@@ -34,8 +41,8 @@ def latest_deliveries(deliveries: DataFrame, keep_delivery: bool = False, values
     pick = F.max(
         F.struct("landed_at", "source_file", *values)
     ).alias("pick")
-    out = deliveries.groupBy("ticker", "date").agg(pick)
-    cols = [F.col("ticker"), F.col("date")] + [F.col(f"pick.{c}").alias(c) for c in values]
+    out = deliveries.groupBy(*key).agg(pick)
+    cols = [F.col(k) for k in key] + [F.col(f"pick.{c}").alias(c) for c in values]
     if keep_delivery:
         cols += [F.col("pick.landed_at").alias("landed_at"), F.col("pick.source_file").alias("source_file")]
     return out.select(*cols)

@@ -11,11 +11,15 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwise import config
 from tickwise.operators.correlation import returns_grid, series_returns
+from tickwise.operators.indicators import rows_window, with_drawdown, with_volatility
+from tickwise.session import saved
 
 
 def return_quantiles(bars: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -68,8 +72,6 @@ def return_factors(watch_bars: DataFrame, tickers: list[str], k: int = 3) -> Dat
 
 def risk_profile(bars: DataFrame) -> DataFrame:
     """Per ticker: mean daily return, return deviation and deepest drawdown."""
-    from tickwise.operators.indicators import with_drawdown
-
     r = series_returns(bars)
     dd = with_drawdown(bars.select("ticker", "date", "close")).groupBy("ticker").agg(
         F.min("max_drawdown").alias("worst_drawdown")
@@ -84,7 +86,7 @@ def risk_clusters(bars: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     """Clusters tickers by return, volatility and drawdown profile (KMeans on
     standardized features). Tickers whose profile is incomplete keep a NULL
     cluster instead of being dropped."""
-    prof = risk_profile(bars)
+    prof = saved(risk_profile(bars))  # one row per ticker, read by every step below
     feats = ["mean_return", "volatility", "worst_drawdown"]
     complete = prof.dropna(subset=feats)
     n = complete.count()
@@ -95,3 +97,33 @@ def risk_clusters(bars: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="x", predictionCol="cluster").fit(scaled)
     labels = model.transform(scaled).select("ticker", F.col("cluster").cast("int"))
     return prof.join(labels, "ticker", "left").select("ticker", "cluster", *feats)
+
+
+def volatility_forecast(bars: DataFrame, split: str = "2025-01-01", ahead: int = config.VOLATILITY_ROWS, min_rows: int = 5000) -> DataFrame:
+    """Forecasts each ticker's volatility over its next ``ahead`` bars, from ``split`` on.
+
+    A linear model of the volatility over the last 30 bars, the last 120 and all bars so
+    far, since volatility tends back to its long-run level. It learns from bars before
+    ``split`` alone. ``actual`` is what the volatility then was, NULL where unknown.
+    With fewer than ``min_rows`` rows to learn from, the forecast is the current volatility.
+    """
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    past = ["volatility_30d", "_half_year", "_ever"]
+    rows = with_volatility(series_returns(bars)).withColumns(
+        {
+            "_half_year": F.stddev_samp("daily_return").over(rows_window(120)),
+            "_ever": F.stddev_samp("daily_return").over(by_date.rowsBetween(Window.unboundedPreceding, 0)),
+            "actual": F.lead("volatility_30d", ahead).over(by_date),
+            "_known": F.lead("date", ahead).over(by_date),
+        }
+    ).where(F.col("volatility_30d").isNotNull())
+    vectors = VectorAssembler(inputCols=past, outputCol="_x")
+    learned = saved(rows.where((F.col("_known") < F.lit(split).cast("date")) & F.col("actual").isNotNull()).select(*past, "actual"))
+    weights, base = [1.0, 0.0, 0.0], 0.0
+    if learned.count() >= min_rows:
+        model = LinearRegression(featuresCol="_x", labelCol="actual", regParam=1e-3).fit(vectors.transform(learned))
+        weights, base = [float(w) for w in model.coefficients], float(model.intercept)
+    linear = sum((F.col(c) * w for c, w in zip(past, weights)), F.lit(base))
+    return rows.where(F.col("date") >= F.lit(split).cast("date")).select(
+        "ticker", "date", "volatility_30d", F.greatest(F.lit(0.0), linear).alias("forecast"), "actual"
+    )

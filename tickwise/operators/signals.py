@@ -7,6 +7,8 @@
   broadcast to the tickers' rows.
 * ``volume_spikes``: days on which volume reaches a multiple of the median
   volume of the ticker's previous 30 rows.
+* ``rsi_trades``: what buying oversold and selling overbought tickers would
+  have earned.
 """
 
 from __future__ import annotations
@@ -52,3 +54,25 @@ def volume_spikes(bars: DataFrame, rows: int = 30, multiple: float = 3.0) -> Dat
     return out.where(
         F.col("volume").isNotNull() & (F.col("median_volume") > 0) & (F.col("volume") >= F.lit(multiple) * F.col("median_volume"))
     ).withColumn("ratio", F.col("volume") / F.col("median_volume"))
+
+
+def rsi_trades(kpis: DataFrame, oversold: float = config.RSI_OVERSOLD, overbought: float = config.RSI_OVERBOUGHT) -> DataFrame:
+    """One row per purchase: bought when oversold, held until first overbought.
+
+    Rows without a positive close can't trade. Only the first of several equal signals
+    in a row counts, so trades never overlap. The sale and the return are NULL while a
+    ticker is still held.
+    """
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    buys = F.when(F.col("rsi") < oversold, True).when(F.col("rsi") > overbought, False)
+    signals = kpis.where(F.col("close") > 0).select("ticker", "date", "close", buys.alias("_buys")).where(F.col("_buys").isNotNull())
+    turns = signals.withColumn("_before", F.lag("_buys").over(by_date)).where(~F.col("_buys").eqNullSafe(F.col("_before")))
+    after = turns.withColumns({"sell_date": F.lead("date").over(by_date), "sell_close": F.lead("close").over(by_date)})
+    return after.where("_buys").select(
+        "ticker",
+        F.col("date").alias("buy_date"),
+        F.col("close").alias("buy_close"),
+        "sell_date",
+        "sell_close",
+        (100 * (F.col("sell_close") - F.col("close")) / F.col("close")).alias("trade_return"),
+    )

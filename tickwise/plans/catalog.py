@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     "drawdown_episodes": views.drawdown_episodes,
     "drawdown_recovery_days": views.drawdown_recovery_days,
     "weekly_monthly_bars": views.weekly_monthly_bars,
+    "rsi_signal_trades": views.rsi_signal_trades,
     # correlations
     "ticker_pairs": correlations.ticker_pairs,
     "pairwise_correlation": correlations.pairwise_correlation,
@@ -78,6 +79,8 @@ JOBS: dict[str, Job] = {
     "dashboard_snapshot_history": refresh.dashboard_snapshot_history,
     "scan_correlations": refresh.scan_correlations,
     "scan_kpis": refresh.scan_kpis,
+    "portfolio_kpis": refresh.portfolio_kpis,
+    "refresh_restatements": refresh.refresh_restatements,
     # upserts and incremental refresh
     "upsert_bars": incremental.upsert_bars,
     "incremental_refresh": incremental.incremental_refresh,
@@ -86,6 +89,7 @@ JOBS: dict[str, Job] = {
     "approx_correlation_screen": analytics.approx_correlation_screen,
     "return_factors": analytics.return_factors,
     "risk_clusters": analytics.risk_clusters,
+    "volatility_forecast": analytics.volatility_forecast,
     # streaming
     "stream_upsert_bars": streams.stream_upsert_bars,
     "stream_kpis": streams.stream_kpis,

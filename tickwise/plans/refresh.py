@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise import config
 from tickwise.operators import bars as b
 from tickwise.operators import correlation as corr
+from tickwise.operators import portfolio
 from tickwise.operators import views as v
 from tickwise.operators.indicators import kpi_table
 from tickwise.plans.inputs import Inputs
@@ -118,6 +119,11 @@ def full_refresh(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF)
     )
 
 
+def portfolio_kpis(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Indicators of all tracked tickers held in equal parts over the lookback."""
+    return portfolio.portfolio_kpis(raw_bars(Inputs(spark, data_dir), as_of))
+
+
 def month_starts(year: int) -> list[dt.date]:
     return [dt.date(year, m, 1) for m in range(1, 13)]
 
@@ -176,3 +182,47 @@ def scan_kpis(spark: SparkSession, data_dir: str, ticker: str = config.BENCHMARK
     never published.
     """
     return _published(spark, data_dir, "kpis", as_of).where(F.col("ticker") == F.lit(ticker)).orderBy("date")
+
+
+def refresh_restatements(
+    spark: SparkSession, data_dir: str, as_of_dates: list[dt.date] | None = None, days: int = config.LOOKBACK_DAYS
+) -> DataFrame:
+    """What each monthly refresh published from the data landed by then, beside today's values.
+
+    A refresh runs at 08:00 UTC on its ``as_of``. Index frames carry no landing time and
+    count as landed. Every delivery is copied to the refreshes whose window holds
+    it, once as known then and once as known now, and all indicators run together.
+    ``missing_bars`` counts bars that landed later, ``revised_bars`` closes that changed.
+    """
+    as_of_dates = as_of_dates or month_starts(2025)
+    inp = Inputs(spark, data_dir)
+    runs = F.array(*[F.struct(F.lit(d).alias("as_of"), F.lit(f"{d} 08:00:00 UTC").cast("timestamp").alias("at")) for d in as_of_dates])
+    key = ["as_of", "final", "ticker"]
+
+    def copies(rows: DataFrame, landed: Column) -> DataFrame:
+        in_window = lambda r: (F.col("date") >= F.date_sub(r["as_of"], days)) & (F.col("date") < r["as_of"])
+        held = rows.withColumn("_run", F.explode(F.filter(runs, in_window)))
+        both = held.withColumn("final", F.explode(F.when(landed, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(True)))))
+        return both.withColumn("as_of", F.col("_run.as_of")).drop("_run")
+
+    feed = copies(b.universe_filter(inp.deliveries, inp.watchlist), F.col("landed_at") < F.col("_run.at"))
+    bars = b.latest_deliveries(feed, values=("close",), key=[*key, "date"])
+    index = copies(b.universe_filter(inp.index_rows, inp.watchlist), F.lit(True)).select(*key, "date", "close")
+    taken = bars.where(F.col("ticker").isin(inp.index_tickers)).select(*key, "date")
+    rows = kpi_table(bars.unionByName(index.join(taken, [*key, "date"], "left_anti")), key=key)
+
+    values = ["close", "daily_return", "sharpe_ratio", "volatility_30d", "max_drawdown"]
+    version = lambda final, name: F.max(F.when(F.col("final") == final, F.struct(*values))).alias(name)
+    dates = rows.groupBy("as_of", "ticker", "date").agg(version(False, "known"), version(True, "now"))
+    known = F.col("known").isNotNull()
+    tiles = dates.groupBy("as_of", "ticker").agg(
+        F.max(F.when(known, F.struct("date", "known", "now"))).alias("tile"),
+        F.count_if(~known).alias("missing_bars"),
+        F.count_if(known & ~F.col("known.close").eqNullSafe(F.col("now.close"))).alias("revised_bars"),
+    )
+    return tiles.where(F.col("tile").isNotNull()).select(
+        "as_of", "ticker", "tile.date",
+        *[F.col(f"tile.known.{v}").alias(v) for v in values],
+        *[F.col(f"tile.now.{v}").alias(f"final_{v}") for v in values],
+        "missing_bars", "revised_bars",
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise import config
 from tickwise.operators import indicators as ind
-from tickwise.operators import periods
+from tickwise.operators import periods, signals
 from tickwise.operators import views as v
 from tickwise.plans.inputs import Inputs
 
@@ -74,3 +74,8 @@ def drawdown_recovery_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly bars of every ticker, with the return over each period."""
     return periods.weekly_monthly_bars(Inputs(spark, data_dir).bars)
+
+
+def rsi_signal_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buying each ticker when oversold and selling it when overbought would have earned."""
+    return signals.rsi_trades(Inputs(spark, data_dir).closes.transform(ind.with_daily_return).transform(ind.with_rsi))
