@@ -1,7 +1,8 @@
 """Prepare a text corpus for training, stage by stage.
 
 Each stage takes all documents that the one before kept and writes what it keeps
-itself, so a stopped run loses one stage at most.
+itself, so a stopped run loses one stage at most. Rows that repeat a ``doc_id`` count
+as one document: they stay or go together, and the mix takes them equally often.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """How often the weighted mix of sources takes each document."""
     mixed = mixing.mix(docs, "doc_id", F.array("source")).where("copies > 0")
-    return docs.join(mixed.select("doc_id", "copies", "taken"), "doc_id")
+    return docs.join(mixed.groupBy("doc_id").agg(F.max("copies").alias("copies"), F.max("taken").alias("taken")), "doc_id")
 
 
 STAGES = [

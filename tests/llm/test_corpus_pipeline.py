@@ -18,3 +18,10 @@ def test_stages_pass_documents_on(spark, data_root):
     mixed = corpus_pipeline.run(spark, folder)
     assert {*docs.columns, "copies"} <= {*mixed.columns}
     assert mixed.join(before, "doc_id", "left_anti").count() == 0
+
+
+def test_mix_keeps_repeated_rows_as_they_are(spark):
+    rows = [(1, "a b c", "x"), (1, "a b c", "x"), (2, "d e", "x"), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").groupBy("doc_id").count()
+    assert {r.doc_id: r["count"] for r in mixed.collect()}[1] == 2
