@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.session import checkpoint_root, ensure_checkpoint_dir
+from tickwise.session import checkpoint_root, saved
+
+__all__ = ["WORD_SPACE", "bound", "characters_of", "saved", "stored", "words"]
 
 #: Characters that separate words: space and U+0009 to U+000D.
 WORD_SPACE = " \t\n\x0b\x0c\r"
@@ -34,12 +36,6 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back from there."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared folder as Parquet and read back.
 
