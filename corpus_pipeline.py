@@ -2,7 +2,8 @@
 
 Each stage takes all documents that the one before kept and writes what it keeps
 itself, so a stopped run loses one stage at most. Rows that repeat a ``doc_id`` count
-as one document: they stay or go together, and the mix takes them equally often.
+as one document: they stay or go together, and the mix takes them equally often. So do
+rows without a ``doc_id``.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from tickwise.session import checkpoint_root
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognized."""
     model = language.train(docs.where(~jobs.held_out(F.col("doc_id"))), "doc_id")
-    known = language.identify(docs, model, docs.columns).where(F.col("lang_pred") != language.UNKNOWN)
-    return known.select(docs.columns)
+    found = language.identify(docs, model, [F.struct("*").alias("row")])
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +33,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
     groups = jaccard_join.similar_groups(docs, measure=jaccard_join.Measure(width=5))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    first = groups.where("doc_id <=> component_id").select("doc_id").distinct()
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +47,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """How often the weighted mix of sources takes each document."""
     mixed = mixing.mix(docs, "doc_id", F.array("source")).where("copies > 0")
-    return docs.join(mixed.groupBy("doc_id").agg(F.max("copies").alias("copies"), F.max("taken").alias("taken")), "doc_id")
+    taken = mixed.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"), F.max("taken").alias("taken"))
+    rows = docs.select(F.struct(*[c for c in docs.columns if c not in ("copies", "taken")]).alias("row"))
+    return rows.join(taken, F.col("row")["doc_id"].eqNullSafe(F.col("mixed_id"))).select("row.*", "copies", "taken")
 
 
 STAGES = [

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -25,3 +27,21 @@ def test_mix_keeps_repeated_rows_as_they_are(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mixed = corpus_pipeline.mix_sources(spark, docs, "").groupBy("doc_id").count()
     assert {r.doc_id: r["count"] for r in mixed.collect()}[1] == 2
+
+
+def test_stages_keep_odd_rows_and_columns(spark, tmp_path):
+    text = lambda i: " ".join(f"word{chr(97 + i)}{k}" for k in range(30))
+    rows = [(i, text(i // 2), "en", "x", 0) for i in range(8)] + [(None, text(9), None, None, None), (None, text(10), None, None, None), (9, None, "en", "x", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    own = ["lang_pred", "score", "row", "_boilerplate", "component_id", "mixed_id", "size"]
+    docs.select("*", *[F.lit("own").alias(c) for c in own], F.lit(5).alias("copies")).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    before = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, before, str(tmp_path))
+        assert after.columns == before.columns
+        before = after
+    kept = before.select("doc_id", *own).collect()
+    assert sorted((r[0] is None, r[0] or 0) for r in kept) == [(False, 0), (False, 2), (False, 4), (False, 6), (True, 0), (True, 0)]
+    assert {tuple(r[1:]) for r in kept} == {("own",) * len(own)}
+    assert corpus_pipeline.mix_sources(spark, before, "").where("copies = 5").count() == 0

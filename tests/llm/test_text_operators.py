@@ -107,6 +107,23 @@ def test_boilerplate_lines_go_by_host(spark):
     assert got[100].text == "page 0\nMenu" and got[200].text is None and got[201].text == ""
 
 
+def test_columns_of_the_input_never_clash(spark):
+    # A made-up person.
+    text, names = "Menu\nMr. Smith", ["_host", "_line", "_boilerplate", "_found", "_row", "_new", "row", "doc", "left", "dropped", "text of", "lang_pred", "score"]
+    docs = spark.createDataFrame([(i, text, "aa", "a") for i in range(4)] + [(None, None, None, None)], DOCS)
+    docs = docs.select("*", *[F.lit("own").alias(n) for n in names], F.lit("own").alias("n_dropped_lines"), F.lit("own").alias("n_replaced"))
+    model = language.train(docs, "doc_id")
+    results = [
+        (line_dedup.drop_boilerplate_lines(docs), {"n_dropped_lines"}),
+        (surrogates.replace_personal_data(docs, "secret"), {"n_replaced"}),
+        (language.identify(docs, model, docs.columns), {"lang_pred", "score"}),
+    ]
+    for got, replaced in results:
+        assert sorted(got.columns) == sorted(docs.columns)
+        assert rows(got, *[n for n in names if n not in replaced]) == {("own",) * len([n for n in names if n not in replaced])}
+        assert got.count() == 5 and not rows(got, *replaced) & {("own",) * len(replaced)}
+
+
 # Personal data
 
 
@@ -182,6 +199,13 @@ def test_similar_groups_equal_all_pairs(spark, monkeypatch, region, cell, profil
     assert jaccard_join.similar_groups(df.limit(0)).count() == 0
 
 
+def test_rows_without_a_key_link_to_nothing(spark):
+    df = spark.createDataFrame([(None, "a b c d e"), (None, "a b c d e"), (7, "a b c d e"), (3, "A b c d e"), (3, "x")], "doc_id long, text string")
+    got = jaccard_join.similar_groups(df)
+    assert got.count() == 5
+    assert rows(got, "doc_id", "n_shingles", "component_id") == {(None, 2, None), (7, 2, 3), (3, 2, 3), (3, 1, 3)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 300).selectExpr("id a", "id - 1 b").union(spark.createDataFrame([(900, 901)], "a long, b long"))
     assert rows(connected_components(links), "node", "component") == {(i, 0) for i in range(300)} | {(900, 900), (901, 900)}
@@ -274,6 +298,7 @@ def test_salvage_recovers_records_after_damage(pack):
 
 def test_pages_survive_an_archive(spark, tmp_path):
     pages = {i: html for i, html in enumerate([None, "", "é" * 499, "x" * 999, "x" * 999, "x" * 1000, "x" * 1000, "x" * 1000, "WARC/1.1\r\n" * 200])}
+    pages[None] = "no id"
     df = spark.createDataFrame([(i, f"http://h.example/{i}", h) for i, h in pages.items()], "page_id long, url string, html string")
     warc.write_archives(df, f"{tmp_path}/out", "page_id", "url", "html")
     archives = warc.read_archives(spark, f"{tmp_path}/out")

@@ -363,17 +363,20 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", mea
 
     Words are separated by white space, and A-Z count as a-z. ``component_id`` is the
     smallest key that a document reaches by links, itself included. Texts that are
-    NULL or have no words have no shingles and link to nothing. Keys are integers;
-    rows that repeat a key are kept. Sets are compared by 64-bit hashes.
+    NULL or have no words have no shingles and link to nothing; nor do rows without
+    a key, whose component is NULL. Keys are integers; rows that repeat a key are kept.
+    Sets are compared by 64-bit hashes.
     """
-    sets, frequent = describe_sets(docs, key, text, measure)
+    described, frequent = describe_sets(docs, key, text, measure)
+    sets, docs = described.where("key is not null"), docs.where(F.col(key).isNotNull())
     members = saved(possible_members(regions(docs, text, frequent, measure), sets, measure))
     groups = connected_components(region_links(members, sets, docs, key, text, measure))
     grouped = sets.join(groups, sets["set"] == groups["node"], "left").select(
         "key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set")).alias("component")
     )
     smallest = grouped.groupBy("component").agg(F.min("key").alias("smallest"))
-    return grouped.join(smallest, "component", "left").select(
+    lone = described.where("key is null").select(F.lit(None).cast("long").alias("component"), "key", "n_shingles", F.col("key").alias("smallest"))
+    return grouped.join(smallest, "component", "left").select("component", "key", "n_shingles", "smallest").union(lone).select(
         F.col("key").cast(docs.schema[key].dataType).alias(key),
         F.col("n_shingles"),
         F.coalesce("smallest", "key").alias("component_id"),

@@ -20,7 +20,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def held_out(key: Column) -> Column:
     """A third of all documents, by checksum of the id, that no language model may learn from."""
-    return F.crc32(key.cast("string").cast("binary")) % 3 == 1
+    return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKETS = 1 << 16
 #: Letters hashed at a time, so that very long texts need little memory.
@@ -130,14 +131,16 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str | Column], te
     """The columns ``keep`` with ``lang_pred`` and ``score`` (0 to 1) of every whole text.
 
     ``und`` with score 0 stands for texts that are NULL or have no letters, and for
-    every text if the model learned no language.
+    every text if the model learned no language. Columns of ``keep`` that have one of
+    these two names are replaced.
     """
-    rows = docs.select(*keep, F.col(text).alias("_text"))
-    schema = rows.drop("_text").schema.add("lang_pred", "string").add("score", "double")
+    kept = [(i, f) for i, f in enumerate(docs.select(*keep).schema) if f.name not in ("lang_pred", "score")]
+    schema = StructType([f for _, f in kept]).add("lang_pred", "string").add("score", "double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            names, scores = model.predict(b.column(b.num_columns - 1).to_pylist())
-            yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(names, pa.string()), pa.array(scores)], schema.names)
+            names, scores = model.predict(b.column(1).to_pylist())
+            own = b.column(0).flatten()
+            yield pa.RecordBatch.from_arrays([*[own[i] for i, _ in kept], pa.array(names, pa.string()), pa.array(scores)], schema.names)
 
-    return rows.mapInArrow(score, schema)
+    return docs.select(F.struct(*keep).alias("row"), F.col(text).alias("text")).mapInArrow(score, schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.text import WORD_SPACE, stored
+from tickwise.llm.text import WORD_SPACE, fields, stored
 
 
 def _line_key(line: Column) -> Column:
@@ -42,13 +42,17 @@ def drop_boilerplate_lines(
     A line is boilerplate when it occurs on at least ``min_pages`` pages and on
     more than ``max_share`` of all pages of its host. Blank lines stay. Every row
     stays, with an empty text if all its lines go; a NULL text stays NULL. Rows
-    without a host form a host of their own.
+    without a host form a host of their own. A column ``n_dropped_lines`` of ``docs``
+    is replaced.
     """
     known = stored(boilerplate_lines(docs, host, text, max_share, min_pages))
-    joined = docs.join(known, docs[host].eqNullSafe(known["_host"]), "left")
-    lines = F.split(docs[text], "\n")
+    joined = docs.select(F.struct("*").alias("row")).join(known, F.col("row")[host].eqNullSafe(F.col("_host")), "left")
+    whole = F.col("row")[text]
+    lines = F.split(whole, "\n")
     kept = F.filter(lines, lambda x: ~F.array_contains(F.col("_boilerplate"), _line_key(x)))
-    left = F.when(F.col("_boilerplate").isNull(), docs[text]).otherwise(F.array_join(kept, "\n"))
-    columns = [left.alias(text) if c == text else docs[c] for c in docs.columns]
-    dropped = F.when(F.col("_boilerplate").isNull() | docs[text].isNull(), 0).otherwise(F.size(lines) - F.size(kept))
-    return joined.select(*columns, dropped.cast("long").alias("n_dropped_lines"))
+    left = F.when(F.col("_boilerplate").isNull(), whole).otherwise(F.array_join(kept, "\n"))
+    names = [c for c in docs.columns if c != "n_dropped_lines"]
+    columns = [F.col("left").alias(text) if c == text else column for c, column in zip(names, fields("row", names))]
+    dropped = F.when(F.col("_boilerplate").isNull() | whole.isNull(), 0).otherwise(F.size(lines) - F.size(kept))
+    cleaned = joined.select("row", left.alias("left"), dropped.cast("long").alias("dropped"))
+    return cleaned.select(*columns, F.col("dropped").alias("n_dropped_lines"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.text import bound, saved
+from tickwise.llm.text import bound, fields, saved
 
 #: Titles that introduce a name.
 TITLES = [
@@ -128,17 +128,23 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", row: st
     """``docs`` with surrogates in ``text``, and the number of entities replaced.
 
     ``key`` is the secret that surrogates follow from. Texts without entities stay as
-    they are, and a NULL text stays NULL. Only texts with entities are shuffled.
+    they are, and a NULL text stays NULL. Only texts with entities are shuffled. A
+    column ``n_replaced`` of ``docs`` is replaced.
     """
-    entities = F.when(F.col(text).rlike(HINT), F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0)))
-    found = docs.withColumn("_found", F.coalesce(entities, F.array().cast("array<string>")))
-    found = found.withColumn("_row", F.when(F.size("_found") > 0, F.sha2(F.concat_ws("\x1f", F.col(row).cast("string"), text), 256)))
-    columns = [c for c in docs.columns if c != text]
+    whole = F.col("doc")[text]
+    entities = F.when(whole.rlike(HINT), F.regexp_extract_all(whole, F.lit(ENTITY), F.lit(0)))
+    found = docs.select(F.struct("*").alias("doc")).withColumn("_found", F.coalesce(entities, F.array().cast("array<string>")))
+    found = found.withColumn("_row", F.when(F.size("_found") > 0, F.sha2(F.concat_ws("\x1f", F.col("doc")[row].cast("string"), whole), 256)))
+    columns = [c for c in docs.columns if c != "n_replaced"]
     places = saved(found.where(F.size("_found") > 0).select("_row", F.posexplode("_found").alias("at", "value")).distinct())
     names = assign_surrogates(places, key)
     new = places.join(names, "value").groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate")))["surrogate"].alias("_new"))
-    gaps = F.split(F.col(text), ENTITY)
+    gaps = F.split(whole, ENTITY)
     filled = F.array_join(F.zip_with(gaps, F.col("_new"), lambda gap, s: F.concat(F.coalesce(gap, F.lit("")), F.coalesce(s, F.lit("")))), "")
-    changed = found.where(F.size("_found") > 0).join(new, "_row").withColumn(text, filled)
-    out = lambda df: df.select(*columns, text, F.size("_found").cast("long").alias("n_replaced"))
-    return out(found.where(F.size("_found") == 0)).union(out(changed)).select(*docs.columns, "n_replaced")
+    changed = found.where(F.size("_found") > 0).join(new, "_row")
+
+    def out(df: DataFrame, new_text: Column) -> DataFrame:
+        shown = [new_text.alias(text) if c == text else column for c, column in zip(columns, fields("doc", columns))]
+        return df.select(*shown, F.size("_found").cast("long").alias("n_replaced"))
+
+    return out(found.where(F.size("_found") == 0), whole).union(out(changed, filled))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwise.session import checkpoint_root, saved
 
-__all__ = ["WORD_SPACE", "bound", "characters_of", "saved", "stored", "words"]
+__all__ = ["WORD_SPACE", "bound", "characters_of", "fields", "saved", "stored", "words"]
 
 #: Characters that separate words: space and U+0009 to U+000D.
 WORD_SPACE = " \t\n\x0b\x0c\r"
@@ -27,6 +27,15 @@ def characters_of(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
+def fields(row: str, names: list[str], *replaced: str) -> list[Column]:
+    """The fields of the struct column ``row``, without those that new columns replace.
+
+    Operators that return all columns of their input carry these in one struct, so
+    that no name can clash with a column of their own.
+    """
+    return [F.col(row).getField(n).alias(n) for n in names if n not in replaced]
+
+
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

@@ -147,7 +147,7 @@ def write_archives(pages: DataFrame, folder: str, key: str, url: str, payload: s
     head = F.concat(
         F.lit("WARC/1.1" + NEWLINE),
         header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("key").cast("string"), F.lit(">"))),
+        header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("key").cast("string"), F.lit("")), F.lit(">"))),
         header("WARC-Target-URI", F.col("url")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         header("Payload-Length", F.col("bytes")),
@@ -203,8 +203,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_records(archives: DataFrame) -> DataFrame:
-    """One row per page record: size, digest and type, and which page a revisit refers to."""
-    page = lambda name: F.regexp_extract(F.col("headers")[name], r"<urn:page:(-?\d+)>", 1)
+    """One row per page record: size, digest and type, and which page a revisit refers to.
+
+    A page that was written without an id has none here either.
+    """
+    page = lambda name: F.nullif(F.regexp_extract(F.col("headers")[name], r"<urn:page:(-?\d+)>", 1), F.lit(""))
     records = archives.where(F.col("gap").isNull())
     revisit = F.col("headers")["warc-type"] == "revisit"
     return records.select(
