@@ -2,8 +2,8 @@
 
 Jobs write their layers under the cluster's shared checkpoint folder, read
 from the session (``spark.checkpoint.dir``, or the folder given to
-``SparkContext.setCheckpointDir``). The library never picks a local folder
-itself.
+``SparkContext.setCheckpointDir``). Only a local session that names none gets a
+temporary folder.
 """
 
 from __future__ import annotations
