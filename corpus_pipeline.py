@@ -31,8 +31,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = jaccard_join.similar_groups(docs, measure=jaccard_join.Measure(width=5))
+    """Keep the first document of each group of near copies: texts that share 80 % of their 5-word shingles."""
+    groups = jaccard_join.similar_groups(docs, measure=jaccard_join.Measure(width=5, part=80))
     first = groups.where("doc_id <=> component_id").select("doc_id").distinct()
     return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
 

@@ -22,6 +22,14 @@ def test_stages_pass_documents_on(spark, data_root):
     assert mixed.join(before, "doc_id", "left_anti").count() == 0
 
 
+def test_near_copies_share_four_fifths_of_their_shingles(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles
+    changed = lambda n: " ".join(words[: len(words) - n] + [f"x{i}" for i in range(n)])
+    docs = spark.createDataFrame([(1, changed(0)), (2, changed(10)), (3, " ".join(f"y{w}" for w in words))], "doc_id long, text string")
+    assert 0.8 < 90 / 110 < 0.85  # similarity of the first two
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
 def test_mix_keeps_repeated_rows_as_they_are(spark):
     rows = [(1, "a b c", "x"), (1, "a b c", "x"), (2, "d e", "x"), (3, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
