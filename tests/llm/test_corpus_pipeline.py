@@ -30,6 +30,15 @@ def test_near_copies_share_four_fifths_of_their_shingles(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 3}
 
 
+def test_one_of_many_copies_keeps_its_text(spark):
+    text = lambda i: "\n".join(" ".join(f"w{i}x{k}x{j}" for j in range(12)) for k in range(4))
+    rows = [(i, text(max(0, i - 19)), "x", 0) for i in range(60)]  # the first 20 are copies
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_copies(spark, corpus_pipeline.drop_boilerplate(spark, docs, ""), "")
+    mixed = {r.doc_id: r.text for r in corpus_pipeline.mix_sources(spark, kept, "").collect()}
+    assert mixed == {i: t for i, t, _, _ in rows if i == 0 or i > 19}
+
+
 def test_mix_keeps_repeated_rows_as_they_are(spark):
     rows = [(1, "a b c", "x"), (1, "a b c", "x"), (2, "d e", "x"), (3, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

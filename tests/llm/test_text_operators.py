@@ -107,6 +107,24 @@ def test_boilerplate_lines_go_by_host(spark):
     assert got[100].text == "page 0\nMenu" and got[200].text is None and got[201].text == ""
 
 
+def test_copies_of_a_page_keep_their_lines(spark):
+    story = [made_words(f"line{k}", 12, 10**6) for k in range(8)]
+
+    def near(i):
+        """The story with one word changed."""
+        changed = [list(line) for line in story]
+        changed[i % 8][i % 12] = f"x{i}"
+        return "\n".join(" ".join(line) for line in changed)
+
+    whole, menu = "\n".join(" ".join(line) for line in story), " ".join(made_words("menu", 60, 10**6))
+    other = [f"{menu}\n" + " ".join(made_words(f"own{i}", 12, 10**6)) for i in range(40)]
+    for copies in ([whole] * 30, [near(i) for i in range(30)]):
+        texts = [f"{menu}\n{t}" for t in copies] + other
+        docs = spark.createDataFrame([(i, t, None, "a") for i, t in enumerate(texts)], DOCS)
+        got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate_lines(docs).collect()}
+        assert got == {i: t.split("\n", 1)[1] for i, t in enumerate(texts)}
+
+
 def test_columns_of_the_input_never_clash(spark):
     # A made-up person.
     text, names = "Menu\nMr. Smith", ["_host", "_line", "_boilerplate", "_found", "_row", "_new", "row", "doc", "left", "dropped", "text of", "lang_pred", "score"]
