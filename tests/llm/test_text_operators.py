@@ -1,5 +1,6 @@
 """Text operators on small made-up rows, against brute force, round trips and known answers."""
 
+import base64
 import gzip
 import hashlib
 import random
@@ -314,6 +315,18 @@ def test_salvage_recovers_records_after_damage(pack):
     assert list(warc.salvage(b"")) == []
 
 
+def test_block_digests_in_base32_or_hexadecimal():
+    body = b"page " * 50
+    own, spoiled = record(1, body), record(1, body).replace(b"page page", b"page pale", 1)  # deliberately corrupted
+    sha1 = hashlib.sha1(body)
+    base32 = base64.b32encode(sha1.digest()).decode()
+    for digest in (base32, base32.lower(), sha1.hexdigest(), sha1.hexdigest().upper()):
+        stated = lambda data: data.replace(sha1.hexdigest().encode(), digest.encode())
+        assert [type(x) for x in warc.salvage(stated(own))] == [warc.Record]
+        assert [x.reason for x in warc.salvage(stated(spoiled))] == ["block digest differs"]
+    assert [type(x) for x in warc.salvage(own.replace(sha1.hexdigest().encode(), b"?"))] == [warc.Gap]
+
+
 def test_pages_survive_an_archive(spark, tmp_path):
     pages = {i: html for i, html in enumerate([None, "", "é" * 499, "x" * 999, "x" * 999, "x" * 1000, "x" * 1000, "x" * 1000, "WARC/1.1\r\n" * 200])}
     pages[None] = "no id"

@@ -7,6 +7,7 @@ one), goes on from there, and reports the bytes it passed over.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -43,6 +44,14 @@ class Damaged(Exception):
     pass
 
 
+def _sha1(digest: str) -> bytes | None:
+    """The 20 bytes that a digest states in hexadecimal or base32, in either case; None if it states none."""
+    try:
+        return bytes.fromhex(digest) if len(digest) == 40 else base64.b32decode(digest, casefold=True)
+    except ValueError:
+        return None
+
+
 def _record(data: bytes | memoryview, at: int) -> Record:
     """The checked record whose version line begins at ``at``."""
     begin = VERSION.match(data, at)
@@ -64,8 +73,8 @@ def _record(data: bytes | memoryview, at: int) -> Record:
     if data[last : last + 4] != b"\r\n\r\n":
         raise Damaged("block doesn't end where its length says")
     block = data[first:last]
-    digest = headers.get("warc-block-digest", "")
-    if digest.startswith("sha1:") and digest[5:] != hashlib.sha1(block).hexdigest():
+    algorithm, _, digest = headers.get("warc-block-digest", "").partition(":")
+    if algorithm.lower() == "sha1" and _sha1(digest.strip()) != hashlib.sha1(block).digest():
         raise Damaged("block digest differs")
     return Record(at, last + 4, headers, block)
 
