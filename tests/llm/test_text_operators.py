@@ -157,6 +157,29 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert (got[3].text, got[4].text, got[4].n_replaced) == (None, "v 2.0", 0)
 
 
+def test_phones_of_all_forms_are_replaced_whole(spark):
+    # Made-up numbers.
+    phones = [
+        "(212) 555-0199", "212-555-0199", "212.555.0199", "1-212-555-0199", "030 5550 1234", "(030) 5550-1234", "030/55501234", "01 23 45 67 89",
+        "+1.212.555.0199", "+1 212 555-0199", "+1 (212) 555-0199", "+12125550199", "+49 (0)30 5550 1234", "+33 1 23 45 67 89",
+    ]
+    others = ["01.02.2024 12:30", "2024-01-15", "12 (2012) 345-360", "1 000 000", "3.14159"]
+    docs = spark.createDataFrame([(i, f"Call {x}, or 10.") for i, x in enumerate(phones + others)], "doc_id long, text string")
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "secret").collect()}
+    for i, x in enumerate(phones):
+        assert got[i].n_replaced == 1 and x[-4:] not in got[i].text, x
+        assert re.sub(r"\d", "0", got[i].text) == re.sub(r"\d", "0", f"Call {x}, or 10."), x
+    assert [got[len(phones) + i].text for i in range(len(others))] == [f"Call {x}, or 10." for x in others]
+
+
+def test_names_are_replaced_without_their_title_too(spark):
+    # Made-up persons.
+    data = [(1, "Smith came. Mr Smith's dog saw Smith, not Smithson; Mrs Anna O'Hara-Lee did. Anna O'Hara-Lee left"), (2, "Smith and Anna")]
+    got = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(data, "doc_id long, text string"), "secret").collect()}
+    assert re.fullmatch(r"(\w+) came\. Mr \1's dog saw \1, not Smithson; Mrs (\w+) (\w+) did\. \2 \3 left", got[1].text), got[1].text
+    assert not re.search(r"Smith\b|Anna|Hara", got[1].text) and got[2].text == "Smith and Anna"
+
+
 def test_surrogates_stay_distinct_where_few_are_free(spark):
     entities = spark.range(90).selectExpr("concat('+49 ', id + 10) value")
     found = surrogates.assign_surrogates(entities, "secret").collect()

@@ -1,6 +1,7 @@
 """Replace personal data in texts by keyed surrogates of the same kind.
 
-Entities are found by patterns. Each gets a surrogate that follows from a secret
+Entities are found by patterns. A name that follows a title is then found wherever
+else it stands in the same text, with or without one. Each entity gets a surrogate that follows from a secret
 key: numbers and codes keep their length and punctuation, addresses keep their form,
 and names keep their script and gender. The same entity has the same surrogate
 everywhere, and two entities never share one: claims to surrogates are compared over
@@ -32,13 +33,19 @@ SYLLABLES = {
 ENDINGS = {"latin": ("na", "n"), "cyrillic": ("на", "н"), "greek": ("να", "ν")}
 
 TITLED = rf"\b(?:{'|'.join(TITLES)})\.? "
+#: Phone numbers without a country code: ten digits as 3-3-4, or a leading 0 and nine digits or more, but no date.
+NATIONAL = [
+    r"(?:1[ .-])?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    r"(?=\(?0(?:[ ()./-]{0,2}\d){8})(?!\d\d[ ./-]\d\d[ ./-](?:19|20)\d\d(?!\d))(?:\(0\d{1,4}\) ?|0\d{1,4}[ ./-])\d{2,8}(?:[ ./-]\d{2,8}){0,4}",
+]
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "phone": r"\+\d{1,3}(?:[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:-\d{2,4}){1,3}|(?: \d{2,4}){2,4}|\d{7,12})(?!\d)",
+    "phone": r"\+(?=(?:[ ()./-]{0,2}\d){7})\d{1,3}(?:[ .-]?\(\d{1,5}\))?(?:[ .-]?\d(?=[ .-]))?(?:[ ./-]?\d{2,8}){1,4}(?![./-]?\d)",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "number": r"(?<![\p{L}\d])(?:\d{3}-\d{2}-\d{4}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,7}|\d{9,19})(?![\p{L}\d])",
     "code": r"(?<![\p{L}\d_-])(?=[A-Za-z_-]*+\d)[A-Za-z0-9_-]{16,}(?![\p{L}\d])",
-    "name": rf"(?=\p{{Lu}})(?<={TITLED}|{TITLED}\p{{Lu}}[\p{{L}}'’-]{{1,20}} )\p{{Lu}}[\p{{L}}'’-]+",
+    "national phone": rf"(?<![\p{{L}}\d])(?:{'|'.join(NATIONAL)})(?![./-]?\d)",
+    "name": rf"(?=\p{{Lu}}[\p{{L}}'’-])(?<={TITLED}|{TITLED}\p{{Lu}}[\p{{L}}'’-]{{1,20}} )\p{{Lu}}\p{{L}}*+(?:(?!['’]s(?!\p{{L}}))['’-]\p{{L}}++)*+",
 }
 ENTITY = "|".join(PATTERNS.values())
 #: Every text with an entity matches this much faster pattern.
@@ -51,12 +58,20 @@ def kind_of(value: Column) -> Column:
         F.when(value.contains("@"), "email")
         .when(value.startswith("+"), "phone")
         .when(value.rlike(r"^\d+(\.\d+){3}$"), "ip")
-        .when(value.rlike(r"^[\d -]+$"), "number")
+        .when(value.rlike(r"^[\d ()./-]+$"), "number")
         .when(value.rlike(r"\d"), "code")
         .otherwise("name")
     )
 
 
+def _with_mentions(found: Column) -> Column:
+    """The pattern of all entities of a text, other mentions of the names ``found`` in it included."""
+    names = F.array_distinct(F.filter(found, lambda x: ~x.rlike(r"[\d@]") & (F.length(x) > 1)))
+    longest_first = F.transform(F.sort_array(F.transform(names, lambda x: F.struct(F.length(x), x.alias("name"))), asc=False), lambda x: x["name"])
+    mentions = F.concat(F.lit(rf"{ENTITY}|(?<![\p{{L}}\d])(?:"), F.array_join(longest_first, "|"), F.lit(r")(?![\p{L}\d])"))
+    return F.when(F.size(names) > 0, mentions).otherwise(ENTITY)
+
+
 def _scrambled(value: Column, draws: Column) -> Column:
     """``value`` with each letter and digit replaced by another of its kind."""
 
@@ -134,12 +149,15 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", row: st
     whole = F.col("doc")[text]
     entities = F.when(whole.rlike(HINT), F.regexp_extract_all(whole, F.lit(ENTITY), F.lit(0)))
     found = docs.select(F.struct("*").alias("doc")).withColumn("_found", F.coalesce(entities, F.array().cast("array<string>")))
+    found = found.withColumn("_pattern", _with_mentions(F.col("_found")))
+    mentioned = F.col("_pattern") != ENTITY
+    found = found.withColumn("_found", F.when(mentioned, F.regexp_extract_all(whole, F.col("_pattern"), F.lit(0))).otherwise(F.col("_found")))
     found = found.withColumn("_row", F.when(F.size("_found") > 0, F.sha2(F.concat_ws("\x1f", F.col("doc")[row].cast("string"), whole), 256)))
     columns = [c for c in docs.columns if c != "n_replaced"]
     places = saved(found.where(F.size("_found") > 0).select("_row", F.posexplode("_found").alias("at", "value")).distinct())
     names = assign_surrogates(places, key)
     new = places.join(names, "value").groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate")))["surrogate"].alias("_new"))
-    gaps = F.split(whole, ENTITY)
+    gaps = F.when(F.col("_pattern") != ENTITY, F.split(whole, F.col("_pattern"))).otherwise(F.split(whole, ENTITY))
     filled = F.array_join(F.zip_with(gaps, F.col("_new"), lambda gap, s: F.concat(F.coalesce(gap, F.lit("")), F.coalesce(s, F.lit("")))), "")
     changed = found.where(F.size("_found") > 0).join(new, "_row")
 
