@@ -72,6 +72,15 @@ def test_quality_rules_reject_symbol_texts_only_with_enough_labels(spark):
     assert quality_rules.apply_quality_rules(docs.limit(0), labels.limit(0)).count() == 0
 
 
+def test_few_hundred_labels_certify_a_rule(spark):
+    # Four languages with 220 good texts each; the bad ones are full of symbols.
+    texts = [(i, " ".join(w + "$$$" * (i // 4 % 11 == 0) for w in made_words(i, 60, 10**6)), "abcd"[i % 4], None) for i in range(4 * 242)]
+    docs = spark.createDataFrame(texts, DOCS)
+    labels = docs.select("doc_id", (F.floor(F.col("doc_id") / 4) % 11 != 0).cast("int").alias("quality"))
+    got = {r.doc_id: r.kept for r in quality_rules.apply_quality_rules(docs, labels).collect()}
+    assert got == {i: i // 4 % 11 != 0 for i in range(len(texts))}
+
+
 # Language identification
 
 

@@ -1,13 +1,15 @@
 """Quality rules whose thresholds are certified to reject few good documents.
 
 A rule rejects a document when one of its signals (a share between 0 and 1)
-exceeds a cutoff. Cutoffs are chosen on labelled documents, separately for each
-stratum. A cutoff is certified when an exact binomial test rejects the
-hypothesis that it discards more than the allowed share of good documents; the
-test level is divided by the number of tests (Bonferroni), so all certified
-cutoffs hold together with the stated confidence. Of the certified cutoffs, the
-one that separates bad from good documents best is used. A stratum with too few
-labels to certify anything keeps all its documents.
+exceeds its cutoff. Cutoffs are chosen on labelled documents, separately for each
+stratum. Joint settings of all signals are tested in a fixed sequence, from those that
+reject least to those that reject most. A setting is certified when an exact binomial
+test, and so that of every setting before it, rejects the hypothesis that it discards
+more than the allowed share of good documents. Each sequence has the full level of its
+stratum; only the strata share the level (Bonferroni), so all certified settings hold
+together with the stated confidence. Of these, the one that separates bad from good
+documents best is used. A stratum with too few labels to certify anything keeps all
+its documents.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.text import WORD_SPACE, bound, characters_of, saved, words
+from tickwise.llm.text import WORD_SPACE, bound, characters_of, saved, stored, words
 
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -128,34 +130,32 @@ def certified_cutoffs(
     max_false_rejection: float = 0.02,
     confidence: float = 0.95,
 ) -> DataFrame:
-    """Per stratum, the chosen cutoff of each signal, or NULL where none is certified.
+    """Per stratum, the chosen cutoff of each signal, or NULL where it has none.
 
-    The allowed false rejection is shared equally by the signals, so all rules
-    together discard at most ``max_false_rejection`` of a stratum's good
-    documents. Rows with a NULL label are left out.
+    All rules together discard at most ``max_false_rejection`` of a stratum's good
+    documents. Each step of the sequence lowers one cutoff; steps that catch no further
+    bad document are left out. Good labels have no part in this, as the tests require.
+    Rows with a NULL label or stratum are left out.
     """
     known = labelled.where(F.col(good).isNotNull())
-    rejected = lambda s, c, ok: F.count_if((F.col(s) > c) & (F.col(good) == F.lit(ok)))
-    counts = known.groupBy(stratum).agg(
-        F.count_if(F.col(good)).alias("n"),
-        F.array(
-            *[
-                F.struct(F.lit(s).alias("signal"), F.lit(c).alias("cutoff"), rejected(s, c, True).alias("k"), rejected(s, c, False).alias("bad"))
-                for s, cs in cutoffs.items()
-                for c in cs
-            ]
-        ).alias("tests"),
-    )
-    tests = sum(map(len, cutoffs.values()))
-    counts = saved(counts)
-    level = (1 - confidence) / (tests * max(1, counts.count()))
-    rows = counts.select(stratum, "n", F.explode("tests").alias("t"))
-    certified = binomial_tail(F.col("t.k"), F.col("n"), max_false_rejection / len(cutoffs)) <= level
+    falling = {s: sorted(cs, reverse=True) for s, cs in cutoffs.items()}
+    steps = [(s, cs[i], cs[i - 1] if i else 1.0) for i in range(max(map(len, falling.values()))) for s, cs in falling.items() if i < len(cs)]
+    catches = [F.count_if(~F.col(good) & (F.col(s) > c) & (F.col(s) <= above)) > 0 for s, c, above in steps]
+    useful = stored(known.groupBy(stratum).agg(F.array(*catches).alias("_useful")))
+    level = (1 - confidence) / max(1, useful.count())
+
+    rejects = [F.when(F.col("_useful")[i] & (F.col(s) > c), i) for i, (s, c, _) in enumerate(steps)]
+    first = known.join(useful, stratum).select(stratum, good, "_useful", F.least(*rejects).alias("_first"))
+    rejected = lambda i, ok: F.count_if((F.col("_first") <= i) & (F.col(good) == F.lit(ok)))
+    tests = [F.struct(F.lit(i).alias("step"), rejected(i, True).alias("k"), rejected(i, False).alias("bad")) for i in range(len(steps))]
+    counts = first.groupBy(stratum, "_useful").agg(F.count_if(F.col(good)).alias("n"), F.array(*tests).alias("tests"))
+    rows = counts.select(stratum, "_useful", "n", F.explode("tests").alias("t"))
     gain = F.col("t.bad") - F.col("t.k")
-    best = lambda s: F.max(
-        F.when(certified & (gain > 0) & (F.col("t.signal") == s), F.struct(gain.alias("gain"), F.col("t.cutoff").alias("cutoff")))
-    )["cutoff"]
-    return rows.groupBy(stratum).agg(*[best(s).alias(f"{s}_cutoff") for s in cutoffs])
+    certified = (gain > 0) & (binomial_tail(F.col("t.k"), F.col("n"), max_false_rejection) <= level)
+    best = rows.groupBy(stratum, "_useful").agg(F.max(F.when(certified, F.struct(gain.alias("gain"), (-F.col("t.step")).alias("back")))).alias("best"))
+    chosen = best.select(stratum, "_useful", (-F.col("best")["back"]).alias("_last"))
+    lowest = lambda s: F.array_min(F.array(*[F.when(F.col("_useful")[i] & (F.col("_last") >= i), c) for i, (t, c, _) in enumerate(steps) if t == s]))
+    return chosen.select(stratum, *[lowest(s).alias(f"{s}_cutoff") for s in cutoffs])
 
 
 def apply_quality_rules(
