@@ -10,7 +10,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontaminate, jaccard_join, language, line_dedup, mixing, quality_rules, surrogates, toxicity, warc
+from tickwise.llm import (
+    decontaminate, jaccard_join, language, line_dedup, mixing, quality_rules, ranked_search, secret_scan, surrogates, token_alignment, toxicity, warc,
+)
 from tickwise.session import checkpoint_root
 
 
@@ -81,3 +83,27 @@ def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard_join.similar_groups(table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where secrets stand in every document, and how many of each known form."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    labelled = lambda strings, secret: strings.select("value", F.lit(secret).alias("secret"))
+    samples = labelled(secret_scan.ordinary_strings(docs), False).union(labelled(secret_scan.random_strings(spark), True))
+    found = secret_scan.find_secrets(docs, secret_scan.train(samples))
+    of_kind = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in secret_scan.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(of_kind(*secret_scan.KINDS)), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+
+
+def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    aligned = token_alignment.align_tokens(table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", *token_alignment.COUNTS, "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

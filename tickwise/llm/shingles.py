@@ -11,6 +11,7 @@ import numpy as np
 #: Bytes hashed at a time; a longer single word is hashed in one go.
 CHUNK = 1 << 20
 SPACE = re.compile(rb"[\x20\x09-\x0d]")
+NOT_SPACE = np.array([x != 32 and not 9 <= x <= 13 for x in range(256)])
 BASE = 0x9E3779B97F4A7C15
 FACTORS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
@@ -39,12 +40,15 @@ def _pieces(data: bytes) -> Iterator[bytes]:
         at = end
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word, in order; A-Z and a-z are alike."""
+def word_hashes(text: str | None, word_bytes: np.ndarray = NOT_SPACE) -> np.ndarray:
+    """A 64-bit hash of each word, in order; A-Z and a-z are alike.
+
+    Words are runs of bytes for which ``word_bytes`` is true. It is never so for white space.
+    """
     found = [np.zeros(0, np.uint64)]
     for piece in _pieces((text or "").encode()):
         b = np.frombuffer(piece, np.uint8)
-        inside = np.concatenate(([False], (b != 32) & ((b < 9) | (b > 13)), [False]))
+        inside = np.concatenate(([False], word_bytes[b], [False]))
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         begin, end = edges[::2], edges[1::2]
         value = b + np.uint8(32) * ((b >= 65) & (b <= 90)) + np.uint64(1)
