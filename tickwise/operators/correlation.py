@@ -9,7 +9,7 @@ built; per group of dates (all dates, or one calendar year) only
 * per ticker ``s = sum r`` and ``q = sum r^2``,
 * per pair ``p = sum r_a * r_b`` (blocked matrix products, see ``gram``)
 
-are computed, and ``corr = (n p - s_a s_b) / sqrt((n q_a - s_a^2)(n q_b - s_b^2))``,
+are computed from returns that are saved once, and ``corr = (n p - s_a s_b) / sqrt((n q_a - s_a^2)(n q_b - s_b^2))``,
 NULL when either series is constant (a factor under the root is not
 positive), clamped to [-1, 1].
 """
@@ -23,6 +23,7 @@ from tickwise import config
 from tickwise.operators.gram import pair_products
 from tickwise.operators.indicators import with_daily_return
 from tickwise.operators.ranking import ordered_pairs, ordinal
+from tickwise.session import saved
 
 # A variance this small relative to n * q is treated as zero (a constant series).
 _CONSTANT_TOLERANCE = 1e-12
@@ -105,7 +106,7 @@ def pairwise_correlation(
     """
     pairs = ticker_pairs(watchlist).select("ticker1", "ticker2")
     k = watchlist.count()
-    return grouped_correlation(series_returns(watch_bars), pairs, k, None, block_tickers)
+    return grouped_correlation(saved(series_returns(watch_bars)), pairs, k, None, block_tickers)
 
 
 def yearly_correlation(
@@ -117,7 +118,7 @@ def yearly_correlation(
 
     Returns are computed on each whole series, then split by year.
     """
-    rets = series_returns(watch_bars).withColumn("year", F.year("date"))
+    rets = saved(series_returns(watch_bars)).withColumn("year", F.year("date"))
     years = sorted(r["year"] for r in rets.select("year").distinct().collect())
     pairs = ticker_pairs(watchlist).select("ticker1", "ticker2")
     by_year = pairs.select(

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.plans import analytics, correlations, incremental, indicators, quality, refresh, streams, traffic, views
+from tickwise.plans import analytics, correlations, history, incremental, indicators, quality, refresh, streams, traffic, views
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -49,6 +49,7 @@ JOBS: dict[str, Job] = {
     "correlated_groups": correlations.correlated_groups,
     "returns_pivot": correlations.returns_pivot,
     "returns_grid": correlations.returns_grid,
+    "lead_lag_pairs": correlations.lead_lag_pairs,
     # ingestion steps and feed quality
     "ingest_bars": quality.ingest_bars,
     "normalize_columns": quality.normalize_columns,
@@ -81,15 +82,22 @@ JOBS: dict[str, Job] = {
     "scan_kpis": refresh.scan_kpis,
     "portfolio_kpis": refresh.portfolio_kpis,
     "refresh_restatements": refresh.refresh_restatements,
+    "publish_datasets": refresh.publish_datasets,
+    "minimum_variance_weights": refresh.minimum_variance_weights,
     # upserts and incremental refresh
     "upsert_bars": incremental.upsert_bars,
     "incremental_refresh": incremental.incremental_refresh,
+    "bars_as_of": history.bars_as_of,
+    "changed_kpis": history.changed_kpis,
+    "expire_versions": history.expire_versions,
     # approximate and model-based reports
     "approx_return_quantiles": analytics.approx_return_quantiles,
     "approx_correlation_screen": analytics.approx_correlation_screen,
     "return_factors": analytics.return_factors,
     "risk_clusters": analytics.risk_clusters,
     "volatility_forecast": analytics.volatility_forecast,
+    "volatility_regimes": analytics.volatility_regimes,
+    "similar_periods": analytics.similar_periods,
     # streaming
     "stream_upsert_bars": streams.stream_upsert_bars,
     "stream_kpis": streams.stream_kpis,

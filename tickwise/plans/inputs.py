@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.operators.bars import (
     bars_over_index_rows,
@@ -27,12 +29,14 @@ class Inputs:
     """The landed tables of one input folder and what every job derives first.
 
     Nothing is read until a property is used; each property is a lazy
-    DataFrame, so Catalyst still sees (and prunes) the whole plan.
+    DataFrame, so Catalyst still sees (and prunes) the whole plan. With
+    ``landed_before``, feed rows that landed at that moment or later are not seen.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, landed_before: dt.datetime | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.landed_before = landed_before
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)
@@ -40,7 +44,8 @@ class Inputs:
     @cached_property
     def feed(self) -> DataFrame:
         """Landed vendor rows, as delivered."""
-        return read_feed(self.spark, self.path("bar_feed"))
+        feed = read_feed(self.spark, self.path("bar_feed"))
+        return feed if self.landed_before is None else feed.where(F.col("landed_at") < F.lit(self.landed_before))
 
     @cached_property
     def deliveries(self) -> DataFrame:
@@ -62,6 +67,11 @@ class Inputs:
         """Bars of watchlist tickers; other tickers are dropped before the feed is shuffled."""
         return latest_deliveries(universe_filter(self.deliveries, self.watchlist))
 
+    @cached_property
+    def tracked_closes(self) -> DataFrame:
+        """Closes of watchlist tickers, read without the other values."""
+        return latest_deliveries(universe_filter(self.deliveries, self.watchlist), values=("close",))
+
     @cached_property
     def bars_with_delivery(self) -> DataFrame:
         """Bars with the chosen delivery's ``landed_at`` and ``source_file``."""

@@ -7,8 +7,9 @@ Layers (all replaced as a whole on each run):
 * ``clean/kpis`` and ``clean/correlations``: indicators and pair
   correlations computed on the raw bars only;
 * catalog tables ``kpis`` and ``correlations``, copied from the clean layer
-  only once both clean outputs are written. Readers of a publication see both
-  tables of the last one that finished.
+  only once both clean outputs are written. Each input folder and data set has a
+  schema of its own, so none replaces another's tables. Readers of a publication
+  see both tables of the last one that finished.
 
 Each step reads the previous step's written layer, so a step can be rerun on
 its own, and a rerun after a failure rewrites the same files.
@@ -17,6 +18,7 @@ its own, and a rerun after a failure rewrites the same files.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +31,9 @@ from tickwise.operators import portfolio
 from tickwise.operators import views as v
 from tickwise.operators.indicators import kpi_table
 from tickwise.plans.inputs import Inputs
-from tickwise.session import job_dir
-from tickwise.sources import BAR_SCHEMA, publish_tables as _publish, read_layer, read_watchlist, write_layer
-from tickwise.sources.layers import last_publication
+from tickwise.session import job_dir, saved
+from tickwise.sources import BAR_SCHEMA, publish_tables as _publish, read_layer, write_layer
+from tickwise.sources.layers import last_publication, show_as
 
 COUNT_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
@@ -55,12 +57,10 @@ def _as_of_tag(as_of) -> str:
     return dt.date.fromisoformat(str(as_of)).isoformat()
 
 
-def extract(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF, root: str | None = None) -> tuple[str, int]:
+def extract(inp: Inputs, as_of, root: str) -> tuple[str, int]:
     """Writes the raw bars layer; returns its folder and the rows written."""
-    root = root or job_dir(spark, data_dir, f"refresh/{_as_of_tag(as_of)}")
     path = f"{root}/raw_bars"
-    n = write_layer(raw_bars(Inputs(spark, data_dir), as_of), path, "raw_bars")
-    return path, n
+    return path, write_layer(raw_bars(inp, as_of), path, "raw_bars")
 
 
 def transform(spark: SparkSession, raw_path: str, watchlist: DataFrame, root: str) -> dict[str, tuple[str, int]]:
@@ -76,47 +76,81 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
+def _root(spark: SparkSession, data_dir: str, as_of, job: str = "refresh") -> str:
+    return job_dir(spark, data_dir, f"{job}/{_as_of_tag(as_of)}")
+
+
 def extract_bars(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Extraction job: writes the raw bars layer and returns it as read back."""
-    path, _ = extract(spark, data_dir, as_of)
+    path, _ = extract(Inputs(spark, data_dir), as_of, _root(spark, data_dir, as_of))
     return read_layer(spark, path, BAR_SCHEMA)
 
 
 def transform_clean(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Transformation job: raw layer to clean kpis and correlations; returns the kpis."""
-    root = job_dir(spark, data_dir, f"refresh/{_as_of_tag(as_of)}")
-    raw_path, _ = extract(spark, data_dir, as_of, root)
-    inp = Inputs(spark, data_dir)
-    out = transform(spark, raw_path, inp.watchlist, root)
-    return spark.read.parquet(out["kpis"][0])
+    root, inp = _root(spark, data_dir, as_of), Inputs(spark, data_dir)
+    raw_path, _ = extract(inp, as_of, root)
+    return spark.read.parquet(transform(spark, raw_path, inp.watchlist, root)["kpis"][0])
+
+
+def schema_of(data_dir: str, dataset: str = "all") -> str:
+    """The catalog schema that holds the tables of one data set of an input folder."""
+    return f"{dataset}_{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def refresh(inp: Inputs, as_of, root: str, schema: str) -> dict[str, int]:
+    """Extracts, transforms and publishes; returns the rows written, by table.
+
+    The steps run in order and stop at the first failure; both clean outputs are
+    complete before either table is replaced.
+    """
+    raw_path, n_raw = extract(inp, as_of, root)
+    out = transform(inp.spark, raw_path, inp.watchlist, root)
+    published = _publish(inp.spark, {name: path for name, (path, _) in out.items()}, f"{root}/tables", schema)
+    return {"raw_bars": n_raw, **published}
+
+
+def _refresh_all(spark: SparkSession, data_dir: str, as_of, job: str) -> dict[str, int]:
+    """A refresh of all tracked tickers, whose tables are also those of the current schema."""
+    root = _root(spark, data_dir, as_of, job)
+    rows = refresh(Inputs(spark, data_dir), as_of, root, schema_of(data_dir))
+    show_as(spark, last_publication(spark, f"{root}/tables"), ["kpis", "correlations"])
+    return rows
 
 
 def publish_tables(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Loading job: replaces tables ``kpis`` and ``correlations`` from the clean outputs."""
-    root = job_dir(spark, data_dir, f"refresh/{_as_of_tag(as_of)}")
-    raw_path, _ = extract(spark, data_dir, as_of, root)
-    out = transform(spark, raw_path, Inputs(spark, data_dir).watchlist, root)
-    published = _publish(spark, {name: path for name, (path, _) in out.items()}, f"{root}/tables")
-    return _counts(spark, [(name, published[name]) for name in ("kpis", "correlations")])
+    rows = _refresh_all(spark, data_dir, as_of, "refresh")
+    return _counts(spark, [(name, rows[name]) for name in ("kpis", "correlations")])
 
 
 def full_refresh(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """Daily end-to-end job: landed files to published tables, with row counts.
+    """Daily end-to-end job: landed files to published tables.
 
-    Extract, transform and publish run in order and stop at the first
-    failure; both clean outputs are complete before either table is
-    replaced. Returns the rows written to ``raw_bars`` and now in the
-    ``kpis`` and ``correlations`` tables.
+    Returns the rows written to ``raw_bars`` and now in the ``kpis`` and ``correlations`` tables.
     """
-    root = job_dir(spark, data_dir, f"full_refresh/{_as_of_tag(as_of)}")
-    raw_path, n_raw = extract(spark, data_dir, as_of, root)
-    watchlist = read_watchlist(spark, Inputs(spark, data_dir).path("watchlist"))
-    out = transform(spark, raw_path, watchlist, root)
-    published = _publish(spark, {name: path for name, (path, _) in out.items()}, f"{root}/tables")
-    return _counts(
-        spark,
-        [("raw_bars", n_raw), ("kpis", published["kpis"]), ("correlations", published["correlations"])],
-    )
+    return _counts(spark, [*_refresh_all(spark, data_dir, as_of, "full_refresh").items()])
+
+
+def publish_datasets(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Publishes indices and stocks apart, each as tables ``kpis`` and ``correlations`` of its own schema.
+
+    Indices are the tracked tickers that start with ``^``. Reports each table as read back by name.
+    """
+    is_index = F.col("ticker").startswith("^")
+    datasets = {"indices": is_index, "stocks": ~is_index}
+    for dataset, chosen in datasets.items():
+        inp = Inputs(spark, data_dir)
+        inp.watchlist = inp.watchlist.where(chosen)
+        refresh(inp, as_of, _root(spark, data_dir, as_of, f"datasets/{dataset}"), schema_of(data_dir, dataset))
+    report = None
+    for dataset in datasets:
+        for name, tickers in (("kpis", F.array("ticker")), ("correlations", F.array("ticker1", "ticker2"))):
+            table = spark.table(f"{schema_of(data_dir, dataset)}.{name}")
+            held = table.select(F.explode(tickers).alias("ticker")).agg(F.count_distinct("ticker").alias("tickers"))
+            row = table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(dataset).alias("dataset"), F.lit(name).alias("table_name"), "row_count", held.scalar().alias("tickers"))
+            report = row if report is None else report.union(row)
+    return report
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
@@ -124,6 +158,11 @@ def portfolio_kpis(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_O
     return portfolio.portfolio_kpis(raw_bars(Inputs(spark, data_dir), as_of))
 
 
+def minimum_variance_weights(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """The mix of tracked tickers with the lowest volatility over the last year, beside equal parts."""
+    return portfolio.minimum_variance_weights(saved(raw_bars(Inputs(spark, data_dir), as_of).select("ticker", "date", "close")))
+
+
 def month_starts(year: int) -> list[dt.date]:
     return [dt.date(year, m, 1) for m in range(1, 13)]
 
@@ -161,7 +200,7 @@ def dashboard_snapshot_history(
 
 
 def _published(spark: SparkSession, data_dir: str, name: str, as_of) -> DataFrame:
-    root = f"{job_dir(spark, data_dir, f'refresh/{_as_of_tag(as_of)}')}/tables"
+    root = f"{_root(spark, data_dir, as_of)}/tables"
     if last_publication(spark, root) is None:
         publish_tables(spark, data_dir, as_of)
     return spark.read.parquet(f"{last_publication(spark, root)}/{name}")

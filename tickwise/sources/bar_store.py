@@ -9,10 +9,11 @@ batches or order, changes nothing. It replaces only the partitions its rows fall
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.operators.bars import latest_deliveries
-from tickwise.sources.versions import VersionedTable, partitions_of, with_partition
+from tickwise.sources.versions import KEPT_VERSIONS, VersionedTable, in_partitions, partitions_of, with_partition
 
 STORED_BAR_SCHEMA = T.StructType(
     [
@@ -32,8 +33,8 @@ STORED_BAR_SCHEMA = T.StructType(
 class BarStore:
     """Upsertable bars table at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16, kept_versions: int = KEPT_VERSIONS):
+        self.buckets, self.kept_versions = buckets, kept_versions
         self.table = VersionedTable(spark, path, STORED_BAR_SCHEMA)
 
     def read(self) -> DataFrame:
@@ -43,15 +44,25 @@ class BarStore:
     def bars(self) -> DataFrame:
         return self.read().select(*self.table.columns)
 
-    def merge(self, deliveries: DataFrame) -> DataFrame:
+    def merge(self, deliveries: DataFrame, label: str | None = None) -> DataFrame:
         """Upserts delivered rows; returns the incoming rows, one per
         ``(ticker, date)`` (cached; the caller may ``unpersist`` it).
 
-        ``deliveries`` has the bar columns plus ``landed_at`` and ``source_file``.
+        ``deliveries`` has the bar columns plus ``landed_at`` and ``source_file``. Only
+        partitions with a delivery later than the stored one are written, so rows that
+        come again leave no new version. ``label`` names the version in the table's log.
         """
         incoming = with_partition(latest_deliveries(deliveries, keep_delivery=True), self.buckets).cache()
         parts = partitions_of(incoming)
         if parts:
-            both = self.table.read(parts).select(*self.table.columns).unionByName(incoming.select(*self.table.columns))
-            self.table.replace(with_partition(latest_deliveries(both, keep_delivery=True), self.buckets), parts)
+            known = self.table.read(parts).select("ticker", "date", F.struct("landed_at", "source_file").alias("_known"))
+            later = incoming.join(known, ["ticker", "date"], "left").where(
+                F.col("_known").isNull() | (F.struct("landed_at", "source_file") > F.col("_known"))
+            )
+            parts = partitions_of(later)
+        if parts:
+            new = incoming.where(in_partitions(parts))
+            both = self.table.read(parts).select(*self.table.columns).unionByName(new.select(*self.table.columns))
+            self.table.replace(with_partition(latest_deliveries(both, keep_delivery=True), self.buckets), parts, label)
+            self.table.expire(self.kept_versions)
         return incoming

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tickwise.operators.indicators import KPI_COLUMNS
 from tickwise.sources.layers import BAR_SCHEMA
-from tickwise.sources.versions import VersionedTable, partitions_of, with_partition
+from tickwise.sources.versions import KEPT_VERSIONS, VersionedTable, partitions_of, with_partition
 
 KPI_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField(c, T.DoubleType(), True) for c in KPI_COLUMNS])
 
@@ -33,6 +33,12 @@ class KpiStore:
     def kpis(self) -> DataFrame:
         return self.read().select(*[f.name for f in KPI_SCHEMA.fields])
 
+    def changed(self, bars: DataFrame) -> DataFrame:
+        """Those of ``bars`` (with their partition columns) that the stored rows don't hold with the same values."""
+        values = [f.name for f in BAR_SCHEMA.fields if f.name not in ("ticker", "date")]
+        stored = self.table.read(partitions_of(bars)).select("ticker", "date", F.struct(*values).alias("_stored"))
+        return bars.join(stored, ["ticker", "date"], "left").where(~F.col("_stored").eqNullSafe(F.struct(*values))).drop("_stored")
+
     def replace_tails(self, recomputed: DataFrame, changes: DataFrame) -> None:
         """Rows of each changed ticker dated ``from_date`` or later become ``recomputed``.
 
@@ -46,4 +52,5 @@ class KpiStore:
             c = changes.select(F.col("ticker").alias("_t"), "from_date")
             kept = old.join(c, (old["ticker"] == c["_t"]) & (old["date"] >= c["from_date"]), "left_anti")
             self.table.replace(kept.unionByName(fresh), parts)
+            self.table.expire(KEPT_VERSIONS)
         fresh.unpersist()

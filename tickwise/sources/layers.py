@@ -8,9 +8,8 @@ are catalog tables copied from the clean layer.
 from __future__ import annotations
 
 import time
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -28,6 +27,8 @@ BAR_SCHEMA = T.StructType(
 )
 
 
+#: The last publication, the next one, and one for readers that began before the last.
+PUBLICATIONS = 3
 PUBLICATION_SCHEMA = "at long, folder string"
 
 
@@ -54,17 +55,18 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def publish_tables(
-    spark: SparkSession, sources: dict[str, str], location_root: str
-) -> dict[str, int]:
-    """Creates or replaces each catalog table from its clean Parquet folder.
+def publish_tables(spark: SparkSession, sources: dict[str, str], location_root: str, schema: str) -> dict[str, int]:
+    """Creates or replaces each table of the catalog's ``schema`` from its clean Parquet folder.
 
     ``sources`` maps table name to clean folder. Each publication copies the tables
-    to a new folder below ``location_root`` and registers them under their names; its
-    log entry comes last, so a stop in between leaves the publication before it as
-    the last one. Returns the rows now in each table.
+    to the oldest of PUBLICATIONS folders below ``location_root`` and registers them under
+    their names; its log entry comes last, so a stop in between leaves the publication before
+    it as the last one, and readers of that one finish undisturbed. Returns the rows now in
+    each table.
     """
-    folder = f"{location_root.rstrip('/')}/{uuid.uuid4().hex}"
+    root = location_root.rstrip("/")
+    folder = f"{root}/{len(_publications(spark, root)) % PUBLICATIONS}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
     counts: dict[str, int] = {}
     for name, path in sources.items():
         obs = Observation(f"published_{name}")
@@ -73,18 +75,29 @@ def publish_tables(
             .observe(obs, F.count(F.lit(1)).alias("rows"))
             .write.mode("overwrite")
             .option("path", f"{folder}/{name}")
-            .saveAsTable(name)
+            .saveAsTable(f"`{schema}`.`{name}`")
         )
         counts[name] = int(obs.get["rows"])
     entry = spark.createDataFrame([(time.time_ns(), folder)], PUBLICATION_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{location_root.rstrip('/')}/log")
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/log")
     return counts
 
 
-def last_publication(spark: SparkSession, location_root: str) -> str | None:
-    """Folder of the last finished publication, or None."""
+def show_as(spark: SparkSession, folder: str, names: list[str]) -> None:
+    """Make the published tables in ``folder`` those of the current schema, too."""
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.catalog.createTable(name, path=f"{folder}/{name}", source="parquet")
+
+
+def _publications(spark: SparkSession, root: str) -> list[Row]:
     try:
-        log = spark.read.schema(PUBLICATION_SCHEMA).parquet(f"{location_root.rstrip('/')}/log")
-        return log.agg(F.max_by("folder", "at")).first()[0]
+        return sorted(spark.read.schema(PUBLICATION_SCHEMA).parquet(f"{root}/log").collect())
     except AnalysisException:
-        return None
+        return []
+
+
+def last_publication(spark: SparkSession, location_root: str) -> str | None:
+    """Folder of the last finished publication, or None."""
+    finished = _publications(spark, location_root.rstrip("/"))
+    return finished[-1]["folder"] if finished else None

@@ -5,20 +5,28 @@ puts its partitions into a folder of their own. Then one small file, appended to
 the table's log, says that these partitions now count. Readers follow the log, so
 a write that stops at any point leaves the table as it was, and a write may read
 the partitions that it replaces.
+
+Each write leaves a version of the whole table, which can be read later until it
+expires. Expiry deletes the partitions that only expired versions hold.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+#: Versions that stay readable while batches follow each other.
+KEPT_VERSIONS = 3
 PARTITION_COLUMNS = ("year", "bucket")
 PARTITION_FIELDS = [T.StructField("year", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
-LOG_SCHEMA = T.StructType([T.StructField("entry", T.LongType()), T.StructField("version", T.StringType()), *PARTITION_FIELDS])
+LOG_SCHEMA = T.StructType(
+    [T.StructField("entry", T.LongType()), T.StructField("version", T.StringType()), *PARTITION_FIELDS, T.StructField("label", T.StringType())]
+)
+EXPIRED_SCHEMA = "oldest long"
 
 
 def with_partition(df: DataFrame, buckets: int, key: str = "ticker", date_col: str = "date") -> DataFrame:
@@ -29,6 +37,10 @@ def partitions_of(df: DataFrame) -> list[tuple[int, int]]:
     return [(r["year"], r["bucket"]) for r in df.select(*PARTITION_COLUMNS).distinct().collect()]
 
 
+def in_partitions(partitions: list[tuple[int, int]]) -> Column:
+    return _place(*PARTITION_COLUMNS).isin([f"{y}/{b}" for y, b in partitions])
+
+
 def _place(*columns: str) -> Column:
     return F.concat_ws("/", *[F.col(c).cast("string") for c in columns])
 
@@ -39,22 +51,31 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark, self.path, self.schema = spark, path, schema
         self.columns = [f.name for f in schema.fields]
+        self._written: set[str] = set()
 
-    def _current(self) -> tuple[int, dict[tuple[int, int], str]]:
-        """The last log entry and the version that counts for each partition."""
+    def _rows(self, name: str, schema: T.StructType | str) -> list[Row]:
         try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log").collect()
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").collect()
         except AnalysisException:
-            return -1, {}
-        rows.sort(key=lambda r: r["entry"])
-        return max([-1, *(r["entry"] for r in rows)]), {(r["year"], r["bucket"]): r["version"] for r in rows}
+            return []
+
+    def _log(self) -> list[Row]:
+        return sorted(self._rows("log", LOG_SCHEMA), key=lambda r: r["entry"])
 
-    def read(self, partitions: list[tuple[int, int]] | None = None) -> DataFrame:
+    def versions(self) -> dict[int, str | None]:
+        """The log entry of each version that can still be read, oldest first, and its label."""
+        oldest = max((r["oldest"] for r in self._rows("expired", EXPIRED_SCHEMA)), default=0)
+        return {r["entry"]: r["label"] for r in self._log() if r["entry"] >= oldest}
+
+    def read(self, partitions: list[tuple[int, int]] | None = None, entry: int | None = None) -> DataFrame:
         """Stored rows with their partition columns, of all partitions or of those given.
 
-        Other partitions are left out before their files are opened.
+        Other partitions are left out before their files are opened. ``entry`` picks an
+        earlier version.
         """
-        _, current = self._current()
+        if entry is not None and entry not in self.versions():
+            raise ValueError(f"version {entry} of {self.path} has expired or never was")
+        current = {(r["year"], r["bucket"]): r["version"] for r in self._log() if entry is None or r["entry"] <= entry}
         chosen = {p: v for p, v in current.items() if partitions is None or p in set(partitions)}
         schema = T.StructType(self.schema.fields + PARTITION_FIELDS)
         if not chosen:
@@ -65,14 +86,34 @@ class VersionedTable:
         places = sorted(f"{v}/{y}/{b}" for (y, b), v in chosen.items())
         return rows.where(_place("version", *PARTITION_COLUMNS).isin(places)).drop("version")
 
-    def replace(self, rows: DataFrame, partitions: list[tuple[int, int]]) -> None:
+    def replace(self, rows: DataFrame, partitions: list[tuple[int, int]], label: str | None = None) -> None:
         """``rows`` become all that the given partitions hold.
 
         Spark splits partitions that are too large for one task.
         """
-        entry, _ = self._current()
+        entry = max((r["entry"] for r in self._log()), default=-1) + 1
         version = f"v{uuid.uuid4().hex}"
         dealt = rows.select(*self.columns, *PARTITION_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
         dealt.write.partitionBy(*PARTITION_COLUMNS).parquet(f"{self.path}/data/version={version}")
-        log = self.spark.createDataFrame([(entry + 1, version, y, b) for y, b in partitions], LOG_SCHEMA)
+        self._written.add(version)
+        log = self.spark.createDataFrame([(entry, version, y, b, label) for y, b in partitions], LOG_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+
+    def expire(self, keep: int) -> None:
+        """Keep the newest ``keep`` versions readable and delete what only older ones hold.
+
+        A reader of a kept version loses nothing. Only files that this object wrote are
+        deleted; those of earlier runs stay, but nothing refers to them.
+        """
+        kept = sorted(self.versions())[-keep:]
+        if not kept:
+            return
+        log = self._log()
+        needed = {(r["year"], r["bucket"]): r for r in log if r["entry"] <= kept[0]}
+        gone = [r for r in log if r["entry"] < kept[0] and needed[r["year"], r["bucket"]] is not r and r["version"] in self._written]
+        if kept[0] > max((r["oldest"] for r in self._rows("expired", EXPIRED_SCHEMA)), default=0):
+            # Said first, so that nobody starts to read a version that is about to go.
+            self.spark.createDataFrame([(kept[0],)], EXPIRED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/expired")
+        for r in gone:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/version={r['version']}/year={r['year']}/bucket={r['bucket']}")
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
