@@ -84,4 +84,4 @@ def minimum_variance_weights(bars: DataFrame, dates: int = 252, min_share: float
     returns = with_daily_return(bars.select("ticker", "date", "close")).where(F.col("daily_return").isNotNull())
     days = [r[0] for r in returns.select("date").distinct().orderBy(F.desc("date")).limit(dates).collect()]
     latest = returns.where(F.col("date") >= (days[-1] if days else None)).select("ticker", "date", "daily_return")
-    return latest.groupBy(F.lit(0)).applyInPandas(_weigh(len(days), min_share), "ticker string, weight double, volatility double, equal_volatility double")
+    return latest.groupBy().applyInPandas(_weigh(len(days), min_share), "ticker string, weight double, volatility double, equal_volatility double")
