@@ -27,7 +27,7 @@ from tickwise.llm.text import stored
 from tickwise.llm.token_alignment import ranges
 
 #: Words of a shard's documents; a longer document has a shard of its own.
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 19
 #: Different words of the queries searched in one pass over the index.
 QUERY_WORDS = 1 << 18
 BLOCK = 256
@@ -39,8 +39,8 @@ SCALE = 1_000_000_000
 TERM_BYTES = np.array([x >= 128 or chr(x).isalnum() for x in range(256)])
 
 ARRAYS = {
-    "lengths": np.int64, "terms": np.uint64, "list_starts": np.int64, "blocks": np.int32, "block_starts": np.int64,
-    "most": np.int64, "shortest": np.int64, "places": np.uint8, "times": np.uint8, "many_at": np.int64, "many": np.int64,
+    "lengths": np.int32, "terms": np.uint64, "list_starts": np.int32, "blocks": np.int32, "block_starts": np.int32,
+    "most": np.int32, "shortest": np.int32, "places": np.uint8, "times": np.uint8, "many_at": np.int32, "many": np.int32,
 }
 
 
@@ -115,6 +115,7 @@ class Corpus:
 
     def scores(self, weight: int, times: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """A term's score in documents of ``lengths`` terms that hold it ``times`` times."""
+        times, lengths = times.astype(np.int64), lengths.astype(np.int64)
         if len(lengths) and 90 * int(lengths.max()) * self.documents >= 1 << 63:
             share = np.array([90 * n * self.documents // self.terms for n in lengths.tolist()], np.int64)
         else:
@@ -140,7 +141,7 @@ class Shard:
         sizes = a["block_starts"][blocks + 1] - starts
         at = ranges(starts, sizes)
         documents = np.repeat(a["blocks"][blocks].astype(np.int64) * BLOCK, sizes) + a["places"][at]
-        times = a["times"][at].astype(np.int64)
+        times = a["times"][at].astype(np.int32)
         many = np.flatnonzero(times == MANY)
         times[many] = a["many"][np.searchsorted(a["many_at"], at[many])]
         return documents, self.corpus.scores(weight, times, a["lengths"][documents])

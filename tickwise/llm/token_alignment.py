@@ -41,7 +41,7 @@ SLICE_PAIRS = 1 << 22
 FAN = 32
 #: Characters of text handled at a time, and of distinct words remembered.
 BLOCK = 1 << 20
-REMEMBERED = 1 << 23
+REMEMBERED = 1 << 24
 #: White space by Unicode, and the mark that stands for a space in pieces.
 SPACES = "\t-\r \x85\xa0  -     　▁"
 WORD_START = re.compile(f" (?<=[^{SPACES}] )(?=.)", re.DOTALL)
@@ -139,22 +139,29 @@ class Aligner:
         a = chain.from_iterable(x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False))
         return np.fromiter(a, np.int64), np.fromiter(chain.from_iterable(self.b.encode(words, num_threads=1)), np.int64)
 
+    def _lossless(self, words: list[str], encoded: tuple[np.ndarray, np.ndarray]) -> bool:
+        """Whether both tokenizers give back the bytes of ``words``."""
+        text = "".join(f" {w}" for w in words).encode()
+        return all(b"".join(map(t.__getitem__, ids.tolist())) == text for t, ids in zip((self.bytes_a, self.bytes_b), encoded))
+
     def _lossy(self, words: list[str]) -> list[str]:
         """Those of ``words`` that one of the tokenizers does not give back byte by byte."""
-        text = "".join(f" {w}" for w in words).encode()
-        if all(b"".join(map(t.__getitem__, ids.tolist())) == text for t, ids in zip((self.bytes_a, self.bytes_b), self._encoded(words))):
+        if self._lossless(words, self._encoded(words)):
             return []
         half = len(words) // 2
         return self._lossy(words[:half]) + self._lossy(words[half:]) if half else words
 
     def learn(self, words: list[str]) -> None:
-        lossy = set(self._lossy(words))
+        encoded = self._encoded(words)
+        lossy = set() if self._lossless(words, encoded) else set(self._lossy(words))
         whole = np.array([w not in lossy for w in words])
         kept = [w for w in words if w not in lossy]
+        if lossy:
+            encoded = self._encoded(kept)
         measures = np.zeros((len(words), 7), np.int64)
         groups, sizes, links = [""] * len(words), np.zeros(len(words), np.int64), np.zeros(0, np.int64)
         if kept:
-            measures[whole], links, found = self._aligned(kept)
+            measures[whole], links, found = self._aligned(kept, *encoded)
             sizes[whole] = measures[whole, 4]
             for i, text in zip(np.flatnonzero(whole).tolist(), found):
                 groups[i] = text
@@ -165,9 +172,8 @@ class Aligner:
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes)))
         self.links = np.concatenate((self.links, links))
 
-    def _aligned(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    def _aligned(self, words: list[str], a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """The measures, links and groups of ``words``, aligned as one text."""
-        a, b = self._encoded(words)
         ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
         cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
         word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
