@@ -135,6 +135,33 @@ def test_copies_of_a_page_keep_their_lines(spark):
         assert got == {i: t.split("\n", 1)[1] for i, t in enumerate(texts)}
 
 
+def test_long_menus_and_stock_lines_go(spark):
+    menu = [" ".join(made_words(f"menu{k}", 10, 10**6)) for k in range(20)]
+    stock = [" ".join(made_words(f"stock{k}", 10, 10**6)) for k in range(50)]
+    for own in (15, 60):
+        texts = ["\n".join([*menu, " ".join(made_words(f"own{i}", own, 10**6))]) for i in range(100)]
+        docs = spark.createDataFrame([(i, t, None, "a") for i, t in enumerate(texts)], DOCS)
+        got = {r.doc_id: (r.text, r.n_dropped_lines) for r in line_dedup.drop_boilerplate_lines(docs).collect()}
+        assert got == {i: (t.split("\n")[-1], 20) for i, t in enumerate(texts)}
+    pages = ["\n".join(random.Random(i).sample(stock, 5)) for i in range(500)]
+    docs = spark.createDataFrame([(i, t, None, "a") for i, t in enumerate(pages)], DOCS)
+    assert rows(line_dedup.drop_boilerplate_lines(docs), "text", "n_dropped_lines") == {("", 5)}
+
+
+def test_lines_without_copies_go_by_their_ratio(spark):
+    rng = random.Random(8)
+    shared = [" ".join(made_words(f"shared{k}", 8, 10**6)) for k in range(60)]
+    made = lambda i: rng.sample(shared, min(60, int(rng.expovariate(0.2)))) + [" ".join(made_words(f"{i}-{k}", 9, 10**6)) for k in range(6)]
+    data = [(i, "\n".join(made(i)), None, "ab"[i % 3 == 0]) for i in range(300)]
+    on = Counter((host, line) for _, text, _, host in data for line in set(text.split("\n")))
+    pages = Counter(host for *_, host in data)
+    goes = lambda host, line: on[host, line] >= 3 and on[host, line] > 0.1 * pages[host]
+    want = {i: "\n".join(x for x in text.split("\n") if not goes(host, x)) for i, text, _, host in data}
+    docs = spark.createDataFrame(data, DOCS)
+    assert {r.doc_id: r.text for r in line_dedup.drop_boilerplate_lines(docs, max_share=0.1).collect()} == want
+    assert line_dedup.drop_boilerplate_lines(docs.limit(0)).count() == 0
+
+
 def test_columns_of_the_input_never_clash(spark):
     # A made-up person.
     text, names = "Menu\nMr. Smith", ["_host", "_line", "_boilerplate", "_found", "_row", "_new", "row", "doc", "left", "dropped", "text of", "lang_pred", "score"]

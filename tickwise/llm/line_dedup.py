@@ -1,9 +1,10 @@
 """Boilerplate lines: drop lines that occur on a large share of their host's pages.
 
 Copies of a page are no evidence that its lines are boilerplate. So pages with the
-same text count as one, and so do near copies: pages on which nearly every run of
-words also stands in lines that their host repeats. A page with a long menu is none,
-as it has words of its own besides.
+same text count as one, and so do near copies: pages whose lines are repeated by
+their host but for a few, and those few are repeated lines with some words changed.
+A page with a long menu and a short text of its own is none, and neither is a page
+that consists of repeated lines alone.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.text import WORD_SPACE, bound, fields, stored, words
 
-#: Near copies have at most this many 3-word windows of their own for each word. Where single words
-#: differ, texts that share 80 % of their 5-word shingles have up to 0.07.
-OWN_WINDOWS = 0.1
+#: Of the 3-word windows of a near copy's other lines, at most this share is new. One changed word in
+#: a line of ten renews three of eight.
+NEW_WINDOWS = 0.5
+#: Or the new windows are this few for each word of the page, as where copies bear different dates.
+OWN_WINDOWS = 0.02
 
 
 def _line_key(line: Column) -> Column:
@@ -41,7 +44,7 @@ def _frequent(counts: DataFrame, totals: DataFrame, max_share: float, min_pages:
 
 
 def _near_copies(pages: DataFrame, frequent: DataFrame) -> DataFrame:
-    """``(_host, _page, _keys)``: pages with little besides ``frequent`` lines, and their lines."""
+    """``(_host, _page, _keys)``: pages whose other lines vary ``frequent`` ones, and all their lines."""
     lines = F.split("_text", "\n")
     seen = frequent.groupBy(F.col("_host").alias("_of"), F.col("_seen").alias("_at")).agg(F.collect_list("_line").alias("_known"))
     holders = pages.join(stored(seen), F.col("_host").eqNullSafe(F.col("_of")) & (F.col("_page") == F.col("_at")))
@@ -51,8 +54,9 @@ def _near_copies(pages: DataFrame, frequent: DataFrame) -> DataFrame:
     hosts = stored(windows.join(known, F.col("_of").eqNullSafe(F.col("_like"))).drop("_like"))
     keyed = pages.join(hosts, F.col("_host").eqNullSafe(F.col("_of"))).withColumn("_keys", F.array_distinct(F.transform(lines, _line_key)))
     other = F.filter(lines, lambda x: ~F.array_contains("_known", _line_key(x)) & (_line_key(x) != _line_key(F.lit(""))))
-    own = F.size(F.array_except(_windows(other), "_windows"))
-    near = keyed.where(F.arrays_overlap("_keys", "_known")).where(own <= OWN_WINDOWS * F.size(words(F.col("_text"))))
+    varied = keyed.where(F.arrays_overlap("_keys", "_known")).withColumn("_other", _windows(other)).where(F.size("_other") > 0)
+    new = F.size(F.array_except("_other", "_windows"))
+    near = varied.where((new <= NEW_WINDOWS * F.size("_other")) | (new <= OWN_WINDOWS * F.size(words(F.col("_text")))))
     return near.select("_host", "_page", "_keys").dropDuplicates(["_host", "_page"])
 
 
