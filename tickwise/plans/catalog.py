@@ -106,4 +106,5 @@ JOBS: dict[str, Job] = {
     "stream_late_bar_filter": streams.stream_late_bar_filter,
     "stream_validate_bars": streams.stream_validate_bars,
     "stream_request_counts": streams.stream_request_counts,
+    "live_indicators": streams.live_indicators,
 }

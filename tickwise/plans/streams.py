@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.session import job_dir
 from tickwise.sources import table_path
-from tickwise.streaming import jobs
+from tickwise.streaming import jobs, live
 
 
 def _feed(data_dir: str) -> str:
@@ -52,3 +52,8 @@ def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stream_request_counts(
         spark, table_path(data_dir, "view_requests"), job_dir(spark, data_dir, "stream_request_counts")
     )
+
+
+def live_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new bar's indicators, computed from a small state as it streams in."""
+    return live.live_indicators(spark, _feed(data_dir), job_dir(spark, data_dir, "live_indicators"))
