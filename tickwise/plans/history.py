@@ -61,7 +61,7 @@ def quarterly_versions(spark: SparkSession, feed: DataFrame, root: str, keep: in
         after = (quarter.replace(day=1) + dt.timedelta(days=100)).replace(day=1)
         landed = landed_between(left, _micros(quarter) - 1, _micros(after) - 1)
         store.merge(feed_deliveries(landed), label=str(quarter)).unpersist()
-        log.record(done + n, landed.agg(F.max(F.unix_micros("landed_at"))).first()[0])
+        log.record(done + n, _micros(quarter))  # the last quarter may still grow
     store.table.expire(keep)
     return store
 

@@ -51,7 +51,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark, self.path, self.schema = spark, path, schema
         self.columns = [f.name for f in schema.fields]
-        self._written: set[str] = set()
+        self._written: set[tuple[str, int, int]] = set()
 
     def _rows(self, name: str, schema: T.StructType | str) -> list[Row]:
         try:
@@ -95,7 +95,7 @@ class VersionedTable:
         version = f"v{uuid.uuid4().hex}"
         dealt = rows.select(*self.columns, *PARTITION_COLUMNS).hint("rebalance", *PARTITION_COLUMNS)
         dealt.write.partitionBy(*PARTITION_COLUMNS).parquet(f"{self.path}/data/version={version}")
-        self._written.add(version)
+        self._written.update((version, y, b) for y, b in partitions)
         log = self.spark.createDataFrame([(entry, version, y, b, label) for y, b in partitions], LOG_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
 
@@ -105,15 +105,17 @@ class VersionedTable:
         A reader of a kept version loses nothing. Only files that this object wrote are
         deleted; those of earlier runs stay, but nothing refers to them.
         """
-        kept = sorted(self.versions())[-keep:]
-        if not kept:
-            return
         log = self._log()
-        needed = {(r["year"], r["bucket"]): r for r in log if r["entry"] <= kept[0]}
-        gone = [r for r in log if r["entry"] < kept[0] and needed[r["year"], r["bucket"]] is not r and r["version"] in self._written]
-        if kept[0] > max((r["oldest"] for r in self._rows("expired", EXPIRED_SCHEMA)), default=0):
+        entries = sorted({r["entry"] for r in log})
+        if len(entries) <= keep:
+            return
+        first = entries[-keep]
+        needed = {(r["year"], r["bucket"]): r for r in log if r["entry"] <= first}
+        gone = [r for r in log if r["entry"] < first and needed[r["year"], r["bucket"]] is not r]
+        if first > max((r["oldest"] for r in self._rows("expired", EXPIRED_SCHEMA)), default=0):
             # Said first, so that nobody starts to read a version that is about to go.
-            self.spark.createDataFrame([(kept[0],)], EXPIRED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/expired")
-        for r in gone:
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/version={r['version']}/year={r['year']}/bucket={r['bucket']}")
+            self.spark.createDataFrame([(first,)], EXPIRED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/expired")
+        for place in {(r["version"], r["year"], r["bucket"]) for r in gone} & self._written:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path("{}/data/version={}/year={}/bucket={}".format(self.path, *place))
             folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._written.discard(place)
