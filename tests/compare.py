@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("bar_feed", "index_frames", "watchlist", "view_requests")
+TABLES = ("bar_feed", "index_frames", "watchlist", "view_requests", "view_timings", "raw_closes", "corporate_actions")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -110,3 +110,24 @@ def request_snapshot(requests: DataFrame, bars: DataFrame) -> DataFrame:
     wanted = kpi_table(requested).select("ticker", *cols)
     lookup = as_of_lookup(wanted, span["lo"], span["hi"])
     return named.join(lookup, ["ticker", "day"], "left").select("request_id", "ticker", *cols)
+
+
+def slow_views(requests: DataFrame, timings: DataFrame, slow_ms: int = 1000) -> DataFrame:
+    """Per day and page: requests, how many were timed, their median and 95th percentile, and slow ones.
+
+    Both percentiles are times that were measured. They come from counts of each
+    response time, so a busy page doesn't bring all its requests into one task.
+    """
+    timed = requests.join(timings.select("request_id", "response_ms"), "request_id", "left")
+    counts = with_day(timed).groupBy("day", "page", "response_ms").agg(F.count(F.lit(1)).alias("n"))
+    known = F.when(F.col("response_ms").isNotNull(), F.col("n")).otherwise(0)
+    group = Window.partitionBy("day", "page")
+    ranked = counts.withColumns({
+        "_upto": F.sum(known).over(group.orderBy("response_ms")),
+        "_timed": F.sum(known).over(group),
+    })
+    at = lambda percent: F.min(F.when(F.col("_upto") * 100 >= F.col("_timed") * percent, F.col("response_ms")))
+    return ranked.groupBy("day", "page").agg(
+        F.sum("n").alias("requests"), F.sum(known).alias("timed"), at(50).alias("median_ms"), at(95).alias("p95_ms"),
+        F.sum(F.when(F.col("response_ms") > slow_ms, F.col("n")).otherwise(0)).alias("slow"),
+    )

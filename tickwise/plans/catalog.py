@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.plans import analytics, correlations, history, incremental, indicators, quality, refresh, streams, traffic, views
+from tickwise.plans import actions, analytics, correlations, history, incremental, indicators, quality, refresh, streams, traffic, views
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -70,8 +70,12 @@ JOBS: dict[str, Job] = {
     "popular_tickers": traffic.popular_tickers,
     "unknown_ticker_requests": traffic.unknown_ticker_requests,
     "request_snapshot": traffic.request_snapshot,
+    "slow_views": traffic.slow_views,
     "approx_distinct_sessions": traffic.approx_distinct_sessions,
     "approx_request_heavy_hitters": traffic.approx_request_heavy_hitters,
+    # splits and dividends
+    "adjusted_closes": actions.adjusted_closes,
+    "action_check": actions.action_check,
     # batch refresh
     "extract_bars": refresh.extract_bars,
     "transform_clean": refresh.transform_clean,

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions import nan_to_null
 from tickwise.operators.bars import (
     bars_over_index_rows,
     flatten_index_frames,
@@ -108,6 +109,23 @@ class Inputs:
     def requests(self) -> DataFrame:
         return read_view_requests(self.spark, self.path("view_requests"))
 
+    @cached_property
+    def timings(self) -> DataFrame:
+        """Response times of timed requests."""
+        return self.spark.read.schema("request_id long, response_ms long").parquet(self.path("view_timings"))
+
+    @cached_property
+    def raw_closes(self) -> DataFrame:
+        """Closes as traded, one per ticker and date, NaN as NULL."""
+        rows = self.spark.read.schema("ticker string, date date, close double").parquet(self.path("raw_closes"))
+        return rows.withColumn("close", nan_to_null("close")).dropDuplicates(["ticker", "date"])
+
+    @cached_property
+    def corporate_actions(self) -> DataFrame:
+        """Announced splits and dividends, repeated announcements included."""
+        schema = "action_id long, ticker string, ex_date date, kind string, ratio double, amount double, announced_at timestamp"
+        return self.spark.read.schema(schema).parquet(self.path("corporate_actions"))
+
     @cached_property
     def kpis(self) -> DataFrame:
         """Bars of all tickers with the seven indicators."""

@@ -17,6 +17,7 @@ _FRAGMENT_ORDER = (
     "_kpi_input_raw",
     "_kpis",
     "_watch_returns",
+    "_adjusted",
 )
 
 

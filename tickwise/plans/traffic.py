@@ -38,3 +38,9 @@ def approx_distinct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_request_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers drawing at least one percent of all ticker requests."""
     return t.request_heavy_hitters(Inputs(spark, data_dir).requests, 0.01)
+
+
+def slow_views(spark: SparkSession, data_dir: str, slow_ms: int = 1000) -> DataFrame:
+    """How fast each page answered on each day, and how many views took longer than ``slow_ms``."""
+    inp = Inputs(spark, data_dir)
+    return t.slow_views(inp.requests, inp.timings, slow_ms)
