@@ -1,7 +1,9 @@
 """Physical-plan checks: filters reach the scan, no Python in the indicator plan,
 and the latest-row views add no sort beyond the indicators' own."""
 
+from tickwise.operators.correlation import series_returns
 from tickwise.plans.catalog import JOBS
+from tickwise.plans.inputs import Inputs
 
 
 def executed(df) -> str:
@@ -29,3 +31,10 @@ def test_latest_snapshot_adds_no_sort(spark, sf001):
     kpis = executed(JOBS["kpi_table"](spark, sf001))
     snap = executed(JOBS["latest_snapshot"](spark, sf001))
     assert snap.count("Sort [") == kpis.count("Sort [")
+
+
+def test_correlations_read_closes_once(spark, sf001):
+    returns = executed(series_returns(Inputs(spark, sf001).tracked_closes))
+    scans = [line for line in returns.splitlines() if "FileScan" in line and "symbol" in line]
+    assert len(scans) == 1 and "close" in scans[0] and "open" not in scans[0] and "volume" not in scans[0]
+    assert "symbol" not in executed(JOBS["pairwise_correlation"](spark, sf001))  # all sums use the saved returns
