@@ -117,7 +117,8 @@ def refresh_step(bar_store: BarStore, kpi_store: KpiStore):
         incoming = bar_store.merge(deliveries)
         changed = kpi_store.changed(incoming)  # compared with the indicators, so a stop after the merge loses nothing
         changes = changed.groupBy("ticker", "bucket").agg(F.min("date").alias("from_date")).cache()
-        kpi_store.replace_tails(recompute_tail(bar_store.read(), kpi_store.read(), changes), changes)
+        if not changes.isEmpty():
+            kpi_store.replace_tails(recompute_tail(bar_store.read(), kpi_store.read(), changes), changes)
         changes.unpersist()
         incoming.unpersist()
 
