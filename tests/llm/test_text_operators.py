@@ -314,6 +314,23 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert first.count() == 2000 and mixing.mix(docs.limit(0), "doc_id", F.array("source")).count() == 0
 
 
+def test_small_sources_of_uneven_texts_meet_their_targets(spark):
+    rng = random.Random(3)
+    data = [(i, " ".join(["w"] * int(rng.lognormvariate(4, 1.5))), None, f"s{i % 20:02}") for i in range(1200)]
+    data += [(2000 + i, "w " * 40_000 if i == 0 else "w " * (i + 1), None, "s00") for i in range(60)] + [(3000, None, None, None)]
+    docs = spark.createDataFrame(data, DOCS)
+    got = mixing.mix(docs.union(docs.where("doc_id < 100")), "doc_id", F.array("source"))
+    sums = got.groupBy("sources").agg(F.sum("taken").alias("taken"), F.max(F.expr("targets[0]")).alias("target"), F.max("size").alias("longest")).collect()
+    assert len(sums) == 21 and got.count() == len(data) + 100
+    for r in sums:
+        assert abs(r.taken - r.target) <= max(1, 0.02 * r.target) or r.longest == 40_000 and abs(r.taken - r.target) <= 20_000, r
+
+
+def test_separate_sources_mix_in_linear_time():
+    n = 100_000
+    assert mixing.route([([i], 10) for i in range(n)], [15] * n, 2) == [15] * n
+
+
 # Chat
 
 
