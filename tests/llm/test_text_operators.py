@@ -216,6 +216,32 @@ def test_names_are_replaced_without_their_title_too(spark):
     assert not re.search(r"Smith\b|Anna|Hara", got[1].text) and got[2].text == "Smith and Anna"
 
 
+def test_titles_tell_the_gender_of_names(spark):
+    # Made-up persons.
+    texts = ["Mrs Mary and Mr Jose. Mary left.", "Dr Emily met Dr Mary", "Miss Emily", "Mr Kim", "Frau Kim", "Herr Luca Doris"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "secret").collect()}
+    mary, jose = re.fullmatch(r"Mrs (\w+na) and Mr (\w+n)\. \1 left\.", got[0]).groups()
+    emily = re.fullmatch(r"Miss (\w+na)", got[2])[1]
+    assert got[1] == f"Dr {emily} met Dr {mary}" and len({mary, jose, emily}) == 3
+    kim = re.fullmatch(r"Mr (\w+is)", got[3])[1]
+    assert got[4] == f"Frau {kim}" and re.fullmatch(r"Herr \w+n \w+na", got[5])
+
+
+def test_spellings_of_one_address_or_number_share_a_surrogate(spark, capsys):
+    # Made-up addresses and numbers.
+    texts = ["Anna.B@Example.com", "anna.b@example.com", "+1 212 555-0199", "+1.212.555.0199", "+12125550199", "4000-1234-5678-9010", "4000 1234 5678 9010"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    replaced = surrogates.replace_personal_data(docs, "a secret of this test")
+    got = {r.doc_id: r.text for r in replaced.collect()}
+    assert got[0].lower() == got[1] != texts[1] and re.fullmatch(r"[A-Z][a-z]{3}\.[A-Z]@[A-Z][a-z]{6}\.com", got[0])
+    digits = [re.sub(r"\D", "", got[i]) for i in range(2, 7)]
+    assert len(set(digits[:3])) == len(set(digits[3:])) == 1 and digits[0][0] == "1" and digits[0] != "12125550199"
+    assert all(re.sub(r"\d", "0", got[i]) == re.sub(r"\d", "0", texts[i]) for i in range(2, 7))
+    replaced.explain("extended")
+    assert "a secret of this test" not in capsys.readouterr().out
+
+
 def test_surrogates_stay_distinct_where_few_are_free(spark):
     entities = spark.range(90).selectExpr("concat('+49 ', id + 10) value")
     found = surrogates.assign_surrogates(entities, "secret").collect()
