@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickwise.llm import (
     decontaminate, jaccard_join, language, line_dedup, mixing, quality_rules, ranked_search, secret_scan, surrogates, token_alignment, toxicity, warc,
 )
+from tickwise.llm.text import stored
 from tickwise.session import checkpoint_root
 
 
@@ -64,10 +65,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages and report every record read back from the archives."""
+    """Archive all pages and report every record read back from the archives.
+
+    Gaps in the archives are logged beside them, in the folder with the ending ``-gaps``.
+    """
     folder = f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}"
     warc.write_archives(table(spark, data_dir, "pages"), folder, "page_id", "url", "html")
-    return warc.page_records(warc.read_archives(spark, folder))
+    found = stored(warc.read_archives(spark, folder).drop("payload"))
+    warc.log_gaps(found, f"{folder}-gaps")
+    return warc.page_records(found)
 
 
 def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:

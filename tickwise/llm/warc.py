@@ -2,7 +2,8 @@
 
 The reader survives damage: when a record fails its checks, it searches for the
 next place where a record can begin (a version line, or a gzip member that holds
-one), goes on from there, and reports the bytes it passed over.
+one), goes on from there, and reports the bytes it passed over. A gzip member may hold
+any number of records, and a damaged one gives back those that are proven intact.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +25,26 @@ VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
 START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 NEWLINE = "\r\n"
+#: What a server sends before a page.
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+#: Compressed bytes unpacked at a time, and at a time where these are damaged.
+PIECE, CRUMB = 1 << 16, 1 << 6
 
 
 @dataclass
 class Record:
+    """A record: its bytes in the file, and where it begins within its gzip member.
+
+    ``http`` holds the server's headers, which are no part of the ``payload``.
+    """
+
     start: int
     end: int
     headers: dict[str, str]
     payload: bytes
+    http: str | None = None
+    proven: bool = False
+    offset: int = 0
 
 
 @dataclass
@@ -38,6 +52,7 @@ class Gap:
     start: int
     end: int
     reason: str
+    offset: int = 0
 
 
 class Damaged(Exception):
@@ -52,7 +67,7 @@ def _sha1(digest: str) -> bytes | None:
         return None
 
 
-def _record(data: bytes | memoryview, at: int) -> Record:
+def _record(data: bytes, at: int) -> Record:
     """The checked record whose version line begins at ``at``."""
     begin = VERSION.match(data, at)
     if not begin:
@@ -74,54 +89,72 @@ def _record(data: bytes | memoryview, at: int) -> Record:
         raise Damaged("block doesn't end where its length says")
     block = data[first:last]
     algorithm, _, digest = headers.get("warc-block-digest", "").partition(":")
-    if algorithm.lower() == "sha1" and _sha1(digest.strip()) != hashlib.sha1(block).digest():
+    proven = algorithm.lower() == "sha1"
+    if proven and _sha1(digest.strip()) != hashlib.sha1(block).digest():
         raise Damaged("block digest differs")
-    return Record(at, last + 4, headers, block)
-
-
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at``, and where it ends."""
-    unpack = zlib.decompressobj(31)
-    try:
-        content = unpack.decompress(memoryview(data)[at:])
-    except zlib.error as e:
-        raise Damaged(f"gzip: {e}") from None
-    if not unpack.eof:
-        raise Damaged("gzip member is cut off")
-    return content, len(data) - len(unpack.unused_data)
+    http = None
+    if headers.get("content-type", "").lower().startswith("application/http") and block.startswith(b"HTTP/"):
+        head, _, block = block.partition(b"\r\n\r\n")
+        http = head.decode("latin-1")
+    return Record(at, last + 4, headers, block, http, proven)
+
+
+def _unpacked(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """What the gzip member at ``at`` holds as far as it can be read, where it ends, and what damage it has."""
+    view, unpack, parts, place, step = memoryview(data), zlib.decompressobj(31), [], at, PIECE
+    while not unpack.eof:
+        if place >= len(data):
+            return b"".join(parts), place, "gzip member is cut off"
+        piece, before = view[place : place + step], unpack.copy()
+        try:
+            parts.append(unpack.decompress(piece))
+        except zlib.error as e:
+            if step == CRUMB:
+                return b"".join(parts), place, f"gzip: {e}"
+            unpack, step = before, CRUMB
+            continue
+        place += len(piece)
+    return b"".join(parts), place - len(unpack.unused_data), ""
 
 
-def salvage(data: bytes) -> Iterator[Record | Gap]:
+def salvage(data: bytes, members: bool = True) -> Iterator[Record | Gap]:
     """All intact records of an archive in order, and the gaps between them.
 
-    Records may be plain or gzip members of one record each; empty members are skipped. Positions count bytes
-    of ``data``. An empty archive has neither records nor gaps.
+    Records may be plain or in gzip members (unless ``members`` is false); empty members
+    are skipped. Positions count bytes of ``data``. Those of a record or gap inside a
+    member are the member's, with the ``offset`` in what it holds. A member that can't be
+    unpacked to its end is a gap; records in it whose digest proves them intact come first
+    and end where they start, so that no byte counts twice. An empty archive has neither records nor gaps.
     """
     at, lost, reason = 0, None, ""
+    start = START if members else VERSION
     while at < len(data):
+        found: list[Record | Gap] = []
         try:
-            if data.startswith(MEMBER, at):
-                content, end = _member(data, at)
-                if not content and lost is None:
-                    at = end
-                    continue
-                record = _record(content, 0)
-                if record.end != len(content):
-                    raise Damaged("more than one record in a gzip member")
-                record.start, record.end = at, end
+            if members and data.startswith(MEMBER, at):
+                content, end, damage = _unpacked(data, at)
+                found = list(salvage(content, members=False))
+                if damage:
+                    found = [x for x in found if isinstance(x, Record) and x.proven]
+                for x in found:
+                    x.offset, x.start, x.end = x.start, at, at if damage else end
+                if damage:
+                    raise Damaged(damage)
             else:
-                record = _record(data, at)
+                found = [_record(data, at)]
+                end = found[0].end
         except Damaged as e:
+            yield from found
             if lost is None:
                 lost, reason = at, str(e)
-            found = START.search(data, at + 1)
-            at = found.start() if found else len(data)
+            following = start.search(data, at + 1)
+            at = following.start() if following else len(data)
             continue
         if lost is not None:
             yield Gap(lost, at, reason)
             lost = None
-        yield record
-        at = record.end
+        yield from found
+        at = end
     if lost is not None:
         yield Gap(lost, len(data), reason)
 
@@ -146,26 +179,30 @@ def write_archives(pages: DataFrame, folder: str, key: str, url: str, payload: s
     """Write one record for each page, as a gzip member of its own, to archives in ``folder``.
 
     ``folder`` must not exist. Spark commits the files, so a lost executor leaves no
-    partial archive. A revisit record has no block; its headers give the size and
-    digest of the page's payload and the record that holds it.
+    partial archive. A response's block is the page after a server's headers. A revisit
+    record has no block; its own headers give the size and digest of the page's payload
+    and the record that holds it. All records bear the time of writing.
     """
     plan = plan_revisits(pages, key, url, payload, min_bytes)
     revisit = F.col("refers_to").isNotNull()
     header = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit(NEWLINE))
     optional = lambda name, value: F.when(revisit, header(name, value)).otherwise("")
+    block = F.when(revisit, F.lit(b"")).otherwise(F.concat(F.lit(HTTP_HEAD), F.col("payload")))
     head = F.concat(
         F.lit("WARC/1.1" + NEWLINE),
         header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("key").cast("string"), F.lit("")), F.lit(">"))),
+        header("WARC-Date", F.lit(f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}")),
         header("WARC-Target-URI", F.col("url")),
+        header("WARC-Block-Digest", F.concat(F.lit("sha1:"), F.sha1(block))),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         header("Payload-Length", F.col("bytes")),
         optional("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         optional("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))),
-        header("Content-Length", F.when(revisit, 0).otherwise(F.col("bytes"))),
+        header("Content-Type", F.lit("application/http; msgtype=response")),
+        header("Content-Length", F.length(block)),
         F.lit(NEWLINE),
     )
-    block = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
     record = F.concat(head.cast("binary"), block, F.lit(b"\r\n\r\n"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,13 +219,15 @@ def write_archives(pages: DataFrame, folder: str, key: str, url: str, payload: s
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All intact records and all gaps of the archives in ``folder``.
 
-    Columns: ``file``, ``start``, ``end`` (byte positions), ``gap`` (why the bytes
-    were passed over; NULL for records), ``headers`` and ``payload``.
+    Columns: ``file``, ``start``, ``end`` (byte positions), ``offset`` (within a gzip
+    member), ``gap`` (why bytes were passed over; NULL for records), ``headers``, ``http``
+    (the server's headers), ``payload``, ``payload_bytes`` and ``payload_sha1``. One task
+    reads a file and holds it in memory, so files must stay below 2 GB.
     """
-    schema = "file string, start long, end long, gap string, headers map<string,string>, payload binary"
-    types = pa.schema(
-        [("file", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("gap", pa.string()), ("headers", pa.map_(pa.string(), pa.string())), ("payload", pa.binary())]
-    )
+    schema = "file string, start long, end long, offset long, gap string, headers map<string,string>, http string, payload binary"
+    places = [("start", pa.int64()), ("end", pa.int64()), ("offset", pa.int64())]
+    texts = [("gap", pa.string()), ("headers", pa.map_(pa.string(), pa.string())), ("http", pa.string())]
+    types = pa.schema([("file", pa.string()), *places, *texts, ("payload", pa.binary())])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -197,10 +236,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 for x in salvage(content.as_py()):
                     gap = isinstance(x, Gap)
                     rows.append(
-                        {"file": path, "start": x.start, "end": x.end, "gap": x.reason if gap else None}
-                        | ({} if gap else {"headers": list(x.headers.items()), "payload": x.payload})
+                        {"file": path, "start": x.start, "end": x.end, "offset": x.offset, "gap": x.reason if gap else None}
+                        | ({} if gap else {"headers": list(x.headers.items()), "http": x.http, "payload": x.payload})
                     )
-                    size += x.end - x.start
+                    size += 0 if gap else len(x.payload)
                     if size > 1 << 23:
                         yield pa.RecordBatch.from_pylist(rows, types)
                         rows, size = [], 0
@@ -208,7 +247,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, types)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select("path", "content").mapInArrow(parse, schema)
+    found = files.select("path", "content").mapInArrow(parse, schema)
+    return found.withColumns({"payload_bytes": F.length("payload").cast("long"), "payload_sha1": F.sha1("payload")})
+
+
+def log_gaps(archives: DataFrame, folder: str) -> None:
+    """Write where the archives were damaged to the new ``folder``, as Parquet."""
+    archives.where(F.col("gap").isNotNull()).select("file", "start", "end", "offset", "gap").write.parquet(folder)
 
 
 def page_records(archives: DataFrame) -> DataFrame:
@@ -221,8 +266,8 @@ def page_records(archives: DataFrame) -> DataFrame:
     revisit = F.col("headers")["warc-type"] == "revisit"
     return records.select(
         page("warc-record-id").cast("long").alias("page_id"),
-        F.when(revisit, F.col("headers")["payload-length"].cast("long")).otherwise(F.length("payload")).cast("long").alias("payload_bytes"),
-        F.when(revisit, F.substring(F.col("headers")["warc-payload-digest"], 6, 40)).otherwise(F.sha1("payload")).alias("payload_digest"),
+        F.when(revisit, F.col("headers")["payload-length"].cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(revisit, F.substring(F.col("headers")["warc-payload-digest"], 6, 40)).otherwise(F.col("payload_sha1")).alias("payload_digest"),
         F.col("headers")["warc-type"].alias("record_type"),
         F.when(revisit, page("warc-refers-to").cast("long")).alias("refers_to"),
     )
