@@ -376,6 +376,22 @@ def test_chat_reads_back_the_same_turns(spark):
     assert states[1, 8] and not states[1, 9] and not states[2, 0]
 
 
+def test_conversations_must_end_with_an_answer(spark):
+    # Made-up turns.
+    talks = {1: "user assistant", 2: "user assistant user", 3: "system assistant", 4: "system user assistant user assistant", 5: "assistant user assistant"}
+    data = [(k, i, role, "x") for k, roles in talks.items() for i, role in enumerate(roles.split())]
+    turns = spark.createDataFrame(data, "conv_id long, turn long, role string, text string")
+    assert rows(chat.chat_digests(turns).where("well_formed"), "conv_id") == {(1,), (4,)}
+    assert chat.chat_digests(turns.limit(0)).count() == 0
+
+
+def test_no_text_completes_a_control_string_with_its_end_mark():
+    template = chat.Template()
+    for text in ("###", "a ###", "####", "### ###", "##", "\\###", "#\\##", ":", "### "):  # made up to imitate control strings
+        turn = "".join(template.segments("user", text))
+        assert turn.count("### ") == 1 and template.read(turn) == ("user", text), text
+
+
 # Toxicity
 
 
@@ -402,14 +418,15 @@ def record(n, body):
     return (head + f"WARC-Block-Digest: sha1:{hashlib.sha1(body).hexdigest()}\r\n\r\n").encode() + body + b"\r\n\r\n"
 
 
-@pytest.mark.parametrize("pack", [bytes, lambda r: gzip.compress(r, mtime=0)])
-def test_salvage_recovers_records_after_damage(pack):
+@pytest.mark.parametrize("pack, intact", [(bytes, (0, 1, 3, 5)), (lambda r: gzip.compress(r, mtime=0), (0, 1, 3, 4, 5))])
+def test_salvage_recovers_records_after_damage(pack, intact):
+    """A member that only lacks its own checksum still holds a whole record."""
     parts = [pack(record(i, f"page {i} ".encode() * 50)) for i in range(6)]
     broken = bytearray(parts[2])
     broken[len(broken) // 2] ^= 0xFF  # deliberately corrupted
     data = b"".join([*parts[:2], bytes(broken), parts[3], parts[4][:-9], parts[5]])
     found = list(warc.salvage(data))
-    assert [x.headers["warc-record-id"] for x in found if isinstance(x, warc.Record)] == [f"<urn:page:{i}>" for i in (0, 1, 3, 5)]
+    assert [x.headers["warc-record-id"] for x in found if isinstance(x, warc.Record)] == [f"<urn:page:{i}>" for i in intact]
     begin = len(parts[0]) + len(parts[1])
     gaps = [(x.start, x.end) for x in found if isinstance(x, warc.Gap)]
     assert gaps[0] == (begin, begin + len(parts[2])) and len(gaps) == 2
@@ -429,13 +446,45 @@ def test_block_digests_in_base32_or_hexadecimal():
     assert [type(x) for x in warc.salvage(own.replace(sha1.hexdigest().encode(), b"?"))] == [warc.Gap]
 
 
+def test_members_of_many_records_lose_only_the_damaged_one():
+    parts = [record(i, random.Random(i).randbytes(3000)) for i in range(5)]
+    spoiled = parts[2].replace(parts[2][-50:-40], b"0123456789")  # deliberately corrupted
+    member = gzip.compress(b"".join([*parts[:2], spoiled, *parts[3:]]), mtime=0)
+    ids = lambda found: [int(x.headers["warc-record-id"][10:-1]) for x in found if isinstance(x, warc.Record)]
+    found = list(warc.salvage(member + parts[0]))
+    assert ids(found) == [0, 1, 3, 4, 0]
+    assert [(x.start, x.end, x.offset, x.reason) for x in found if isinstance(x, warc.Gap)] == [(0, len(member), 2 * len(parts[0]), "block digest differs")]
+    cut = gzip.compress(b"".join(parts), mtime=0)[:8000]  # deliberately cut off within the third record
+    found = list(warc.salvage(cut + gzip.compress(parts[4], mtime=0)))
+    assert ids(found) == [0, 1, 4]
+    assert [(x.start, x.end) for x in found if isinstance(x, warc.Gap)] == [(0, len(cut))]
+
+
+def test_server_headers_are_no_payload():
+    block = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>\r\n\r\n</p>"
+    typed = record(1, block).replace(b"WARC-Type", b"Content-Type: application/http; msgtype=response\r\nWARC-Type", 1)
+    (found,) = warc.salvage(typed)
+    assert (found.http, found.payload) == ("HTTP/1.1 200 OK\r\nServer: x", b"<p>\r\n\r\n</p>")
+    (plain,) = warc.salvage(record(1, block))
+    assert (plain.http, plain.payload) == (None, block)
+
+
+def test_gaps_are_logged(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.warc").write_bytes(b"junk" + record(1, b"page"))  # deliberately corrupted
+    archives = warc.read_archives(spark, f"{tmp_path}/in")
+    warc.log_gaps(archives, f"{tmp_path}/gaps")
+    assert rows(spark.read.parquet(f"{tmp_path}/gaps"), "start", "end", "offset", "gap") == {(0, 4, 0, "no version line")}
+    assert rows(warc.page_records(archives), "page_id", "payload_bytes") == {(1, 4)}
+
+
 def test_pages_survive_an_archive(spark, tmp_path):
     pages = {i: html for i, html in enumerate([None, "", "é" * 499, "x" * 999, "x" * 999, "x" * 1000, "x" * 1000, "x" * 1000, "WARC/1.1\r\n" * 200])}
     pages[None] = "no id"
     df = spark.createDataFrame([(i, f"http://h.example/{i}", h) for i, h in pages.items()], "page_id long, url string, html string")
     warc.write_archives(df, f"{tmp_path}/out", "page_id", "url", "html")
     archives = warc.read_archives(spark, f"{tmp_path}/out")
-    assert archives.where("gap is not null").count() == 0
+    assert archives.where("gap is not null or headers['warc-date'] is null").count() == 0
     refers = {5: 7, 6: 7}
     body = {i: (h or "").encode() for i, h in pages.items()}
     want = {(i, len(b), hashlib.sha1(b).hexdigest(), "revisit" if i in refers else "response", refers.get(i)) for i, b in body.items()}

@@ -44,10 +44,17 @@ class Template:
     final: frozenset[str] = frozenset({"answered"})
 
     def escape(self, text: str) -> str:
-        """Break up every control string with a backslash; backslashes are doubled."""
+        """Break up every control string with a backslash; backslashes are doubled.
+
+        So are strings that would only be complete with the end mark after the text. A
+        ``sep`` of that kind may stay, since it only counts after a role.
+        """
         text = text.replace("\\", "\\\\")
         for mark in (self.head, self.sep, self.end.strip()):
             text = text.replace(mark, f"{mark[0]}\\{mark[1:]}")
+        for n in range(2, len(self.head)):
+            if text.endswith(self.head[:n]) and self.end.startswith(self.head[n:]):
+                return f"{text[: 1 - n]}\\{text[1 - n :]}"
         return text
 
     @staticmethod
@@ -76,8 +83,9 @@ def format_turns(
 ) -> DataFrame:
     """Three text segments for each turn, each with its loss flag.
 
-    Columns: ``key``, ``place`` (segments in order, from 0), ``segment``, ``loss``
-    and ``in_order`` (the turn order was allowed up to here). Turns that break the
+    Columns: ``key``, ``place`` (segments in order, from 0), ``segment``, ``loss``,
+    ``in_order`` (the turn order was allowed up to here) and ``may_end`` (a conversation
+    may end here). Turns that break the
     order are still written. NULL texts and roles count as empty; rows of the same
     turn number follow each other by role and text. A NULL ``key`` is a conversation
     of its own.
@@ -95,12 +103,12 @@ def format_turns(
                     current, state, place = k, "start", 0
                 state = template.order.get(state, {}).get(r)
                 for i, segment in enumerate(template.segments(r, t)):
-                    out.append((k, place + i, segment, i == 1 and r in template.trained, state is not None))
+                    out.append((k, place + i, segment, i == 1 and r in template.trained, state is not None, state in template.final))
                 place += 3
-            yield pd.DataFrame(out, columns=[key, "place", "segment", "loss", "in_order"])
+            yield pd.DataFrame(out, columns=[key, "place", "segment", "loss", "in_order", "may_end"])
 
     written = _streamed(rows, "key", ["turn", "role", "text"]).mapInPandas(
-        write, f"`{key}` string, place long, segment string, loss boolean, in_order boolean"
+        write, f"`{key}` string, place long, segment string, loss boolean, in_order boolean, may_end boolean"
     )
     return written.withColumn(key, F.col(key).cast(turns.schema[key].dataType))
 
@@ -109,26 +117,28 @@ def read_formatted(segments: DataFrame, template: Template = Template(), key: st
     """One row per conversation, read back from its formatted text.
 
     ``turns_sha256`` covers role, newline, text, newline of each turn, and
-    ``loss_sha256`` the unescaped text under the loss mask.
+    ``loss_sha256`` the unescaped text under the loss mask. ``well_formed`` tells whether the
+    order of turns was allowed throughout and the last one may end a conversation.
     """
-    columns = [key, "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    columns = [key, "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "well_formed"]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state, rest = object(), None, ""
 
         def row() -> tuple:
-            n, turns, chars, loss, formatted = state
-            return current, n, turns.hexdigest(), chars, loss.hexdigest(), formatted
+            n, turns, chars, loss, formatted, well_formed = state
+            return current, n, turns.hexdigest(), chars, loss.hexdigest(), formatted, well_formed
 
         for b in batches:
             out = []
-            for k, segment, trained in zip(b["key"], b["segment"], b["loss"]):
+            for k, segment, trained, may_end in zip(b["key"], b["segment"], b["loss"], b["may_end"]):
                 if k != current:
                     if state:
                         out.append(row())
-                    current, state, rest = k, [0, hashlib.sha256(), 0, hashlib.sha256(), 0], ""
+                    current, state, rest = k, [0, hashlib.sha256(), 0, hashlib.sha256(), 0, False], ""
                 rest += segment
                 state[4] += len(segment)
+                state[5] = may_end
                 if trained:
                     plain = template.unescape(segment)
                     state[2] += len(plain)
@@ -142,9 +152,9 @@ def read_formatted(segments: DataFrame, template: Template = Template(), key: st
         if state:
             yield pd.DataFrame([row()], columns=columns)
 
-    rows = segments.select(F.col(key).cast("string").alias("key"), "place", "segment", "loss")
+    rows = segments.select(F.col(key).cast("string").alias("key"), "place", "segment", "loss", "may_end")
     found = _streamed(rows, "key", ["place"]).mapInPandas(
-        read, f"`{key}` string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+        read, f"`{key}` string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, well_formed boolean"
     )
     return found.withColumn(key, F.col(key).cast(segments.schema[key].dataType))
 
