@@ -99,16 +99,17 @@ def risk_clusters(bars: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     return prof.join(labels, "ticker", "left").select("ticker", "cluster", *feats)
 
 
-def volatility_forecast(bars: DataFrame, split: str = "2025-01-01", ahead: int = config.VOLATILITY_ROWS, min_rows: int = 5000) -> DataFrame:
+def volatility_forecast(bars: DataFrame, split: str = "2025-01-01", ahead: int = config.VOLATILITY_ROWS, prior: float = 100.0) -> DataFrame:
     """Forecasts each ticker's volatility over its next ``ahead`` bars, from ``split`` on.
 
-    A linear model of the volatility over the last 30 bars, the last 120 and all bars so
-    far, since volatility tends back to its long-run level. It learns from bars before
-    ``split`` alone. ``actual`` is what the volatility then was, NULL where unknown.
-    With fewer than ``min_rows`` rows to learn from, the forecast is the current volatility.
+    Volatility tends back to its long-run level. So the forecast moves from the current
+    volatility towards those of the last 120 and of all bars so far, by weights learned
+    from bars before ``split`` alone. ``actual`` is what the volatility then was, NULL
+    where unknown. ``prior`` is how many rows the assumption of no change is worth: the
+    fewer rows there are to learn from, the closer the forecast stays to the current volatility.
     """
     by_date = Window.partitionBy("ticker").orderBy("date")
-    past = ["volatility_30d", "_half_year", "_ever"]
+    past = ["_half_year", "_ever"]
     rows = with_volatility(series_returns(bars)).withColumns(
         {
             "_half_year": F.stddev_samp("daily_return").over(rows_window(120)),
@@ -117,13 +118,15 @@ def volatility_forecast(bars: DataFrame, split: str = "2025-01-01", ahead: int =
             "_known": F.lead("date", ahead).over(by_date),
         }
     ).where(F.col("volatility_30d").isNotNull())
-    vectors = VectorAssembler(inputCols=past, outputCol="_x")
-    learned = saved(rows.where((F.col("_known") < F.lit(split).cast("date")) & F.col("actual").isNotNull()).select(*past, "actual"))
-    weights, base = [1.0, 0.0, 0.0], 0.0
-    if learned.count() >= min_rows:
-        model = LinearRegression(featuresCol="_x", labelCol="actual", regParam=1e-3).fit(vectors.transform(learned))
-        weights, base = [float(w) for w in model.coefficients], float(model.intercept)
-    linear = sum((F.col(c) * w for c, w in zip(past, weights)), F.lit(base))
+    distance = lambda c: F.col(c) - F.col("volatility_30d")
+    known = rows.where((F.col("_known") < F.lit(split).cast("date")) & F.col("actual").isNotNull())
+    learned = saved(known.select(*[distance(c).alias(c) for c in (*past, "actual")]))
+    n, weights = learned.count(), [0.0] * len(past)
+    if n:
+        vectors = VectorAssembler(inputCols=past, outputCol="_x").transform(learned)
+        model = LinearRegression(featuresCol="_x", labelCol="actual", regParam=prior / n, fitIntercept=False).fit(vectors)
+        weights = [float(w) for w in model.coefficients]
+    linear = sum((distance(c) * w for c, w in zip(past, weights)), F.col("volatility_30d"))
     return rows.where(F.col("date") >= F.lit(split).cast("date")).select(
         "ticker", "date", "volatility_30d", F.greatest(F.lit(0.0), linear).alias("forecast"), "actual"
     )

@@ -102,6 +102,8 @@ JOBS: dict[str, Job] = {
     "volatility_forecast": analytics.volatility_forecast,
     "volatility_regimes": analytics.volatility_regimes,
     "similar_periods": analytics.similar_periods,
+    "momentum_backtest": analytics.momentum_backtest,
+    "value_at_risk": analytics.value_at_risk,
     # streaming
     "stream_upsert_bars": streams.stream_upsert_bars,
     "stream_kpis": streams.stream_kpis,
