@@ -69,6 +69,15 @@ def test_counts_are_right_when_looked_up_in_several_passes(spark, monkeypatch):
     assert got == dict(enumerate(expected([t or "" for t in texts])[0]))
 
 
+@needs_tokenizers
+def test_texts_may_end_where_a_block_is_full(spark):
+    texts = ["one two", "ab " * (token_alignment.BLOCK // 3 + 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.n_a for r in token_alignment.align_tokens(docs).collect()}
+    a = token_alignment.vocabularies(token_alignment.Tokenizers())[0]
+    assert got == {i: len(a.encode(" " + t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
 @needs_tokenizers
 def test_empty_tables_align_to_nothing(spark):
     assert token_alignment.align_tokens(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -414,7 +414,7 @@ def align_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", files
                 for block in _blocks(batch.column("text").to_pylist()):
                     rows = aligner.words(block)
                     measures = [aligner.measures[w] for w in rows]
-                    sums = np.array([m[:, 1:].sum(0) if len(m) and m[:, 0].all() else np.zeros(6, np.int64) for m in measures]).reshape(-1, 6)
+                    sums = np.array([m[:, 1:].sum(0) if len(m) and m[:, 0].all() else np.zeros(6, np.int64) for m in measures], np.int64).reshape(-1, 6)
                     groups = ["".join(map(aligner.groups.__getitem__, w.tolist()))[:-1] if n else "" for w, n in zip(rows, sums[:, 0])]
                     now = batch.slice(at, len(block))
                     sums[:, 4] += now.column("n_best").to_numpy()
