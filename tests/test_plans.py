@@ -38,3 +38,7 @@ def test_correlations_read_closes_once(spark, sf001):
     scans = [line for line in returns.splitlines() if "FileScan" in line and "symbol" in line]
     assert len(scans) == 1 and "close" in scans[0] and "open" not in scans[0] and "volume" not in scans[0]
     assert "symbol" not in executed(JOBS["pairwise_correlation"](spark, sf001))  # all sums use the saved returns
+
+
+def test_action_check_looks_through_no_series_twice(spark, sf001):
+    assert "unboundedfollowing" not in executed(JOBS["action_check"](spark, sf001)).lower()

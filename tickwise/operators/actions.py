@@ -50,10 +50,12 @@ def action_check(closes: DataFrame, factors: DataFrame) -> DataFrame:
     prices = usable.select("ticker", "date", F.struct("date", "raw_close", "adjusted_close", "feed_close").alias("_price"))
     events = factors.select("action_id", "ticker", F.col("ex_date").alias("date"), "kind")
     both = events.unionByName(prices, allowMissingColumns=True)
-    order = Window.partitionBy("ticker").orderBy("date", F.col("_price").isNotNull())
+    # Each side is the last price so far in its own direction, so no row looks through the rest of its series.
+    series, is_price = Window.partitionBy("ticker"), F.col("_price").isNotNull()
+    so_far = lambda *order: F.last("_price", ignorenulls=True).over(series.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
     sides = both.withColumns({
-        "_before": F.last("_price", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "_after": F.first("_price", ignorenulls=True).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
+        "_before": so_far(F.asc("date"), is_price.asc()),
+        "_after": so_far(F.desc("date"), is_price.desc()),
     }).where(F.col("action_id").isNotNull())
 
     def change(name: str) -> Column:
