@@ -42,3 +42,7 @@ def test_correlations_read_closes_once(spark, sf001):
 
 def test_action_check_looks_through_no_series_twice(spark, sf001):
     assert "unboundedfollowing" not in executed(JOBS["action_check"](spark, sf001)).lower()
+
+
+def test_value_at_risk_lists_no_year_for_each_row(spark, sf001):
+    assert "collect_list" not in executed(JOBS["value_at_risk"](spark, sf001))

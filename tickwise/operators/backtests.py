@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,11 +56,19 @@ def value_at_risk(returns: DataFrame, rows: int = 252, worst: int = 3) -> DataFr
     ``breach`` tells that a return was lower still, ``breach_share`` how often the
     ticker's were.
     """
-    before = Window.partitionBy("ticker").orderBy("date").rowsBetween(-rows, -1)
-    sample = returns.where(F.col("daily_return").isNotNull()).select("ticker", "date", "daily_return", F.collect_list("daily_return").over(before).alias("_past"))
-    lowest = sample.where(F.size("_past") == rows).withColumn("_low", F.slice(F.array_sort("_past"), 1, worst)).drop("_past")
-    mean = F.aggregate("_low", F.lit(0.0), lambda total, r: total + r) / worst
+
+    def lowest(series: pa.Table) -> pa.Table:
+        series = series.sort_by("date")
+        returns = series["daily_return"].to_numpy()
+        low = np.zeros((0, worst))
+        if len(returns) > rows:
+            before = np.lib.stride_tricks.sliding_window_view(returns, rows)[:-1]
+            low = np.sort(np.partition(before, worst - 1)[:, :worst])
+        return series.slice(rows).append_column("value_at_risk", pa.array(low[:, -1])).append_column("_mean", pa.array(sum(low.T) / worst))
+
+    known = returns.where(F.col("daily_return").isNotNull()).select("ticker", "date", "daily_return")
+    limits = known.groupBy("ticker").applyInArrow(lowest, "ticker string, date date, daily_return double, value_at_risk double, _mean double")
     # The mean of equal returns may round above them.
-    limits = lowest.withColumn("value_at_risk", F.get("_low", F.lit(worst - 1))).withColumn("expected_shortfall", F.least(mean, "value_at_risk"))
-    tested = limits.drop("_low").withColumn("breach", F.col("daily_return") < F.col("value_at_risk"))
+    limits = limits.withColumn("expected_shortfall", F.least("_mean", "value_at_risk"))
+    tested = limits.drop("_mean").withColumn("breach", F.col("daily_return") < F.col("value_at_risk"))
     return tested.withColumn("breach_share", F.avg(F.col("breach").cast("int")).over(Window.partitionBy("ticker")))
