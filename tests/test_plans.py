@@ -46,3 +46,8 @@ def test_action_check_looks_through_no_series_twice(spark, sf001):
 
 def test_value_at_risk_lists_no_year_for_each_row(spark, sf001):
     assert "collect_list" not in executed(JOBS["value_at_risk"](spark, sf001))
+
+
+def test_deliveries_are_dealt_before_they_are_sorted(spark, sf001):
+    plan = executed(JOBS["latest_snapshot"](spark, sf001))
+    assert "Sort" not in plan[plan.rindex("Exchange hashpartitioning(ticker") :]

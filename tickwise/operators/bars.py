@@ -5,10 +5,10 @@ files ingested twice), so the panel keeps, per ``(ticker, date)``, the
 delivery that landed last, ties broken by the greatest ``source_file``.
 
 Scale: the pick is a grouped ``max`` over a struct ordered by
-``(landed_at, source_file)``. Spark aggregates it partially on the map side,
-so a hot key (the benchmark index is carried by many files) is reduced to
-one row per map task before the shuffle, and the shuffle key is the pair
-``(ticker, date)``, never the ticker alone.
+``(landed_at, source_file)``, for which Spark sorts the rows. They are dealt by
+``(ticker, date)`` first, never by the ticker alone, so a task sorts one shuffle
+partition and not all that it reads from a large file. The benchmark index, which
+many files carry, is spread by its dates.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ def latest_deliveries(
     pick = F.max(
         F.struct("landed_at", "source_file", *values)
     ).alias("pick")
-    out = deliveries.groupBy(*key).agg(pick)
+    needed = dict.fromkeys([*key, "landed_at", "source_file", *values])
+    out = deliveries.select(*needed).repartition(*key).groupBy(*key).agg(pick)
     cols = [F.col(k) for k in key] + [F.col(f"pick.{c}").alias(c) for c in values]
     if keep_delivery:
         cols += [F.col("pick.landed_at").alias("landed_at"), F.col("pick.source_file").alias("source_file")]
