@@ -4,8 +4,11 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
+from tickwise.operators import patterns
 from tickwise.operators.correlation import pairwise_correlation, series_returns
 from tickwise.operators.indicators import with_daily_return
 from tickwise.operators.lead_lag import lead_lag_pairs
@@ -129,3 +132,21 @@ def test_weights_meet_the_conditions_of_the_lowest_variance(spark):
     assert rows[0].volatility < rows[0].equal_volatility == pytest.approx(returns.mean(1).std(ddof=1))
     assert minimum_variance_weights(bars(spark, {"flat": [7.0] * 9})).count() == 0
     assert minimum_variance_weights(bars(spark, {"one": [7.0]})).count() == 0
+
+
+def test_a_task_offers_only_its_own_best_periods():
+    rng, n = np.random.default_rng(4), 90
+    rows = pd.DataFrame({"ticker": np.repeat([f"T{i}" for i in range(6)], n), "date": [day(i) for i in range(n)] * 6, "close": 1.0, "daily_return": rng.normal(0, 1, 6 * n), "_later": 2.0})
+    latest = patterns._latest(rows[rows["ticker"] == "T3"].reset_index(drop=True))
+    batches = pa.Table.from_pandas(rows, preserve_index=False).to_batches(max_chunksize=50)
+    found = pa.Table.from_batches(patterns._matches(latest, 4)(iter(batches))).to_pandas()
+    every = []
+    for t, series in rows.groupby("ticker"):
+        ends, shapes = patterns.shapes(series["daily_return"].to_numpy())
+        every += [(float(np.linalg.norm(x - latest["shape"][0])), day(int(e)), t) for e, x in zip(ends, shapes) if e < n - patterns.ROWS]
+    nearest = {}
+    for distance, end, t in sorted(every):
+        nearest.setdefault(end, (distance, end, t))
+    want = sorted(nearest.values())[:4]
+    assert [(r.end_date, r.match_ticker) for r in found.itertuples()] == [x[1:] for x in want]
+    assert found["distance"].tolist() == pytest.approx([x[0] for x in want]) and set(found["next_return"]) == {100.0}

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 ROWS = 30
 PATTERN_SCHEMA = "ticker string, start_date date, shape array<double>"
 MATCH_SCHEMA = "ticker string, match_ticker string, start_date date, end_date date, distance double, next_return double"
+MATCHES = pa.schema([*[(c, pa.string()) for c in ("ticker", "match_ticker")], *[(c, pa.date32()) for c in ("start_date", "end_date")], *[(c, pa.float64()) for c in ("distance", "next_return")]])
+#: Periods compared at once, from few to many, and patterns compared with them.
+FIRST_PERIODS, MOST_PERIODS, PATTERNS = 64, 4096, 512
 
 
 def shapes(returns: np.ndarray, rows: int = ROWS) -> tuple[np.ndarray, np.ndarray]:
@@ -36,30 +40,73 @@ def _latest(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(last, columns=["ticker", "start_date", "shape"])
 
 
-def _matches(patterns: pd.DataFrame, limit: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows of one or more whole tickers at a time, and a number for each row's ticker."""
+    rest = None
+    for batch in batches:
+        if batch.num_rows:
+            new = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, new]) if rest else new
+            series = _numbered(rows)
+            cut = int(np.argmax(series == series[-1]))
+            if cut:
+                yield rows.slice(0, cut), series[:cut]
+            rest = rows.slice(cut)
+    if rest:
+        yield rest, _numbered(rest)
+
+
+def _numbered(rows: pa.Table) -> np.ndarray:
+    return rows["ticker"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+
+
+def _matches(patterns: pd.DataFrame, limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds the best matches of each pattern among all series of a task.
+
+    Only periods as near as the ``limit`` best ones so far are looked at closely.
+    """
     wanted = np.stack(patterns["shape"].to_list()) if len(patterns) else np.zeros((0, ROWS))
-    first = pd.to_datetime(patterns["start_date"]).to_numpy()
-
-    def of_ticker(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("date", ignore_index=True)
-        ends, found = shapes(rows["daily_return"].to_numpy(float))
-        dates, close = pd.to_datetime(rows["date"]).to_numpy(), rows["close"].to_numpy(float)
-        later = np.concatenate((close[ROWS:], np.full(min(ROWS, len(close)), np.nan)))
-        outcome = np.divide(100 * (later - close), close, out=np.full(len(close), np.nan), where=close != 0)
-        # Both shapes have a squared length of ROWS.
-        squared = np.maximum(0, 2 * ROWS - 2 * found @ wanted.T)
-        parts = []
-        for i, ticker in enumerate(patterns["ticker"]):
-            before = int(np.searchsorted(dates[ends], first[i]))
-            best = np.argsort(squared[:before, i], kind="stable")[: limit]
-            exact = np.sqrt(((found[best] - wanted[i]) ** 2).sum(1))
-            at = ends[best]
-            parts.append(pd.DataFrame({"ticker": ticker, "start_date": rows["date"][at - ROWS + 1].to_numpy(), "end_date": rows["date"][at].to_numpy(), "distance": exact, "next_return": outcome[at]}))
-        out = pd.concat(parts) if parts else pd.DataFrame(columns=["ticker", "start_date", "end_date", "distance", "next_return"])
-        out.insert(1, "match_ticker", rows["ticker"][0])
-        return out
-
-    return of_ticker
+    first = patterns["start_date"].to_numpy("datetime64[D]")
+    rough = wanted.astype(np.float32)
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, bound = None, np.full(len(wanted), np.inf)
+        size = FIRST_PERIODS  # few periods at first, while there is no bound
+        for rows, series in _whole_series(batches):
+            ends, found = shapes(rows["daily_return"].to_numpy())
+            one = series[ends] == series[ends - ROWS + 1]
+            ends, found = ends[one], found[one]
+            dates, close, later = (rows[c].to_numpy() for c in ("date", "close", "_later"))
+            at = 0
+            while at < len(ends):
+                part, near = slice(at, at + size), []
+                at, size = at + size, min(2 * size, MOST_PERIODS)
+                periods = found[part].astype(np.float32)
+                for i in range(0, len(wanted), PATTERNS):
+                    # Both shapes have a squared length of ROWS. The margin is far above the rounding error.
+                    least = ROWS - bound[i : i + PATTERNS] ** 2 / 2 - 0.001
+                    period, pattern = np.nonzero(periods @ rough[i : i + PATTERNS].T >= least.astype(np.float32))
+                    past = dates[ends[part][period]] < first[i + pattern]
+                    near.append((period[past], i + pattern[past]))
+                period, pattern = (np.concatenate(x) for x in zip(*near)) if near else (np.zeros(0, int),) * 2
+                distance = np.sqrt(((found[part][period] - wanted[pattern]) ** 2).sum(1))
+                kept = distance <= bound[pattern]
+                end, pattern, distance = ends[part][period[kept]], pattern[kept], distance[kept]
+                if not len(end):
+                    continue
+                outcome = np.divide(100 * (later[end] - close[end]), close[end], out=np.full(len(end), np.nan), where=close[end] != 0)
+                new = pd.DataFrame({"pattern": pattern, "match_ticker": rows["ticker"].take(pa.array(end)).to_pandas(), "start_date": dates[end - ROWS + 1], "end_date": dates[end], "distance": distance, "next_return": outcome})
+                best = new if best is None else pd.concat((best, new))
+                best = best.sort_values(["distance", "match_ticker"]).drop_duplicates(["pattern", "end_date"])
+                best = best.sort_values(["pattern", "distance", "end_date"]).groupby("pattern").head(limit)
+                last = best.groupby("pattern")["distance"].agg(["size", "max"])
+                last = last[last["size"] == limit]
+                bound[last.index] = last["max"]
+        if best is not None:
+            best.insert(0, "ticker", patterns["ticker"].to_numpy()[best.pop("pattern")])
+            yield pa.RecordBatch.from_pandas(best, MATCHES, preserve_index=False)
+
+    return of_task
 
 
 def similar_periods(tracked: DataFrame, returns: DataFrame, limit: int = 10) -> DataFrame:
@@ -68,11 +115,14 @@ def similar_periods(tracked: DataFrame, returns: DataFrame, limit: int = 10) ->
     Both tables hold ``ticker, date, close, daily_return``. Periods of all tickers in ``returns``
     that ended before the latest one began are compared by the distance of their shapes. Of
     periods with the same last date only the nearest counts. ``next_return`` is what followed within
-    as many rows. Each ticker offers its own best ones, which always include those among the
-    overall best, so only few rows are shuffled.
+    as many rows. Every pattern is compared with every period. Each task keeps its own best ones
+    alone, which always include those among the overall best, so only few rows are shuffled.
     """
     patterns = tracked.groupBy("ticker").applyInPandas(_latest, PATTERN_SCHEMA).toPandas()  # one short row per tracked ticker
-    found = returns.groupBy("ticker").applyInPandas(_matches(patterns, limit), MATCH_SCHEMA)
+    # The window brings the rows of each ticker together, in order.
+    later = F.lead("close", ROWS).over(Window.partitionBy("ticker").orderBy("date"))
+    series = returns.select("ticker", "date", "close", "daily_return", later.alias("_later")).sortWithinPartitions("ticker", "date")
+    found = series.mapInArrow(_matches(patterns, limit), MATCH_SCHEMA)
     found = found.withColumn("next_return", F.nanvl("next_return", F.lit(None)))
     same_end = Window.partitionBy("ticker", "end_date").orderBy("distance", "match_ticker")
     nearest = found.withColumn("_k", F.row_number().over(same_end)).where("_k = 1")
