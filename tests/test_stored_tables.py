@@ -7,6 +7,7 @@ import pytest
 from tickwise.operators.indicators import kpi_table
 from tickwise.plans import refresh
 from tickwise.plans.incremental import incremental_batches, upsert_batches
+from tickwise.sources import versions
 from tickwise.sources.bar_store import BarStore
 from tickwise.sources.feed import feed_deliveries
 from tickwise.sources.kpi_store import KPI_SCHEMA
@@ -76,3 +77,19 @@ def test_readers_see_the_last_finished_publication(spark, sf001, monkeypatch):
     assert refresh.scan_kpis(spark, sf001).count() == kpis
     assert "bar_feed" not in refresh.scan_kpis(spark, sf001)._jdf.queryExecution().toString()
     assert refresh.scan_kpis(spark, sf001, ticker="'; --").count() == 0
+
+
+def test_a_large_partition_gets_layers_and_is_not_written_anew(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "LAYERED_FROM", 0)
+    monkeypatch.setattr(versions, "LAYERS", 3)
+    store = BarStore(spark, f"{tmp_path}/bars")
+    written = []
+    for hour in range(1, 6):  # each batch corrects one of the bars and adds one
+        store.merge(feed_deliveries(landed(spark, *[("A", d, 10.0 * hour + d, f"f{hour}", hour) for d in ((0, 1, 2, 3, 4, 5) if hour == 1 else (0, 5 + hour))])))
+        written.append(store.table._log()[-1])
+        assert {(r.date.day - 1, r.close) for r in store.bars().collect()} >= {(0, 10.0 * hour), (5 + hour if hour > 1 else 5, 10.0 * hour + (5 + hour if hour > 1 else 5))}
+        assert store.bars().count() == 5 + hour
+    assert [r["on_top"] for r in written] == [False, True, True, False, True]
+    before = store.table.versions()
+    store.merge(feed_deliveries(landed(spark, ("A", 0, 1.0, "f0", 1))))  # older than the stored bar
+    assert store.table.versions() == before

@@ -30,19 +30,21 @@ def latest_deliveries(
     keep_delivery: bool = False,
     values: tuple[str, ...] = VALUE_COLUMNS,
     key: Sequence[str] = ("ticker", "date"),
+    deal_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per ``key``: the latest landed delivery's values.
 
     ``deliveries`` has the bar columns plus ``landed_at`` and ``source_file``
     (see ``sources.feed_deliveries``). With ``keep_delivery`` the chosen
     row's ``landed_at`` and ``source_file`` are kept as well. Only the columns
-    ``values`` are read and moved.
+    ``values`` are read and moved. ``deal_by`` names the columns of ``key`` by which rows
+    are dealt over tasks, all by default.
     """
     pick = F.max(
         F.struct("landed_at", "source_file", *values)
     ).alias("pick")
     needed = dict.fromkeys([*key, "landed_at", "source_file", *values])
-    out = deliveries.select(*needed).repartition(*key).groupBy(*key).agg(pick)
+    out = deliveries.select(*needed).repartition(*(deal_by or key)).groupBy(*key).agg(pick)
     cols = [F.col(k) for k in key] + [F.col(f"pick.{c}").alias(c) for c in values]
     if keep_delivery:
         cols += [F.col("pick.landed_at").alias("landed_at"), F.col("pick.source_file").alias("source_file")]

@@ -49,7 +49,7 @@ def saved(df: DataFrame) -> DataFrame:
 
 # Layout version of the stored state (stores, progress logs, stream
 # checkpoints); a new layout gets new folders instead of reading old ones.
-STATE_LAYOUT = "4"
+STATE_LAYOUT = "5"
 
 
 def job_dir(spark: SparkSession, data_dir: str, job: str) -> str:

@@ -2,18 +2,23 @@
 
 A merge keeps, per key, the delivery with the greatest ``(landed_at, source_file)``
 among the stored row and the incoming rows, so merging the same rows again, in any
-batches or order, changes nothing. It replaces only the partitions its rows fall in
+batches or order, changes nothing. It writes only to the partitions its rows fall in
 (a daily batch touches the current year), all at once.
+
+Rows are dealt over tasks once, by partition and day, which serves both the choice of
+the latest delivery and the write.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.operators.bars import latest_deliveries
-from tickwise.sources.versions import KEPT_VERSIONS, VersionedTable, in_partitions, partitions_of, with_partition
+from tickwise.sources.versions import KEPT_VERSIONS, PARTITION_COLUMNS, VersionedTable, in_partitions, partitions_of, with_partition
 
 STORED_BAR_SCHEMA = T.StructType(
     [
@@ -30,6 +35,13 @@ STORED_BAR_SCHEMA = T.StructType(
 )
 
 
+def _latest(deliveries: DataFrame) -> DataFrame:
+    """The latest delivery per ticker and date, dealt so that each task writes to few partitions."""
+    place = [*PARTITION_COLUMNS, "_day"]
+    dealt = deliveries.withColumn("_day", F.dayofyear("date") % 32)
+    return latest_deliveries(dealt, keep_delivery=True, key=(*place, "ticker", "date"), deal_by=place).drop("_day")
+
+
 class BarStore:
     """Upsertable bars table at ``path``."""
 
@@ -52,17 +64,25 @@ class BarStore:
         partitions with a delivery later than the stored one are written, so rows that
         come again leave no new version. ``label`` names the version in the table's log.
         """
-        incoming = with_partition(latest_deliveries(deliveries, keep_delivery=True), self.buckets).cache()
-        parts = partitions_of(incoming)
-        if parts:
+        incoming = _latest(with_partition(deliveries, self.buckets)).cache()
+        parts, new = partitions_of(incoming), incoming
+        if parts and not self._lands_after_all(incoming, parts):
             known = self.table.read(parts).select("ticker", "date", F.struct("landed_at", "source_file").alias("_known"))
-            later = incoming.join(known, ["ticker", "date"], "left").where(
+            new = incoming.join(known, ["ticker", "date"], "left").where(
                 F.col("_known").isNull() | (F.struct("landed_at", "source_file") > F.col("_known"))
-            )
-            parts = partitions_of(later)
+            ).drop("_known")
+            parts = partitions_of(new)
         if parts:
-            new = incoming.where(in_partitions(parts))
-            both = self.table.read(parts).select(*self.table.columns).unionByName(new.select(*self.table.columns))
-            self.table.replace(with_partition(latest_deliveries(both, keep_delivery=True), self.buckets), parts, label)
+            whole = self.table.to_write_whole(parts)
+            rows = new
+            if whole:
+                both = self.table.read(whole).unionByName(new.where(in_partitions(whole)))
+                rows = _latest(both).unionByName(new.where(~in_partitions(whole)))
+            self.table.replace(rows, parts, label, whole)
             self.table.expire(self.kept_versions)
         return incoming
+
+    def _lands_after_all(self, incoming: DataFrame, parts: Iterable[tuple[int, int]]) -> bool:
+        """Whether every row landed later than all that the partitions hold, so that none need be compared."""
+        stored = self.table.all_layers(parts).agg(F.max("landed_at")).first()[0]
+        return stored is None or incoming.agg(F.min("landed_at") > F.lit(stored)).first()[0]

@@ -1,7 +1,7 @@
 """A stored indicator table whose per-ticker tails are replaced.
 
 Same layout as the bar store (``year`` and ticker ``bucket`` partitions).
-Replacing the rows of a ticker from a date on rewrites only the partitions
+Replacing the rows of a ticker from a date on writes only to the partitions
 holding those rows.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tickwise.operators.indicators import KPI_COLUMNS
 from tickwise.sources.layers import BAR_SCHEMA
-from tickwise.sources.versions import KEPT_VERSIONS, VersionedTable, partitions_of, with_partition
+from tickwise.sources.versions import KEPT_VERSIONS, PARTITION_COLUMNS, VersionedTable, in_partitions, partitions_of, with_partition
 
 KPI_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField(c, T.DoubleType(), True) for c in KPI_COLUMNS])
 
@@ -48,9 +48,14 @@ class KpiStore:
         fresh = with_partition(recomputed.select(*self.table.columns), self.buckets).cache()
         parts = partitions_of(fresh)
         if parts:
-            old = self.table.read(parts)
-            c = changes.select(F.col("ticker").alias("_t"), "from_date")
-            kept = old.join(c, (old["ticker"] == c["_t"]) & (old["date"] >= c["from_date"]), "left_anti")
-            self.table.replace(kept.unionByName(fresh), parts)
+            whole = self.table.to_write_whole(parts)
+            rows = fresh
+            if whole:
+                old = self.table.read(whole)
+                c = changes.select(F.col("ticker").alias("_t"), "from_date")
+                kept = old.join(c, (old["ticker"] == c["_t"]) & (old["date"] >= c["from_date"]), "left_anti")
+                anew = kept.unionByName(fresh.where(in_partitions(whole))).hint("rebalance", *PARTITION_COLUMNS)
+                rows = anew.unionByName(fresh.where(~in_partitions(whole)))
+            self.table.replace(rows, parts, None, whole)
             self.table.expire(KEPT_VERSIONS)
         fresh.unpersist()

@@ -23,7 +23,7 @@ from tickwise.operators.incremental import recompute_tail
 from tickwise.sources.bar_store import BarStore
 from tickwise.sources.feed import feed_deliveries
 from tickwise.sources.kpi_store import KpiStore
-from tickwise.sources.versions import VersionedTable, partitions_of
+from tickwise.sources.versions import PARTITION_COLUMNS, VersionedTable, partitions_of
 from tickwise.streaming.sources import feed_stream, request_stream
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -61,7 +61,8 @@ class _TickerTable:
         if parts:
             old = self.table.read(parts)
             kept = old.join(t, "ticker", "left_anti") if keep is None else keep(old)
-            self.table.replace(keyed(kept.select(*self.table.columns).unionByName(rows.select(*self.table.columns))), parts)
+            new = keyed(kept.select(*self.table.columns).unionByName(rows.select(*self.table.columns)))
+            self.table.replace(new.hint("rebalance", *PARTITION_COLUMNS), parts)
 
 
 def stream_upsert_bars(spark: SparkSession, feed_path: str, root: str, files_per_batch: int | None = None) -> DataFrame:
