@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickwise import config
 from tickwise.operators.indicators import kpi_table
+from tickwise.sources.versions import BUCKETS, with_partition
 
 # Rows before the first changed date that the windows can reach: the longest
 # rolling window over returns (30) needs one more close for the first return.
@@ -29,40 +30,28 @@ CONTEXT_ROWS = max(config.MA_LONG_ROWS, config.VOLATILITY_ROWS, config.RSI_ROWS)
 BAR_COLS = ["ticker", "date", "open", "high", "low", "close", "volume"]
 
 
-def _tails(window_rows: DataFrame) -> DataFrame:
+def _tails(window_rows: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Indicators over ``window_rows`` (bar columns, ``from_date``,
     ``_prior_peak``, ``_seq_base``), kept from ``from_date`` on, with the
     running ``peak`` and the series position ``seq``."""
-    w = Window.partitionBy("ticker").orderBy("date")
+    # Tickers are dealt by the bucket that stores them, so each task writes to few partitions.
+    series = ["bucket", "_part", "ticker"]
+    dealt = with_partition(window_rows.select(*BAR_COLS, "from_date", "_prior_peak", "_seq_base"), buckets).drop("year")
+    dealt = dealt.withColumn("_part", F.pmod(F.hash("ticker"), F.lit(8))).repartition("bucket", "_part")
+    w = Window.partitionBy(*series).orderBy("date")
     kpis = kpi_table(
-        window_rows.select(*BAR_COLS, "from_date", "_prior_peak", "_seq_base"),
+        dealt,
+        key=series,
         prior_peak="_prior_peak",
         peak_out="peak",
     ).withColumn("seq", (F.col("_seq_base") + F.row_number().over(w)).cast("long"))
-    return kpis.where(F.col("date") >= F.col("from_date")).drop("from_date", "_seq_base")
+    return kpis.where(F.col("date") >= F.col("from_date")).drop("from_date", "_seq_base", "bucket", "_part")
 
 
 def recompute_full(bars: DataFrame, changes: DataFrame) -> DataFrame:
     """Tails of the changed tickers from their whole stored bar history."""
-    touched = bars.select(*BAR_COLS).join(changes, "ticker", "inner")
-    before = touched.where(F.col("date") < F.col("from_date"))
-    newest_first = Window.partitionBy("ticker").orderBy(F.col("date").desc())
-    starts = (
-        before.withColumn("_k", F.row_number().over(newest_first))
-        .where(F.col("_k") <= CONTEXT_ROWS)
-        .groupBy("ticker")
-        .agg(F.min("date").alias("_start"))
-    )
-    framed = touched.join(starts, "ticker", "left").withColumn("_start", F.coalesce("_start", "from_date"))
-    earlier = framed.where(F.col("date") < F.col("_start")).groupBy("ticker").agg(
-        F.max("close").alias("_prior_peak"), F.count(F.lit(1)).alias("_seq_base")
-    )
-    rows = (
-        framed.where(F.col("date") >= F.col("_start"))
-        .join(earlier, "ticker", "left")
-        .withColumn("_seq_base", F.coalesce("_seq_base", F.lit(0)))
-    )
-    return _tails(rows)
+    touched = bars.select(*BAR_COLS).join(F.broadcast(changes), "ticker")
+    return _tails(touched.withColumns({"_prior_peak": F.lit(None).cast("double"), "_seq_base": F.lit(0)}))
 
 
 def recompute_tail(bars: DataFrame, kpis: DataFrame, changes: DataFrame) -> DataFrame:
@@ -92,7 +81,7 @@ def _whole_history(bars: DataFrame, changes: DataFrame) -> DataFrame:
 def _recompute_recent(bars: DataFrame, kpis: DataFrame, changes: DataFrame, min_year: int) -> DataFrame:
     ch = changes.drop("bucket").withColumn("_y0", F.year("from_date") - 1)
     recent = kpis.where(F.col("year") >= min_year - 1)
-    near = recent.join(ch, "ticker").where((F.col("date") < F.col("from_date")) & (F.col("year") >= F.col("_y0")))
+    near = recent.join(F.broadcast(ch), "ticker").where((F.col("date") < F.col("from_date")) & (F.col("year") >= F.col("_y0")))
     newest_first = Window.partitionBy("ticker").orderBy(F.col("date").desc())
     ctx = near.withColumn("_k", F.row_number().over(newest_first)).where(F.col("_k") <= CONTEXT_ROWS)
     status = ctx.groupBy("ticker").agg(
@@ -105,13 +94,13 @@ def _recompute_recent(bars: DataFrame, kpis: DataFrame, changes: DataFrame, min_
     slow = changes.join(complete.select("ticker"), "ticker", "left_anti")
 
     new_bars = bars.where(F.col("year") >= min_year)
-    after = new_bars.select(*BAR_COLS).join(fast.select("ticker", "from_date"), "ticker").where(
+    after = new_bars.select(*BAR_COLS).join(F.broadcast(fast.select("ticker", "from_date")), "ticker").where(
         F.col("date") >= F.col("from_date")
     )
-    ctx_rows = ctx.join(fast.select("ticker"), "ticker", "left_semi").select(*BAR_COLS, "from_date")
+    ctx_rows = ctx.join(F.broadcast(fast.select("ticker")), "ticker", "left_semi").select(*BAR_COLS, "from_date")
     fast_rows = (
         ctx_rows.unionByName(after)
-        .join(fast.select("ticker", "_prior_peak", (F.col("_min_seq") - 1).alias("_seq_base")), "ticker")
+        .join(F.broadcast(fast.select("ticker", "_prior_peak", (F.col("_min_seq") - 1).alias("_seq_base"))), "ticker")
     )
     tails = _tails(fast_rows)
     return tails.unionByName(_whole_history(bars, slow))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tickwise.operators.incremental import recompute_tail
+from tickwise.operators.incremental import recompute_full, recompute_tail
 from tickwise.plans.inputs import Inputs
 from tickwise.session import job_dir
 from tickwise.sources.bar_store import BarStore
@@ -110,6 +110,13 @@ def upsert_bars(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFra
     return upsert_batches(spark, Inputs(spark, data_dir).feed, root, batches).bars()
 
 
+def recomputed(bar_store: BarStore, kpi_store: KpiStore, changes: DataFrame) -> DataFrame:
+    """Indicator rows of the changed tickers; without stored ones to go on from, of their whole history."""
+    if not kpi_store.table.versions():
+        return recompute_full(bar_store.read(), changes.drop("bucket"))
+    return recompute_tail(bar_store.read(), kpi_store.read(), changes)
+
+
 def refresh_step(bar_store: BarStore, kpi_store: KpiStore):
     """One incremental step: upsert the batch, then recompute changed tails."""
 
@@ -118,7 +125,7 @@ def refresh_step(bar_store: BarStore, kpi_store: KpiStore):
         changed = kpi_store.changed(incoming)  # compared with the indicators, so a stop after the merge loses nothing
         changes = changed.groupBy("ticker", "bucket").agg(F.min("date").alias("from_date")).cache()
         if not changes.isEmpty():
-            kpi_store.replace_tails(recompute_tail(bar_store.read(), kpi_store.read(), changes), changes)
+            kpi_store.replace_tails(recomputed(bar_store, kpi_store, changes), changes)
         changes.unpersist()
         incoming.unpersist()
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.operators.bars import latest_deliveries
-from tickwise.sources.versions import KEPT_VERSIONS, PARTITION_COLUMNS, VersionedTable, in_partitions, partitions_of, with_partition
+from tickwise.sources.versions import BUCKETS, KEPT_VERSIONS, PARTITION_COLUMNS, VersionedTable, in_partitions, partitions_of, with_partition
 
 STORED_BAR_SCHEMA = T.StructType(
     [
@@ -38,14 +38,14 @@ STORED_BAR_SCHEMA = T.StructType(
 def _latest(deliveries: DataFrame) -> DataFrame:
     """The latest delivery per ticker and date, dealt so that each task writes to few partitions."""
     place = [*PARTITION_COLUMNS, "_day"]
-    dealt = deliveries.withColumn("_day", F.dayofyear("date") % 32)
+    dealt = deliveries.withColumn("_day", F.dayofyear("date") % 4)
     return latest_deliveries(dealt, keep_delivery=True, key=(*place, "ticker", "date"), deal_by=place).drop("_day")
 
 
 class BarStore:
     """Upsertable bars table at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16, kept_versions: int = KEPT_VERSIONS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS, kept_versions: int = KEPT_VERSIONS):
         self.buckets, self.kept_versions = buckets, kept_versions
         self.table = VersionedTable(spark, path, STORED_BAR_SCHEMA)
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tickwise.operators.indicators import KPI_COLUMNS
 from tickwise.sources.layers import BAR_SCHEMA
-from tickwise.sources.versions import KEPT_VERSIONS, PARTITION_COLUMNS, VersionedTable, in_partitions, partitions_of, with_partition
+from tickwise.sources.versions import BUCKETS, KEPT_VERSIONS, PARTITION_COLUMNS, VersionedTable, in_partitions, partitions_of, with_partition
 
 KPI_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField(c, T.DoubleType(), True) for c in KPI_COLUMNS])
 
@@ -23,7 +23,7 @@ RESUME_FIELDS = [T.StructField("peak", T.DoubleType(), True), T.StructField("seq
 
 
 class KpiStore:
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         self.buckets = buckets
         self.table = VersionedTable(spark, path, T.StructType(KPI_SCHEMA.fields + RESUME_FIELDS))
 
@@ -35,6 +35,8 @@ class KpiStore:
 
     def changed(self, bars: DataFrame) -> DataFrame:
         """Those of ``bars`` (with their partition columns) that the stored rows don't hold with the same values."""
+        if not self.table.versions():
+            return bars
         values = [f.name for f in BAR_SCHEMA.fields if f.name not in ("ticker", "date")]
         stored = self.table.read(partitions_of(bars)).select("ticker", "date", F.struct(*values).alias("_stored"))
         return bars.join(stored, ["ticker", "date"], "left").where(~F.col("_stored").eqNullSafe(F.struct(*values))).drop("_stored")

@@ -29,6 +29,8 @@ KEPT_VERSIONS = 3
 #: Layers of a partition before it is written whole, and the rows from which it has any.
 LAYERS = 12
 LAYERED_FROM = 1_000
+#: Buckets of tickers in each year, unless a store is given another number.
+BUCKETS = 16
 PARTITION_COLUMNS = ("year", "bucket")
 PARTITION_FIELDS = [T.StructField("year", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
 LOG_SCHEMA = T.StructType(

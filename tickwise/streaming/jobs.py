@@ -17,9 +17,8 @@ from pyspark.sql.utils import AnalysisException
 from tickwise.functions import unix_day
 from tickwise.operators.quality import FEED_COLUMNS, rejection_reason
 from tickwise.operators.views import SNAPSHOT_COLUMNS, latest_rows, rsi_zone_changes
-from tickwise.plans.incremental import refresh_step
+from tickwise.plans.incremental import recomputed, refresh_step
 from tickwise.session import ensure_checkpoint_dir
-from tickwise.operators.incremental import recompute_tail
 from tickwise.sources.bar_store import BarStore
 from tickwise.sources.feed import feed_deliveries
 from tickwise.sources.kpi_store import KpiStore
@@ -106,16 +105,16 @@ def stream_latest_snapshot(spark: SparkSession, feed_path: str, root: str, files
     step = refresh_step(bars, kpis)
 
     def batch(df: DataFrame, _):
-        d = feed_deliveries(df).cache()
-        first = d.agg(F.min("date")).first()[0]
+        d = feed_deliveries(df)
         step(d)
-        touched = d.select("ticker").distinct()
+        touched = d.groupBy("ticker").agg(F.min("date").alias("date")).cache()  # a row for each ticker, never the batch
+        first = touched.agg(F.min("date")).first()[0]
         # A changed ticker's latest row is at or after its earliest changed
         # date, so only the partitions from that year on are read.
         recent = kpis.read().where(F.col("year") >= first.year) if first is not None else kpis.read()
         fresh = latest_rows(recent.join(touched, "ticker", "left_semi")).select(*SNAPSHOT_COLUMNS)
         snap.replace(touched, fresh)
-        d.unpersist()
+        touched.unpersist()
 
     _run(feed_stream(spark, feed_path, files_per_batch), f"{root}/_stream", batch)
     return snap.rows()
@@ -167,7 +166,7 @@ def stream_rsi_alerts(spark: SparkSession, feed_path: str, root: str, files_per_
     def batch(df: DataFrame, _):
         incoming = bars.merge(feed_deliveries(df))
         changes = incoming.groupBy("ticker", "bucket").agg(F.min("date").alias("from_date")).cache()
-        kpis.replace_tails(recompute_tail(bars.read(), kpis.read(), changes), changes)
+        kpis.replace_tails(recomputed(bars, kpis, changes), changes)
         series = _series_from_changes(kpis, changes)
         fresh = (
             rsi_zone_changes(series)
@@ -202,7 +201,7 @@ def stream_late_bar_filter(
     on_time = F.unix_micros("landed_at") <= limit
 
     def batch(df: DataFrame, batch_id: int):
-        tagged = df.withColumn("_on_time", on_time).cache()
+        tagged = df.withColumn("_on_time", on_time)  # read twice, as a copy in memory is larger than the files
         store.merge(feed_deliveries(tagged.where("_on_time"))).unpersist()
         (
             tagged.where(~F.col("_on_time"))
@@ -213,7 +212,6 @@ def stream_late_bar_filter(
             .partitionBy("batch")
             .parquet(f"{root}/late_counts")
         )
-        tagged.unpersist()
 
     _run(feed_stream(spark, feed_path, files_per_batch), f"{root}/_stream", batch)
     return store.bars().select("ticker", "date", "open", "high", "low", "close", "volume")
