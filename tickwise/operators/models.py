@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,6 +99,21 @@ def risk_clusters(bars: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
     return prof.join(labels, "ticker", "left").select("ticker", "cluster", *feats)
 
 
+def _deviation_of_months(months: int) -> Column:
+    """Sample deviation of the returns in the last ``months`` windows of ``VOLATILITY_ROWS`` rows together.
+
+    It is put together from the ``_n``, ``_mean`` and ``volatility_30d`` of each, which costs the
+    same however many there are.
+    """
+    by_date = Window.partitionBy("ticker").orderBy("date")
+    past = [{c: F.lag(c, i * config.VOLATILITY_ROWS).over(by_date) for c in ("_n", "_mean", "volatility_30d")} for i in range(months)]
+    known = lambda value: F.coalesce(value, F.lit(0.0))
+    n = sum((known(p["_n"]) for p in past), F.lit(0.0))
+    mean = sum((known(p["_n"] * p["_mean"]) for p in past), F.lit(0.0)) / F.nullif(n, F.lit(0.0))
+    squares = sum((known((p["_n"] - 1) * p["volatility_30d"] ** 2) + known(p["_n"] * (p["_mean"] - mean) ** 2) for p in past), F.lit(0.0))
+    return F.when(n > 1, F.sqrt(squares / F.nullif(n - 1, F.lit(0.0))))
+
+
 def volatility_forecast(bars: DataFrame, split: str = "2025-01-01", ahead: int = config.VOLATILITY_ROWS, prior: float = 100.0) -> DataFrame:
     """Forecasts each ticker's volatility over its next ``ahead`` bars, from ``split`` on.
 
@@ -110,17 +125,22 @@ def volatility_forecast(bars: DataFrame, split: str = "2025-01-01", ahead: int =
     """
     by_date = Window.partitionBy("ticker").orderBy("date")
     past = ["_half_year", "_ever"]
-    rows = with_volatility(series_returns(bars)).withColumns(
+    month = rows_window(config.VOLATILITY_ROWS)
+    returns = with_volatility(series_returns(bars)).withColumns(
+        {"_n": F.count("daily_return").over(month), "_mean": F.avg("daily_return").over(month)}
+    )
+    rows = returns.withColumns(
         {
-            "_half_year": F.stddev_samp("daily_return").over(rows_window(120)),
+            "_half_year": _deviation_of_months(4),
             "_ever": F.stddev_samp("daily_return").over(by_date.rowsBetween(Window.unboundedPreceding, 0)),
             "actual": F.lead("volatility_30d", ahead).over(by_date),
             "_known": F.lead("date", ahead).over(by_date),
         }
     ).where(F.col("volatility_30d").isNotNull())
+    rows = saved(rows.select("ticker", "date", "volatility_30d", *past, "actual", "_known"))  # read to learn and to forecast
     distance = lambda c: F.col(c) - F.col("volatility_30d")
     known = rows.where((F.col("_known") < F.lit(split).cast("date")) & F.col("actual").isNotNull())
-    learned = saved(known.select(*[distance(c).alias(c) for c in (*past, "actual")]))
+    learned = known.select(*[distance(c).alias(c) for c in (*past, "actual")])
     n, weights = learned.count(), [0.0] * len(past)
     if n:
         vectors = VectorAssembler(inputCols=past, outputCol="_x").transform(learned)
