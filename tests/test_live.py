@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tests.test_stored_tables import FEED
 from tickwise.operators.bars import latest_deliveries
 from tickwise.operators.indicators import KPI_COLUMNS, kpi_table
 from tickwise.sources.feed import feed_deliveries
+from tickwise.streaming import live
 from tickwise.streaming.live import live_indicators
 
 
@@ -41,3 +43,10 @@ def test_live_indicators_equal_the_batch_table(spark, tmp_path):
         assert a[:2] == b[:2]
         for name, x, y in zip(["close", *KPI_COLUMNS], a[2:], b[2:]):
             assert (x is None) == (y is None) and (x is None or (not math.isnan(x) and x == pytest.approx(y, rel=1e-9, abs=1e-9))), (a, b, name)
+
+
+def test_repeats_of_a_bar_are_dropped_before_its_ticker_is_gathered():
+    # Made-up deliveries of one benchmark bar by many files, and one of another ticker.
+    rows = pd.DataFrame({"ticker": ["^B"] * 50 + ["A"], "date": dt.date(2025, 1, 2), "landed_at": [*range(50), 3], "source_file": "f", "close": [*map(float, range(50)), 7.0]})
+    got = pd.concat(live.latest_of_each_part(iter([rows[:20], rows[20:]])))
+    assert sorted(zip(got["ticker"], got["close"])) == [("A", 7.0), ("^B", 49.0)]

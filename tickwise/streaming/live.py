@@ -25,6 +25,8 @@ LIVE_SCHEMA = "ticker string, date date, close double, " + ", ".join(f"{c} doubl
 STATE_SCHEMA = "last date, closes array<double>, returns array<double>, peak double"
 #: Earlier rows that a window which ends at a new row can reach.
 HELD = max(config.MA_LONG_ROWS, config.VOLATILITY_ROWS, config.RSI_ROWS) - 1
+#: Deliveries among which a task looks for repeats before they are sent on.
+COMBINED_ROWS = 200_000
 
 
 def _windows(values: np.ndarray, rows: int, first: int) -> np.ndarray:
@@ -68,6 +70,22 @@ def extend(closes: np.ndarray, returns: np.ndarray, peak: float, new: np.ndarray
     return found, closes[-HELD:], returns[-HELD:], float(peaks[-1])
 
 
+def latest_of_each_part(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The latest delivery per ticker and date among every ``COMBINED_ROWS`` rows or so.
+
+    Very many files carry the benchmark's bars, and one task gets all rows of a ticker.
+    """
+    held: list[pd.DataFrame] = []
+    latest = lambda: pd.concat(held).sort_values(["landed_at", "source_file"]).drop_duplicates(["ticker", "date"], keep="last")
+    for rows in parts:
+        held.append(rows)
+        if sum(map(len, held)) >= COMBINED_ROWS:
+            yield latest()
+            held = []
+    if held:
+        yield latest()
+
+
 def _of_ticker(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     last, closes, returns, peak = state.get if state.exists else (None, [], [], None)
     latest: dict[dt.date, tuple] = {}  # one delivery a date, however many files carry it
@@ -92,7 +110,8 @@ def live_indicators(spark: SparkSession, feed_path: str, root: str, files_per_ba
     below ``root``, so a later call resumes.
     """
     bars = feed_deliveries(feed_stream(spark, feed_path, files_per_batch)).where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
-    found = bars.select("ticker", "date", "landed_at", "source_file", "close").groupBy("ticker").applyInPandasWithState(
+    deliveries = bars.select("ticker", "date", F.unix_micros("landed_at").alias("landed_at"), "source_file", "close")
+    found = deliveries.mapInPandas(latest_of_each_part, deliveries.schema).groupBy("ticker").applyInPandasWithState(
         _of_ticker, LIVE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     sink = found.writeStream.format("parquet").option("path", f"{root}/indicators").option("checkpointLocation", f"{root}/_stream")
