@@ -113,4 +113,19 @@ def write_tables(folder: str) -> str:
         ),
         f"{folder}/view_requests.parquet",
     )
+    timings = {"request_id": pa.array(range(0, 40, 3), pa.int64()), "response_ms": pa.array([100 * (k % 7) for k in range(0, 40, 3)], pa.int64())}
+    pq.write_table(pa.table(timings), f"{folder}/view_timings.parquet")
+    days = [dt.date(2023, 12, 26) + dt.timedelta(k) for k in range(3)]
+    closes = {"ticker": ["AAA"] * 3, "date": pa.array(days, pa.date32()), "close": [24.4, NAN, 12.5]}
+    pq.write_table(pa.table(closes), f"{folder}/raw_closes.parquet")
+    action = {
+        "action_id": pa.array([1], pa.int64()),
+        "ticker": ["AAA"],
+        "ex_date": pa.array(days[1:2], pa.date32()),
+        "kind": ["split"],
+        "ratio": [2.0],
+        "amount": pa.array([None], pa.float64()),
+        "announced_at": pa.array([t0], pa.timestamp("us", tz="UTC")),
+    }
+    pq.write_table(pa.table(action), f"{folder}/corporate_actions.parquet")
     return folder
