@@ -108,6 +108,12 @@ def test_language_on_held_out_texts(spark):
 # Boilerplate lines
 
 
+def test_lines_are_split_once_for_the_text_and_the_count(spark):
+    docs = spark.createDataFrame([(i, "s", f"Menu\nstory {i}") for i in range(4)], "doc_id long, source string, text string")
+    plan = line_dedup.drop_boilerplate_lines(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_boilerplate_lines_go_by_host(spark):
     data = [(i, f"Menu\nstory {i}\n\nend {i % 2}", None, "a") for i in range(100)]
     data += [(100 + i, f"page {i}\nMenu" if i < 2 else f"page {i}", None, None) for i in range(50)] + [(200, None, None, "a"), (201, "", None, "b")]

@@ -53,10 +53,15 @@ def _near_copies(pages: DataFrame, frequent: DataFrame) -> DataFrame:
     known = frequent.groupBy(F.col("_host").alias("_like")).agg(F.collect_list("_line").alias("_known"))
     hosts = stored(windows.join(known, F.col("_of").eqNullSafe(F.col("_like"))).drop("_like"))
     keyed = pages.join(hosts, F.col("_host").eqNullSafe(F.col("_of"))).withColumn("_keys", F.array_distinct(F.transform(lines, _line_key)))
-    other = F.filter(lines, lambda x: ~F.array_contains("_known", _line_key(x)) & (_line_key(x) != _line_key(F.lit(""))))
-    varied = keyed.where(F.arrays_overlap("_keys", "_known")).withColumn("_other", _windows(other)).where(F.size("_other") > 0)
-    new = F.size(F.array_except("_other", "_windows"))
-    near = varied.where((new <= NEW_WINDOWS * F.size("_other")) | (new <= OWN_WINDOWS * F.size(words(F.col("_text")))))
+    is_other = lambda key: ~F.array_contains("_known", key) & (key != _line_key(F.lit("")))
+    other = F.filter(lines, lambda x: bound(_line_key(x), is_other))
+
+    def varied(windows: Column) -> Column:
+        few = lambda new: (new <= NEW_WINDOWS * F.size(windows)) | (new <= OWN_WINDOWS * F.size(words(F.col("_text"))))
+        return (F.size(windows) > 0) & bound(F.size(F.array_except(windows, "_windows")), few)
+
+    # Bound, as a filter computes an expression anew wherever it is used.
+    near = keyed.where(F.arrays_overlap("_keys", "_known")).where(bound(_windows(other), varied))
     return near.select("_host", "_page", "_keys").dropDuplicates(["_host", "_page"])
 
 
@@ -103,11 +108,16 @@ def drop_boilerplate_lines(
     known = stored(boilerplate_lines(docs, host, text, max_share, min_pages))
     joined = docs.select(F.struct("*").alias("row")).join(known, F.col("row")[host].eqNullSafe(F.col("_host")), "left")
     whole = F.col("row")[text]
-    lines = F.split(whole, "\n")
-    kept = F.filter(lines, lambda x: ~F.array_contains(F.col("_boilerplate"), _line_key(x)))
-    left = F.when(F.col("_boilerplate").isNull(), whole).otherwise(F.array_join(kept, "\n"))
+
+    def cut(lines: Column) -> Column:
+        kept = F.filter(lines, lambda x: ~F.array_contains(F.col("_boilerplate"), _line_key(x)))
+        return bound(kept, lambda k: F.struct(F.array_join(k, "\n").alias("text"), (F.size(lines) - F.size(k)).alias("dropped")))
+
+    # NULL where there is nothing to drop or no text.
+    rest = F.when(F.col("_boilerplate").isNotNull() & whole.isNotNull(), bound(F.split(whole, "\n"), cut))
     names = [c for c in docs.columns if c != "n_dropped_lines"]
     columns = [F.col("left").alias(text) if c == text else column for c, column in zip(names, fields("row", names))]
-    dropped = F.when(F.col("_boilerplate").isNull() | whole.isNull(), 0).otherwise(F.size(lines) - F.size(kept))
-    cleaned = joined.select("row", left.alias("left"), dropped.cast("long").alias("dropped"))
+    cleaned = joined.select("row", rest.alias("rest")).select(
+        "row", F.coalesce("rest.text", whole).alias("left"), F.coalesce("rest.dropped", F.lit(0)).cast("long").alias("dropped")
+    )
     return cleaned.select(*columns, F.col("dropped").alias("n_dropped_lines"))
