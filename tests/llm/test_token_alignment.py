@@ -90,3 +90,10 @@ def test_perfect_hash_numbers_every_key_once():
     assert sorted(numbers) == list(range(len(keys)))
     assert sorted(numbers[of == 3]) == list(range((of == 3).sum()))
     assert PerfectHash.join(1, []).numbers(np.zeros(2, int), keys[:2]).tolist() == [-1, -1]
+
+
+@needs_tokenizers
+def test_pairs_are_gathered_from_each_word_once():
+    aligner = token_alignment.Aligner(token_alignment.Tokenizers())
+    once, all_words = aligner.words(["one two one"], distinct=True)[0], aligner.words(["one two one"])[0]
+    assert sorted(once) == sorted(set(all_words)) and len(all_words) == 3

@@ -135,13 +135,13 @@ class Aligner:
     def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # A word with white space at its end stood at the end of its text, so it ends a text here too.
         ends = [i + 1 for i, w in enumerate(words) if w[-1:].isspace() or w[-1:] == "▁"]
-        texts = ["".join(f" {w}" for w in words[i:j]) for i, j in zip([0, *ends], [*ends, len(words)])]
+        texts = [" ".join(["", *words[i:j]]) for i, j in zip([0, *ends], [*ends, len(words)])]
         a = chain.from_iterable(x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False))
         return np.fromiter(a, np.int64), np.fromiter(chain.from_iterable(self.b.encode(words, num_threads=1)), np.int64)
 
     def _lossless(self, words: list[str], encoded: tuple[np.ndarray, np.ndarray]) -> bool:
         """Whether both tokenizers give back the bytes of ``words``."""
-        text = "".join(f" {w}" for w in words).encode()
+        text = " ".join(["", *words]).encode()
         return all(b"".join(map(t.__getitem__, ids.tolist())) == text for t, ids in zip((self.bytes_a, self.bytes_b), encoded))
 
     def _lossy(self, words: list[str]) -> list[str]:
@@ -206,11 +206,13 @@ class Aligner:
         ends = (ends_a + ends_b)[last].tolist()
         return ["".join(written[i:j]) for i, j in zip([0, *ends], ends)]
 
-    def words(self, texts: list[str]) -> list[np.ndarray]:
-        """The numbers of each text's words."""
+    def words(self, texts: list[str], distinct: bool = False) -> list[np.ndarray]:
+        """The numbers of each text's words in order, or of its ``distinct`` words in any order."""
         if self.size > REMEMBERED:
             self.forget()
         split = [WORD_START.split(t) if t else [] for t in texts]
+        if distinct:
+            split = [*map(set, split)]
         new = set().union(*split) - self.known.keys()
         if new:
             self.learn(sorted(new))
@@ -228,6 +230,12 @@ def _blocks(texts: list[str | None]) -> Iterator[list[str]]:
     yield block
 
 
+def _distinct(codes: np.ndarray) -> np.ndarray:
+    """Distinct ``codes`` in order; for many of them a sort is faster than the hash table of ``np.unique``."""
+    codes = np.sort(codes)
+    return codes[np.diff(codes, prepend=-1) > 0]
+
+
 def _merged(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ``codes`` in order, and their summed counts."""
     order = np.argsort(codes, kind="stable")
@@ -238,16 +246,16 @@ def _merged(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _links_by_document(aligner: Aligner, texts: list[str]) -> np.ndarray:
     """The distinct links of each text, one text after the other."""
-    rows = aligner.words(texts)
+    rows = aligner.words(texts, distinct=True)
     whole = [len(w) > 0 and bool(aligner.measures[w, 0].all()) for w in rows]
-    distinct = [np.unique(w) for w, ok in zip(rows, whole) if ok]
+    distinct = [w for w, ok in zip(rows, whole) if ok]
     if not distinct:
         return np.zeros(0, np.int64)
     words = np.concatenate(distinct)
     sizes = np.diff(aligner.starts)[words]
     links = aligner.links[ranges(aligner.starts[words], sizes)]
     every = len(aligner.bytes_a) * len(aligner.bytes_b)
-    return np.unique(np.repeat(np.repeat(np.arange(len(distinct)), [*map(len, distinct)]), sizes) * every + links) % every
+    return _distinct(np.repeat(np.repeat(np.arange(len(distinct)), [*map(len, distinct)]), sizes) * every + links) % every
 
 
 def _slices(files: Tokenizers) -> int:
