@@ -6,11 +6,11 @@ import pytest
 
 from tickwise.operators.indicators import kpi_table
 from tickwise.plans import refresh
-from tickwise.plans.incremental import incremental_batches, upsert_batches
+from tickwise.plans.incremental import incremental_batches, refresh_step, upsert_batches
 from tickwise.sources import versions
 from tickwise.sources.bar_store import BarStore
 from tickwise.sources.feed import feed_deliveries
-from tickwise.sources.kpi_store import KPI_SCHEMA
+from tickwise.sources.kpi_store import KPI_SCHEMA, KpiStore
 
 FEED = "symbol string, bar_date timestamp_ntz, open double, high double, low double, close double, volume bigint, source_file string, landed_at timestamp"
 
@@ -93,3 +93,14 @@ def test_a_large_partition_gets_layers_and_is_not_written_anew(spark, tmp_path,
     before = store.table.versions()
     store.merge(feed_deliveries(landed(spark, ("A", 0, 1.0, "f0", 1))))  # older than the stored bar
     assert store.table.versions() == before
+
+
+def test_first_indicators_are_written_without_a_copy_in_memory(spark, tmp_path, monkeypatch):
+    bars, kpis = BarStore(spark, f"{tmp_path}/bars"), KpiStore(spark, f"{tmp_path}/kpis")
+    kept, replace = [], kpis.table.replace
+    monkeypatch.setattr(kpis.table, "replace", lambda rows, *rest: (kept.append(rows.storageLevel.useMemory), replace(rows, *rest)))
+    feed = landed(spark, ("A", 1, 10.0, "f1", 1), ("A", 2, 11.0, "f1", 1), ("A", 400, 12.0, "f1", 1), ("B", 1, 5.0, "f1", 1))
+    refresh_step(bars, kpis)(feed_deliveries(feed))
+    assert kept == [False]
+    assert sorted(kpis.kpis().collect()) == sorted(kpi_table(bars.bars().drop("landed_at", "source_file")).collect())
+    assert kpis.table.sizes() == bars.table.sizes()

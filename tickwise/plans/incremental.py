@@ -110,11 +110,17 @@ def upsert_bars(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFra
     return upsert_batches(spark, Inputs(spark, data_dir).feed, root, batches).bars()
 
 
-def recomputed(bar_store: BarStore, kpi_store: KpiStore, changes: DataFrame) -> DataFrame:
-    """Indicator rows of the changed tickers; without stored ones to go on from, of their whole history."""
+def store_indicators(bar_store: BarStore, kpi_store: KpiStore, changes: DataFrame) -> None:
+    """Recomputes the changed tickers' indicator rows; without stored ones to go on from, of their whole history.
+
+    The first rows fill the partitions that the bars have, so they are written as they are
+    computed, without a copy of the whole table in memory.
+    """
+    bars = bar_store.read()
     if not kpi_store.table.versions():
-        return recompute_full(bar_store.read(), changes.drop("bucket"))
-    return recompute_tail(bar_store.read(), kpi_store.read(), changes)
+        kpi_store.replace_tails(recompute_full(bars, changes.drop("bucket")), changes, bar_store.table.sizes())
+    else:
+        kpi_store.replace_tails(recompute_tail(bars, kpi_store.read(), changes), changes)
 
 
 def refresh_step(bar_store: BarStore, kpi_store: KpiStore):
@@ -125,7 +131,7 @@ def refresh_step(bar_store: BarStore, kpi_store: KpiStore):
         changed = kpi_store.changed(incoming)  # compared with the indicators, so a stop after the merge loses nothing
         changes = changed.groupBy("ticker", "bucket").agg(F.min("date").alias("from_date")).cache()
         if not changes.isEmpty():
-            kpi_store.replace_tails(recomputed(bar_store, kpi_store, changes), changes)
+            store_indicators(bar_store, kpi_store, changes)
         changes.unpersist()
         incoming.unpersist()
 

@@ -41,14 +41,16 @@ class KpiStore:
         stored = self.table.read(partitions_of(bars)).select("ticker", "date", F.struct(*values).alias("_stored"))
         return bars.join(stored, ["ticker", "date"], "left").where(~F.col("_stored").eqNullSafe(F.struct(*values))).drop("_stored")
 
-    def replace_tails(self, recomputed: DataFrame, changes: DataFrame) -> None:
+    def replace_tails(self, recomputed: DataFrame, changes: DataFrame, partitions: dict[tuple[int, int], int] | None = None) -> None:
         """Rows of each changed ticker dated ``from_date`` or later become ``recomputed``.
 
         ``recomputed`` covers every stored bar of the ticker from that date,
-        so the partitions it touches are all that change.
+        so the partitions it touches are all that change. A caller who knows these and
+        their rows gives them as ``partitions``; otherwise they are counted in a copy in memory.
         """
-        fresh = with_partition(recomputed.select(*self.table.columns), self.buckets).cache()
-        parts = partitions_of(fresh)
+        fresh, parts = with_partition(recomputed.select(*self.table.columns), self.buckets), partitions
+        if parts is None:
+            parts = partitions_of(fresh.cache())
         if parts:
             whole = self.table.to_write_whole(parts)
             rows = fresh

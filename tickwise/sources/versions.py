@@ -117,6 +117,10 @@ class VersionedTable:
         """The rows of the given partitions and those that they replaced since each was last written whole."""
         return self._layers(self._chosen(partitions)).drop("version")
 
+    def sizes(self) -> dict[tuple[int, int], int]:
+        """About how many rows each stored partition has."""
+        return {p: sum(r["rows"] for r in layers) for p, layers in self._chosen().items()}
+
     def _chosen(self, partitions: Iterable[tuple[int, int]] | None = None, entry: int | None = None) -> dict[tuple[int, int], list[Row]]:
         """The log rows of the layers that each partition consists of."""
         current = _layers_of(r for r in self._log() if entry is None or r["entry"] <= entry)

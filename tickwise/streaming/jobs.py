@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from tickwise.functions import unix_day
 from tickwise.operators.quality import FEED_COLUMNS, rejection_reason
 from tickwise.operators.views import SNAPSHOT_COLUMNS, latest_rows, rsi_zone_changes
-from tickwise.plans.incremental import recomputed, refresh_step
+from tickwise.plans.incremental import refresh_step, store_indicators
 from tickwise.session import ensure_checkpoint_dir
 from tickwise.sources.bar_store import BarStore
 from tickwise.sources.feed import feed_deliveries
@@ -166,7 +166,7 @@ def stream_rsi_alerts(spark: SparkSession, feed_path: str, root: str, files_per_
     def batch(df: DataFrame, _):
         incoming = bars.merge(feed_deliveries(df))
         changes = incoming.groupBy("ticker", "bucket").agg(F.min("date").alias("from_date")).cache()
-        kpis.replace_tails(recomputed(bars, kpis, changes), changes)
+        store_indicators(bars, kpis, changes)
         series = _series_from_changes(kpis, changes)
         fresh = (
             rsi_zone_changes(series)
