@@ -104,3 +104,13 @@ def test_first_indicators_are_written_without_a_copy_in_memory(spark, tmp_path,
     assert kept == [False]
     assert sorted(kpis.kpis().collect()) == sorted(kpi_table(bars.bars().drop("landed_at", "source_file")).collect())
     assert kpis.table.sizes() == bars.table.sizes()
+
+
+def test_stored_files_take_less_space_than_spark_gives_them(spark, tmp_path):
+    # Made-up file names, as long as those of a vendor.
+    rows = [(f"T{i % 40}", i // 40, 10.0 + i % 97, f"landing/vendor=made-up/day={i // 40}/T{i % 40}/daily_T{i % 40}_{i}.parquet", 1) for i in range(8_000)]
+    store = BarStore(spark, f"{tmp_path}/bars", buckets=1)
+    store.merge(feed_deliveries(landed(spark, *rows))).unpersist()
+    store.bars().coalesce(1).write.parquet(f"{tmp_path}/plain")
+    size = lambda folder: sum(f.stat().st_size for f in (tmp_path / folder).rglob("*.parquet"))
+    assert size("bars/data") < 0.9 * size("plain")

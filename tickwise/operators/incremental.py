@@ -27,17 +27,21 @@ from tickwise.sources.versions import BUCKETS, with_partition
 # rolling window over returns (30) needs one more close for the first return.
 CONTEXT_ROWS = max(config.MA_LONG_ROWS, config.VOLATILITY_ROWS, config.RSI_ROWS) + 1
 
+# Parts that the tickers of a bucket are dealt into, and the rows from which a part is divided further.
+PARTS = 8
+PART_ROWS = 500_000
+
 BAR_COLS = ["ticker", "date", "open", "high", "low", "close", "volume"]
 
 
-def _tails(window_rows: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def _tails(window_rows: DataFrame, buckets: int = BUCKETS, rows: int = 0) -> DataFrame:
     """Indicators over ``window_rows`` (bar columns, ``from_date``,
     ``_prior_peak``, ``_seq_base``), kept from ``from_date`` on, with the
-    running ``peak`` and the series position ``seq``."""
+    running ``peak`` and the series position ``seq``. ``rows`` tells about how many there are."""
     # Tickers are dealt by the bucket that stores them, so each task writes to few partitions.
     series = ["bucket", "_part", "ticker"]
     dealt = with_partition(window_rows.select(*BAR_COLS, "from_date", "_prior_peak", "_seq_base"), buckets).drop("year")
-    dealt = dealt.withColumn("_part", F.pmod(F.hash("ticker"), F.lit(8))).repartition("bucket", "_part")
+    dealt = dealt.withColumn("_part", F.pmod(F.hash("ticker"), F.lit(max(PARTS, rows // (buckets * PART_ROWS))))).repartition("bucket", "_part")
     w = Window.partitionBy(*series).orderBy("date")
     kpis = kpi_table(
         dealt,
@@ -48,10 +52,10 @@ def _tails(window_rows: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     return kpis.where(F.col("date") >= F.col("from_date")).drop("from_date", "_seq_base", "bucket", "_part")
 
 
-def recompute_full(bars: DataFrame, changes: DataFrame) -> DataFrame:
-    """Tails of the changed tickers from their whole stored bar history."""
+def recompute_full(bars: DataFrame, changes: DataFrame, rows: int = 0) -> DataFrame:
+    """Tails of the changed tickers from their whole stored bar history, of about ``rows`` rows if known."""
     touched = bars.select(*BAR_COLS).join(F.broadcast(changes), "ticker")
-    return _tails(touched.withColumns({"_prior_peak": F.lit(None).cast("double"), "_seq_base": F.lit(0)}))
+    return _tails(touched.withColumns({"_prior_peak": F.lit(None).cast("double"), "_seq_base": F.lit(0)}), rows=rows)
 
 
 def recompute_tail(bars: DataFrame, kpis: DataFrame, changes: DataFrame) -> DataFrame:

@@ -118,7 +118,8 @@ def store_indicators(bar_store: BarStore, kpi_store: KpiStore, changes: DataFram
     """
     bars = bar_store.read()
     if not kpi_store.table.versions():
-        kpi_store.replace_tails(recompute_full(bars, changes.drop("bucket")), changes, bar_store.table.sizes())
+        sizes = bar_store.table.sizes()
+        kpi_store.replace_tails(recompute_full(bars, changes.drop("bucket"), sum(sizes.values())), changes, sizes)
     else:
         kpi_store.replace_tails(recompute_tail(bars, kpi_store.read(), changes), changes)
 

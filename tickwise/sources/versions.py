@@ -149,7 +149,8 @@ class VersionedTable:
         log, held = self._log(), self._chosen(partitions)
         entry = max((r["entry"] for r in log), default=-1) + 1
         version = f"v{entry:010d}{uuid.uuid4().hex}"
-        rows.select(*self.columns, *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).parquet(f"{self.path}/data/version={version}")
+        files = rows.select(*self.columns, *PARTITION_COLUMNS).write.partitionBy(*PARTITION_COLUMNS)
+        files.parquet(f"{self.path}/data/version={version}", compression="zstd")
         self._written.update((version, y, b) for y, b in partitions)
         on_top = set() if whole is None else set(partitions) - set(whole)
         before = lambda p: 0 if whole is None or p in on_top else sum(r["rows"] for r in held.get(p, []))
